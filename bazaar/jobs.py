@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.functions import cents_to_units as cents_to_units_expr
-from bazaar.operators import customers, orders, products, sales
+from bazaar.operators import audits, customers, orders, products, quality, sales
 from bazaar.operators.staging import Staging
 from bazaar.plans.models import Warehouse
 from bazaar.session import configure, work_dir
+from bazaar.sources.seeds import accepted_statuses
 from bazaar.sources.sinks import read_table, write_table
 from bazaar.tables import RawTables
 
@@ -220,3 +221,83 @@ def cents_to_units(spark: SparkSession, root: str) -> DataFrame:
         cents.alias("amount_cents"),
         cents_to_units_expr(cents).alias("amount_units"),
     )
+
+
+# Data quality -----------------------------------------------------------------
+
+
+def _rules_report(spark: SparkSession, root: str, rules) -> DataFrame:
+    wh = _warehouse(spark, root)
+    names = list(dict.fromkeys(r.table for r in rules))
+    return quality.evaluate_rules(rules, wh.checked_tables(names))
+
+
+def dq_source_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 declared rules on the raw source tables."""
+    return _rules_report(spark, root, quality.SOURCE_RULES)
+
+
+def dq_staging_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 declared rules on the six staging models."""
+    return _rules_report(spark, root, quality.STAGING_RULES)
+
+
+def dq_intermediate_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 declared rules on the two intermediate models."""
+    return _rules_report(spark, root, quality.INTERMEDIATE_RULES)
+
+
+def dq_mart_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The 26 declared rules on the four marts."""
+    return _rules_report(spark, root, quality.MART_RULES)
+
+
+def dq_suite(spark: SparkSession, root: str) -> DataFrame:
+    """All 81 rules across the source, staging, intermediate and mart layers."""
+    return _rules_report(spark, root, quality.ALL_RULES)
+
+
+def dq_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders with no customer id."""
+    return quality.not_null_failures(_staging(spark, root).orders, "customer_id", "order_id", "order_status", "purchased_at")
+
+
+def dq_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order ids occurring more than once, with their row counts."""
+    return quality.unique_failures(_staging(spark, root).orders, "order_id")
+
+
+def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged order statuses outside the accepted eight, with their row counts."""
+    return quality.accepted_values_failures(_staging(spark, root).orders, "order_status", accepted_statuses())
+
+
+def dq_positive_order_value(spark: SparkSession, root: str) -> DataFrame:
+    return quality.positive_order_value_failures(_warehouse(spark, root).mart_orders)
+
+
+def dq_delivery_days_range(spark: SparkSession, root: str) -> DataFrame:
+    return quality.delivery_days_range_failures(_warehouse(spark, root).mart_orders)
+
+
+# Audits -----------------------------------------------------------------------
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    s = _staging(spark, root)
+    return audits.orphan_order_lines(s.order_items, s.orders, s.raw["products"], s.raw["sellers"])
+
+
+def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
+    s = _staging(spark, root)
+    return audits.orphan_payments(s.order_payments, s.orders)
+
+
+def orders_without_buyer(spark: SparkSession, root: str) -> DataFrame:
+    s = _staging(spark, root)
+    return audits.orders_without_buyer(s.orders, s.customers)
+
+
+def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables.lazy_folder(configure(spark), root)
+    return audits.exact_duplicate_rows({t: raw[t] for t in raw})

@@ -73,6 +73,31 @@ class Warehouse:
             "mart_monthly_sales": self.mart_monthly_sales,
         }
 
+    def checked_tables(self, names, marts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """The tables named by data-quality rules, by rule table name.
+
+        ``marts`` replaces the lazily built marts, e.g. with marts already written.
+        """
+        stored = marts or {}
+        builders = {
+            "int_orders_enriched": lambda: self.orders_enriched,
+            "int_customers_orders": lambda: self.customers_orders,
+            "mart_orders": lambda: stored.get("mart_orders", self.mart_orders),
+            "mart_customers": lambda: stored.get("mart_customers", self.mart_customers),
+            "mart_products": lambda: stored.get("mart_products", self.mart_products),
+            "mart_monthly_sales": lambda: stored.get("mart_monthly_sales", self.mart_monthly_sales),
+        }
+        staged = {
+            "stg_orders": lambda: self.staging.orders,
+            "stg_customers": lambda: self.staging.customers,
+            "stg_order_items": lambda: self.staging.order_items,
+            "stg_order_payments": lambda: self.staging.order_payments,
+            "stg_products": lambda: self.staging.products,
+            "stg_sellers": lambda: self.staging.sellers,
+        }
+        builders.update(staged)
+        return {name: (builders[name]() if name in builders else self.raw[name]) for name in names}
+
     # Reports ------------------------------------------------------------------
 
     @cached_property

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar import jobs
-from bazaar.operators import customers_sql, orders_sql, products_sql, sales_sql, staging_sql
+from bazaar.operators import customers_sql, orders_sql, products_sql, quality_sql, sales_sql, staging_sql
 from tests.conftest import assert_same_rows, duck_with_views, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -47,6 +47,20 @@ CASES = {
     "open_orders": (jobs.open_orders, sales_sql.OPEN_ORDERS),
     "payment_item_reconciliation": (jobs.payment_item_reconciliation, sales_sql.PAYMENT_ITEM_RECONCILIATION),
     "cents_to_units": (jobs.cents_to_units, sales_sql.CENTS_TO_UNITS),
+    "dq_source_rules": (jobs.dq_source_rules, quality_sql.DQ_SOURCE_RULES),
+    "dq_staging_rules": (jobs.dq_staging_rules, quality_sql.DQ_STAGING_RULES),
+    "dq_intermediate_rules": (jobs.dq_intermediate_rules, quality_sql.DQ_INTERMEDIATE_RULES),
+    "dq_mart_rules": (jobs.dq_mart_rules, quality_sql.DQ_MART_RULES),
+    "dq_suite": (jobs.dq_suite, quality_sql.DQ_SUITE),
+    "dq_not_null": (jobs.dq_not_null, quality_sql.DQ_NOT_NULL),
+    "dq_unique": (jobs.dq_unique, quality_sql.DQ_UNIQUE),
+    "dq_accepted_values": (jobs.dq_accepted_values, quality_sql.DQ_ACCEPTED_VALUES),
+    "dq_positive_order_value": (jobs.dq_positive_order_value, quality_sql.DQ_POSITIVE_ORDER_VALUE),
+    "dq_delivery_days_range": (jobs.dq_delivery_days_range, quality_sql.DQ_DELIVERY_DAYS_RANGE),
+    "orphan_order_lines": (jobs.orphan_order_lines, quality_sql.ORPHAN_ORDER_LINES),
+    "orphan_payments": (jobs.orphan_payments, quality_sql.ORPHAN_PAYMENTS),
+    "orders_without_buyer": (jobs.orders_without_buyer, quality_sql.ORDERS_WITHOUT_BUYER),
+    "exact_duplicate_rows": (jobs.exact_duplicate_rows, quality_sql.EXACT_DUPLICATE_ROWS),
 }
 
 
