@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.functions import cents_to_units as cents_to_units_expr
 from bazaar.operators import audits, customers, orders, products, quality, sales
 from bazaar.operators.staging import Staging
+from bazaar.plans import refresh
 from bazaar.plans.models import Warehouse
 from bazaar.session import configure, work_dir
+from bazaar.sources import ingest
 from bazaar.sources.seeds import accepted_statuses
 from bazaar.sources.sinks import read_table, write_table
 from bazaar.tables import RawTables
@@ -301,3 +303,21 @@ def orders_without_buyer(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables.lazy_folder(configure(spark), root)
     return audits.exact_duplicate_rows({t: raw[t] for t in raw})
+
+
+# Ingest and checked runs ------------------------------------------------------
+
+
+def dq_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per raw table; fails naming every empty or missing table after reporting."""
+    configure(spark)
+    return ingest.check_row_counts(ingest.row_counts(spark, root))
+
+
+def transform_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Staging views, the staging gate, then the marts and their rules, as one run.
+
+    The raw tables are read from ``root``; marts go to a new warehouse folder
+    under the shared checkpoint folder. Returns the rule report.
+    """
+    return refresh.transform(spark, root, work_dir(spark, "warehouse")).report
