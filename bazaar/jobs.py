@@ -18,7 +18,7 @@ from bazaar.plans.models import Warehouse
 from bazaar.session import configure, work_dir
 from bazaar.sources import ingest
 from bazaar.sources.seeds import accepted_statuses
-from bazaar.sources.sinks import read_table, write_table
+from bazaar.sources.sinks import read_table, write_month_folders, write_table
 from bazaar.tables import RawTables
 
 
@@ -321,3 +321,30 @@ def transform_warehouse(spark: SparkSession, root: str) -> DataFrame:
     under the shared checkpoint folder. Returns the rule report.
     """
     return refresh.transform(spark, root, work_dir(spark, "warehouse")).report
+
+
+def raw_cast_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values in typed columns that would not parse, per table, column and value.
+
+    Each row holding a bad value is first quarantined (written apart, with the
+    list of its problems) under the shared checkpoint folder; the summary is
+    computed from the quarantine, so the bad rows stay available for repair.
+    """
+    raw = RawTables.lazy_folder(configure(spark), root)
+    quarantine = work_dir(spark, "quarantine")
+    stored = {}
+    for table in audits.TYPED_COLUMNS:
+        path = write_table(audits.cast_problems(table, raw[table]), f"{quarantine}/{table}")
+        stored[table] = read_table(spark, path)
+    return audits.cast_failure_summary(stored)
+
+
+def mart_orders_month_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered-orders mart written as one folder per purchase month, read back.
+
+    A later write of some months replaces only those months' folders
+    (see :func:`bazaar.sources.sinks.write_month_folders`).
+    """
+    mart = _warehouse(spark, root).mart_orders
+    path = write_month_folders(mart, f"{work_dir(spark, 'marts')}/mart_orders_by_month")
+    return read_table(spark, path, schema=mart.schema).select(*orders.MART_ORDERS_COLUMNS)

@@ -5,6 +5,7 @@ plain way (a NULL count, a grouped count of repeated values, a distinct count of
 values outside the list, or a row count of the custom predicate).
 """
 
+from bazaar.operators.audits import TYPED_COLUMNS
 from bazaar.operators.customers_sql import INT_CUSTOMERS_ORDERS, MART_CUSTOMERS
 from bazaar.operators.orders_sql import INT_ORDERS_ENRICHED, MART_ORDERS
 from bazaar.operators.products_sql import MART_PRODUCTS
@@ -145,3 +146,34 @@ EXACT_DUPLICATE_ROWS = "\nUNION ALL\n".join(
         "geolocation",
     )
 )
+
+# Raw values that would not parse as their column's type. An empty result on
+# clean data; written column by column.
+_PARSE_CHECKS = {
+    "timestamp": "NOT (regexp_full_match(trim({c}, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
+    "AND coalesce(try_strptime(trim({c}, ' '), '%Y-%m-%d %H:%M:%S'), try_strptime(trim({c}, ' '), '%Y-%m-%d')) IS NOT NULL)",
+    "integer": "NOT (regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') AND TRY_CAST(trim({c}, ' ') AS INTEGER) IS NOT NULL)",
+    "money": "NOT (regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+([.][0-9]+)?') "
+    "AND TRY_CAST(trim({c}, ' ') AS DECIMAL(10,2)) IS NOT NULL)",
+    "measure": "NOT (regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+([.][0-9]+)?') "
+    "AND TRY_CAST(trim({c}, ' ') AS DECIMAL(18,6)) IS NOT NULL)",
+}
+
+
+def _cast_failures_sql() -> str:
+    parts = []
+    for table, columns in TYPED_COLUMNS.items():
+        for column, kind in columns.items():
+            check = _PARSE_CHECKS[kind].format(c=column)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS bad_value "
+                f"FROM {table} WHERE {column} IS NOT NULL AND {check}"
+            )
+    union = "\nUNION ALL\n".join(parts)
+    return (
+        "SELECT table_name, column_name, bad_value, count(*)::BIGINT AS occurrences "
+        f"FROM ({union}) GROUP BY table_name, column_name, bad_value"
+    )
+
+
+RAW_CAST_FAILURES = _cast_failures_sql()
