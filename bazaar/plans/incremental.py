@@ -27,6 +27,7 @@ from bazaar.operators.customers import MART_CUSTOMERS_COLUMNS, customers_with_hi
 from bazaar.operators.orders import MART_ORDERS_COLUMNS, int_orders_enriched, mart_orders
 from bazaar.operators.staging import stg_customers, stg_order_items, stg_order_payments, stg_orders
 from bazaar.session import configure
+from bazaar.sources.sinks import replace_partitions
 from bazaar.tables import raw_schema
 
 BATCH_COLUMN = "_batch"
@@ -80,17 +81,9 @@ class _BatchStore:
         except AnalysisException:
             return None
 
-    def _replace_folders(self, content: DataFrame, path: str, partition: str, batch_id: str) -> None:
-        staging = f"{self.root}/_staging/{partition}/{batch_id}"
-        content.write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .repartition(partition)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
+    def replace_folders(self, content: DataFrame, path: str, partition: str, batch_id: str) -> None:
+        """Replace the folders of ``path`` that ``content`` covers, staging it under the store."""
+        replace_partitions(self.spark, content, path, partition, f"{self.root}/_staging/{partition}/{batch_id}")
 
 
 class IncrementalOrdersMart(_BatchStore):
@@ -139,7 +132,7 @@ class IncrementalOrdersMart(_BatchStore):
         else:
             kept = old.join(months, "order_month", "left_semi").join(touched, "order_id", "left_anti")
             content = kept.unionByName(fresh)
-        self._replace_folders(content.select(*MART_ORDERS_COLUMNS), self.mart_path, "order_month", batch_id)
+        self.replace_folders(content.select(*MART_ORDERS_COLUMNS), self.mart_path, "order_month", batch_id)
         return months
 
     def load(self, batch_id: str, frames: dict[str, DataFrame]) -> DataFrame:
@@ -218,7 +211,7 @@ class IncrementalCustomersMart(_BatchStore):
         else:
             kept = old.join(buckets, "_bucket", "left_semi").join(persons, "customer_unique_id", "left_anti")
             content = kept.unionByName(fresh)
-        self._replace_folders(content, self.mart_path, "_bucket", batch_id)
+        self.replace_folders(content, self.mart_path, "_bucket", batch_id)
 
     def load(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
         self.append_batch(batch_id, frames)

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_month_folders(df: DataFrame, path: str, month_column: str = "order_month") -> str:
-    """Write one folder per month, replacing only the months present in ``df``.
+    """Write one folder per value of ``month_column``, replacing only the values present in ``df``.
 
     Dynamic partition overwrite: folders of months absent from ``df`` are left
     untouched, so a rewrite of a few late months costs only those months.
@@ -74,3 +74,14 @@ def write_jdbc(
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     return spark.read.options(**(properties or {})).jdbc(url, table)
+
+
+def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition: str, staging: str) -> str:
+    """Replace the ``partition`` folders of ``path`` that ``content`` holds rows for.
+
+    ``content`` may be computed from the table at ``path`` itself: it is first
+    written to ``staging`` (overwritten), then the staged rows replace exactly
+    their folders by dynamic partition overwrite. Other folders stay untouched.
+    """
+    content.write.mode("overwrite").parquet(staging)
+    return write_month_folders(spark.read.parquet(staging), path, partition)
