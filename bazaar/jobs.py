@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.functions import cents_to_units as cents_to_units_expr
 from bazaar.operators import audits, customers, orders, products, quality, sales
 from bazaar.operators.staging import Staging
-from bazaar.plans import refresh
+from bazaar.plans import refresh, validation
 from bazaar.plans.models import Warehouse
 from bazaar.session import configure, work_dir
 from bazaar.sources import ingest
@@ -326,17 +326,12 @@ def transform_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def raw_cast_failures(spark: SparkSession, root: str) -> DataFrame:
     """Raw values in typed columns that would not parse, per table, column and value.
 
-    Each row holding a bad value is first quarantined (written apart, with the
-    list of its problems) under the shared checkpoint folder; the summary is
-    computed from the quarantine, so the bad rows stay available for repair.
+    Rows holding a bad value are quarantined first (written apart, with the list
+    of their problems, under the shared checkpoint folder) and staging reads only
+    the rows that parse; the summary is computed from the quarantine.
     """
     raw = RawTables.lazy_folder(configure(spark), root)
-    quarantine = work_dir(spark, "quarantine")
-    stored = {}
-    for table in audits.TYPED_COLUMNS:
-        path = write_table(audits.cast_problems(table, raw[table]), f"{quarantine}/{table}")
-        stored[table] = read_table(spark, path)
-    return audits.cast_failure_summary(stored)
+    return validation.quarantine_unparsable(spark, raw, work_dir(spark, "quarantine")).summary()
 
 
 def mart_orders_month_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,18 @@ def test_split_keeps_good_rows_apart_from_bad(spark):
 
 def test_clean_tables_have_no_failures(spark, sf_tiny):
     assert jobs.raw_cast_failures(spark, sf_tiny).count() == 0
+
+
+def test_staging_reads_only_rows_that_parse(spark):
+    from bazaar.operators.staging import Staging
+    from bazaar.plans.validation import quarantine_unparsable
+    from bazaar.tables import RawTables
+
+    folder = _folder(spark)
+    raw = RawTables.lazy_folder(spark, folder)
+    validated = quarantine_unparsable(spark, raw, tempfile.mkdtemp(prefix="bazaar-quarantine-"))
+    staging = Staging(validated.clean)
+    assert sorted(r["order_id"] for r in staging.orders.collect()) == ["o1"]
+    assert staging.order_items.count() == 1 and staging.order_payments.count() == 2
+    assert validated.quarantined["order_headers"].count() == 3
+    assert validated.summary().count() == 13
