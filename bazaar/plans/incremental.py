@@ -31,17 +31,30 @@ from bazaar.sources.sinks import replace_partitions
 from bazaar.tables import raw_schema
 
 BATCH_COLUMN = "_batch"
+KEY_BUCKET_COLUMN = "_key_bucket"
 
 # Folders of the customer mart: persons are hashed into this many buckets.
 PERSON_BUCKETS = 64
+# Raw rows are stored in this many folders by a hash of their lookup key, so a
+# merge reads only the folders holding the keys it recomputes. Raise it with
+# the data size (thousands at terabyte scale).
+RAW_KEY_BUCKETS = 64
+
+
+def key_bucket(column: str, buckets: int):
+    """Stable bucket number of a key: its 64-bit xxHash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
 class _BatchStore:
     tables: tuple[str, ...] = ()
+    # Per raw table, the column its rows are looked up by.
+    lookup_keys: dict[str, str] = {}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, raw_buckets: int = RAW_KEY_BUCKETS):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.raw_buckets = raw_buckets
 
     def raw_path(self, table: str) -> str:
         return f"{self.root}/raw/{table}"
@@ -52,28 +65,45 @@ class _BatchStore:
             df = frames.get(table)
             if df is None:
                 continue
+            bucket = key_bucket(self.lookup_keys[table], self.raw_buckets)
             (
                 df.select(*raw_schema(table).fieldNames())
+                .withColumn(KEY_BUCKET_COLUMN, bucket)
                 .withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
+                .repartition(KEY_BUCKET_COLUMN)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COLUMN)
+                .partitionBy(KEY_BUCKET_COLUMN, BATCH_COLUMN)
                 .parquet(self.raw_path(table))
             )
 
     def raw(self, table: str) -> DataFrame:
         """All stored raw rows of ``table`` (empty before the first batch)."""
-        schema = raw_schema(table).add(BATCH_COLUMN, "string")
+        schema = raw_schema(table).add(KEY_BUCKET_COLUMN, "integer").add(BATCH_COLUMN, "string")
         try:
             return self.spark.read.schema(schema).parquet(self.raw_path(table))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
     def batch(self, table: str, batch_id: str) -> DataFrame:
-        return self.raw(table).where(F.col(BATCH_COLUMN) == F.lit(str(batch_id))).drop(BATCH_COLUMN)
+        rows = self.raw(table).where(F.col(BATCH_COLUMN) == F.lit(str(batch_id)))
+        return rows.drop(KEY_BUCKET_COLUMN, BATCH_COLUMN)
 
     def everything(self, table: str) -> DataFrame:
-        return self.raw(table).drop(BATCH_COLUMN)
+        return self.raw(table).drop(KEY_BUCKET_COLUMN, BATCH_COLUMN)
+
+    def rows_for(self, table: str, keys: DataFrame) -> DataFrame:
+        """Every stored row of ``table`` whose lookup key is in ``keys``.
+
+        Only the key buckets holding those keys are read: the bucket numbers
+        (at most ``raw_buckets`` of them) are listed first and become a
+        partition filter on the scan.
+        """
+        key = self.lookup_keys[table]
+        wanted = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+        buckets = [r[0] for r in wanted.select(key_bucket(key, self.raw_buckets)).distinct().collect()]
+        stored = self.raw(table).where(F.col(KEY_BUCKET_COLUMN).isin(buckets))
+        return stored.drop(KEY_BUCKET_COLUMN, BATCH_COLUMN).join(wanted, key, "left_semi")
 
     def _read_mart(self, path: str, schema) -> DataFrame | None:
         try:
@@ -93,6 +123,7 @@ class IncrementalOrdersMart(_BatchStore):
     """
 
     tables = ("order_headers", "order_payments", "order_lines")
+    lookup_keys = {"order_headers": "order_id", "order_payments": "order_id", "order_lines": "order_id"}
 
     @property
     def mart_path(self) -> str:
@@ -123,7 +154,7 @@ class IncrementalOrdersMart(_BatchStore):
         Returns the months that were rewritten.
         """
         touched = self.touched_orders(batch_id)
-        raw = {t: self.everything(t).join(touched, "order_id", "left_semi") for t in self.tables}
+        raw = {t: self.rows_for(t, touched) for t in self.tables}
         fresh = self._build(raw)
         months = fresh.select("order_month").distinct()
         old = self._read_mart(self.mart_path, self._schema())
@@ -149,7 +180,7 @@ class IncrementalOrdersMart(_BatchStore):
 
 
 def person_bucket(person: str = "customer_unique_id", buckets: int = PERSON_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(person)), F.lit(buckets)).cast("int")
+    return key_bucket(person, buckets)
 
 
 class IncrementalCustomersMart(_BatchStore):
@@ -160,9 +191,12 @@ class IncrementalCustomersMart(_BatchStore):
     """
 
     tables = ("buyers", "order_headers", "order_payments")
+    lookup_keys = {"buyers": "customer_unique_id", "order_headers": "customer_id", "order_payments": "order_id"}
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = PERSON_BUCKETS):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, buckets: int = PERSON_BUCKETS, raw_buckets: int = RAW_KEY_BUCKETS
+    ):
+        super().__init__(spark, root, raw_buckets)
         self.buckets = buckets
 
     @property
@@ -181,7 +215,11 @@ class IncrementalCustomersMart(_BatchStore):
         return built.withColumn("_bucket", person_bucket(buckets=self.buckets)).schema
 
     def touched_persons(self, batch_id: str) -> DataFrame:
-        """Persons of new customer rows, of new orders, and of orders with new payments."""
+        """Persons of new customer rows, of new orders, and of orders with new payments.
+
+        Mapping a new order's customer id to its person, and a new payment's order
+        to its customer id, reads two key columns of the stored buyers and orders.
+        """
         all_customers = stg_customers(self.everything("buyers"))
         new_orders = self.batch("order_headers", batch_id).where(F.col("order_id").isNotNull())
         paid = self.batch("order_payments", batch_id).where(F.col("order_id").isNotNull()).select("order_id")
@@ -195,12 +233,9 @@ class IncrementalCustomersMart(_BatchStore):
 
     def merge(self, batch_id: str) -> None:
         persons = self.touched_persons(batch_id)
-        customers = stg_customers(self.everything("buyers")).join(persons, "customer_unique_id", "left_semi")
-        ids = customers.select("customer_id").distinct()
-        headers = self.everything("order_headers").join(ids, "customer_id", "left_semi")
-        payments = self.everything("order_payments").join(
-            headers.select("order_id").where(F.col("order_id").isNotNull()).distinct(), "order_id", "left_semi"
-        )
+        customers = stg_customers(self.rows_for("buyers", persons))
+        headers = self.rows_for("order_headers", customers.select("customer_id"))
+        payments = self.rows_for("order_payments", headers.select("order_id"))
         fresh = self._build(customers, headers, payments, self.spark).withColumn(
             "_bucket", person_bucket(buckets=self.buckets)
         )
