@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import customers, orders, products, sales
@@ -18,21 +19,40 @@ from bazaar.tables import RawTables
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, raw: RawTables):
+    """Lazy model graph over one set of raw tables.
+
+    With ``materialize`` the enriched orders, which feed every other model, are
+    computed once and kept (memory, spilling to disk) until :meth:`release`.
+    Checked runs, which read many models and collect their reports before they
+    return, use it: each consumer prunes different columns, so Spark could not
+    share the joins between them otherwise. A lost executor's blocks are
+    recomputed from the lineage.
+    """
+
+    def __init__(self, spark: SparkSession, raw: RawTables, materialize: bool = False):
         self.spark = spark
         self.raw = raw
         self.staging = Staging(raw)
+        self.materialize = materialize
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, root: str) -> Warehouse:
-        return cls(spark, RawTables.lazy_folder(spark, root))
+    def from_folder(cls, spark: SparkSession, root: str, materialize: bool = False) -> Warehouse:
+        return cls(spark, RawTables.lazy_folder(spark, root), materialize)
 
     # Intermediate models ------------------------------------------------------
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
         s = self.staging
-        return orders.int_orders_enriched(s.orders, s.order_payments, s.order_items)
+        enriched = orders.int_orders_enriched(s.orders, s.order_payments, s.order_items)
+        if self.materialize:
+            enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+        return enriched
+
+    def release(self) -> None:
+        """Drop the kept enriched orders (no-op when nothing was kept)."""
+        if self.materialize and "orders_enriched" in self.__dict__:
+            self.__dict__["orders_enriched"].unpersist()
 
     @cached_property
     def customers_history(self) -> DataFrame:

@@ -131,7 +131,7 @@ def transform(spark: SparkSession, store: str, root: str) -> RunResult:
     were evaluated.
     """
     configure(spark)
-    wh = Warehouse(spark, RawTables.lazy_folder(spark, store))
+    wh = Warehouse(spark, RawTables.lazy_folder(spark, store), materialize=True)
     for name, model in wh.staging.models().items():
         publish_view(model, name)
     rows = _evaluate(wh, quality.STAGING_RULES)
@@ -140,9 +140,12 @@ def transform(spark: SparkSession, store: str, root: str) -> RunResult:
     if failed:
         log.error("staging rules failed, marts left unchanged: %s", failed)
         return RunResult(run_id, _report(spark, rows), published=False, passed=False)
-    marts = write_marts(spark, wh, run_folder(root, run_id))
-    publish_run(spark, root, run_id)
-    mart_rows = _evaluate(wh, quality.MART_RULES, marts)
+    try:
+        marts = write_marts(spark, wh, run_folder(root, run_id))
+        publish_run(spark, root, run_id)
+        mart_rows = _evaluate(wh, quality.MART_RULES, marts)
+    finally:
+        wh.release()
     all_rows = rows + mart_rows
     return RunResult(run_id, _report(spark, all_rows), published=True, passed=not quality.failed_rules(mart_rows))
 
@@ -169,10 +172,13 @@ def refresh(spark: SparkSession, landing: str, root: str, tables=RAW_TABLES) ->
     store = raw_store(root)
     for table, df in exports.items():
         write_raw(df, store, table)
-    wh = Warehouse.from_folder(spark, store)
+    wh = Warehouse.from_folder(spark, store, materialize=True)
     run_id = new_run_id()
-    marts = write_marts(spark, wh, run_folder(root, run_id))
-    rows = _evaluate(wh, quality.ALL_RULES, marts)
+    try:
+        marts = write_marts(spark, wh, run_folder(root, run_id))
+        rows = _evaluate(wh, quality.ALL_RULES, marts)
+    finally:
+        wh.release()
     gate_failures = quality.failed_rules([r for r in rows if r["layer"] in GATING_LAYERS])
     published = not gate_failures
     if published:
