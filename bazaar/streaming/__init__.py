@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuous export ingest and stream-fed order marts."""
