@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.frames import union_all
 from bazaar.functions import trim_spaces
 
 
@@ -79,11 +80,7 @@ def duplicate_profile(table_name: str, df: DataFrame) -> DataFrame:
 
 def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Duplicate profile of every table in ``tables``, one row each."""
-    profiles = [duplicate_profile(name, df) for name, df in tables.items()]
-    result = profiles[0]
-    for p in profiles[1:]:
-        result = result.unionByName(p)
-    return result
+    return union_all([duplicate_profile(name, df) for name, df in tables.items()])
 
 
 # Parse checks ------------------------------------------------------------------
@@ -166,7 +163,4 @@ def cast_failure_summary(quarantined: Mapping[str, DataFrame]) -> DataFrame:
         df.select(F.lit(table).alias("table_name"), F.inline("problems"))
         for table, df in quarantined.items()
     ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows.groupBy("table_name", "column_name", "bad_value").agg(F.count(F.lit(1)).alias("occurrences"))
+    return union_all(parts).groupBy("table_name", "column_name", "bad_value").agg(F.count(F.lit(1)).alias("occurrences"))

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.frames import union_all
 from bazaar.sources.seeds import accepted_statuses
 
 SEGMENTS = ("high_value", "medium_value", "low_value")
@@ -223,14 +224,13 @@ def _row_rule_failures(rule: Rule, df: DataFrame) -> Column:
     raise ValueError(f"not a row rule: {rule.kind}")
 
 
-def _report_row(rule: Rule, failures: Column) -> Column:
-    return F.struct(
-        F.lit(rule.layer).alias("layer"),
-        F.lit(rule.table).alias("table_name"),
-        F.lit(rule.column).cast("string").alias("column_name"),
-        F.lit(rule.kind).alias("rule"),
-        failures.cast("long").alias("failures"),
-    )
+def _report_rows(rules_and_columns: list[tuple[Rule, str]]) -> str:
+    """A ``stack`` expression turning one row of failure counts into one row per rule."""
+    rows = []
+    for rule, counted in rules_and_columns:
+        column = f"'{rule.column}'" if rule.column else "CAST(NULL AS STRING)"
+        rows.append(f"'{rule.layer}', '{rule.table}', {column}, '{rule.kind}', CAST({counted} AS BIGINT)")
+    return f"stack({len(rows)}, {', '.join(rows)}) AS (layer, table_name, column_name, rule, failures)"
 
 
 def evaluate_rules(rules: Iterable[Rule], tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -248,15 +248,11 @@ def evaluate_rules(rules: Iterable[Rule], tables: Mapping[str, DataFrame]) -> Da
         row_rules = [r for r in table_rules if r.kind != "unique"]
         if row_rules:
             aggregated = df.agg(*[_row_rule_failures(r, df).alias(f"r{i}") for i, r in enumerate(row_rules)])
-            rows = F.array(*[_report_row(r, F.col(f"r{i}")) for i, r in enumerate(row_rules)])
-            parts.append(aggregated.select(F.inline(rows)))
+            parts.append(aggregated.selectExpr(_report_rows([(r, f"r{i}") for i, r in enumerate(row_rules)])))
         for rule in (r for r in table_rules if r.kind == "unique"):
             repeated = unique_failures(df, rule.column).agg(F.count(F.lit(1)).alias("n"))
-            parts.append(repeated.select(F.inline(F.array(_report_row(rule, F.col("n"))))))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+            parts.append(repeated.selectExpr(_report_rows([(rule, "n")])))
+    return union_all(parts)
 
 
 def failed_rules(report_rows: Iterable) -> list[str]:

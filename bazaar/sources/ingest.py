@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.frames import union_all
 from bazaar.sources.csv import read_export_csv
 from bazaar.tables import RAW_TABLES, raw_path
 
@@ -161,10 +162,7 @@ def row_counts(spark: SparkSession, store: str, tables: Iterable[str] = RAW_TABL
             parts.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
         except AnalysisException:
             parts.append(spark.createDataFrame([(table, 0)], LOAD_REPORT_SCHEMA))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return union_all(parts)
 
 
 def check_row_counts(counts: DataFrame) -> DataFrame:
