@@ -42,26 +42,32 @@ def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Typed orders: rows without an order id dropped, the five lifecycle times parsed."""
     return _staging(spark, root).orders
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with city lower-cased and state upper-cased after trimming spaces."""
     return _staging(spark, root).customers
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with two-decimal money and a line total of price plus freight."""
     return _staging(spark, root).order_items
 
 
 def stg_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with integer sequence and installments and a two-decimal value."""
     return _staging(spark, root).order_payments
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog with the English category looked up; missing names become 'unknown'."""
     return _staging(spark, root).products
 
 
 def stg_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers with city lower-cased and state upper-cased after trimming spaces."""
     return _staging(spark, root).sellers
 
 
@@ -69,30 +75,37 @@ def stg_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_payment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: exact total paid, distinct payment types, most installments."""
     return orders.order_payment_totals(_staging(spark, root).order_payments)
 
 
 def order_item_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: line count, exact value including freight, mean line price."""
     return orders.order_item_totals(_staging(spark, root).order_items)
 
 
 def order_delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged order: whole days from purchase to delivery and the late flag."""
     return orders.order_delivery_metrics(_staging(spark, root).orders)
 
 
 def order_calendar_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged order: purchase month label and the Monday of the purchase week."""
     return orders.order_calendar_buckets(_staging(spark, root).orders)
 
 
 def int_orders_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged order of any status with payment, item, delivery and calendar measures."""
     return _warehouse(spark, root).orders_enriched
 
 
 def customer_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per purchase-level customer id: orders of every status, spend, first and last purchase."""
     return customers.customer_order_history(_warehouse(spark, root).orders_enriched)
 
 
 def int_customers_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every staged customer row with its order history and spend segment."""
     return _warehouse(spark, root).customers_orders
 
 
@@ -126,10 +139,12 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: delivered units, revenue including freight, mean price and mean freight."""
     return _warehouse(spark, root).product_sales
 
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per person: totals and segment over all orders of all their customer ids."""
     return _warehouse(spark, root).customer_lifetime_value()
 
 
@@ -137,77 +152,94 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered-order KPIs per purchase week (keyed by its Monday)."""
     return sales.weekly_sales(_warehouse(spark, root).mart_orders)
 
 
 def monthly_sales_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly delivered revenue and late-delivery rate per customer state."""
     wh = _warehouse(spark, root)
     return sales.monthly_sales_by_state(wh.mart_orders, wh.staging.customers)
 
 
 def payment_type_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payment mix of delivered orders per payment type."""
     wh = _warehouse(spark, root)
     return sales.payment_type_monthly(wh.mart_orders, wh.staging.order_payments)
 
 
 def installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders, revenue and mean order value by the most installments used."""
     return sales.installment_profile(_warehouse(spark, root).mart_orders)
 
 
 def seller_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller: delivered orders, units, revenue and late lines; zeros without sales."""
     return _warehouse(spark, root).seller_performance
 
 
 def seller_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered units, orders and revenue per seller and purchase month."""
     wh = _warehouse(spark, root)
     return sales.seller_monthly_sales(wh.staging.order_items, wh.mart_orders)
 
 
 def top_products_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the most delivered revenue in each purchase month."""
     wh = _warehouse(spark, root)
     return sales.top_products_by_month(wh.staging.order_items, wh.mart_orders)
 
 
 def top_sellers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """The five sellers with the most delivered revenue in each seller state."""
     return sales.top_sellers_by_state(_warehouse(spark, root).seller_performance)
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered units and revenue per English category, from the product mart."""
     return products.category_sales(_warehouse(spark, root).mart_products)
 
 
 def untranslated_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog categories with no English translation, with their product counts."""
     raw = RawTables.lazy_folder(configure(spark), root)
     return products.untranslated_categories(raw["products"], raw["category_translation"])
 
 
 def customer_segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Persons and spend per customer value segment of the customer mart."""
     return customers.customer_segment_summary(_warehouse(spark, root).mart_customers)
 
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Persons who bought under more than one customer id, with their orders and spend."""
     wh = _warehouse(spark, root)
     return customers.repeat_buyers(wh.staging.customers, wh.orders_enriched)
 
 
 def monthly_unique_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, approximate distinct customer ids and persons among delivered orders."""
     wh = _warehouse(spark, root)
     return sales.monthly_unique_buyers_approx(wh.mart_orders, wh.staging.customers)
 
 
 def orders_with_status_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders with the status label and final flag from the status lookup."""
     return sales.orders_with_status_labels(spark, _staging(spark, root).orders)
 
 
 def order_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per purchase month and exact status, labelled from the status lookup."""
     return sales.order_status_summary(spark, _staging(spark, root).orders)
 
 
 def open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders still in a non-final status, with days open as of the latest purchase."""
     return sales.open_orders(_staging(spark, root).orders)
 
 
 def payment_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders whose payments differ from their line value with freight."""
     return sales.payment_item_reconciliation(_warehouse(spark, root).mart_orders)
 
 
@@ -274,10 +306,12 @@ def dq_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_positive_order_value(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders paid zero or less (including unpaid ones)."""
     return quality.positive_order_value_failures(_warehouse(spark, root).mart_orders)
 
 
 def dq_delivery_days_range(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders whose delivery days fall below 0 or above 365."""
     return quality.delivery_days_range_failures(_warehouse(spark, root).mart_orders)
 
 
@@ -285,21 +319,25 @@ def dq_delivery_days_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Staged lines whose order, product or seller is missing."""
     s = _staging(spark, root)
     return audits.orphan_order_lines(s.order_items, s.orders, s.raw["products"], s.raw["sellers"])
 
 
 def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payments whose order id matches no staged order."""
     s = _staging(spark, root)
     return audits.orphan_payments(s.order_payments, s.orders)
 
 
 def orders_without_buyer(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders whose customer id is missing or unknown; customer models drop them."""
     s = _staging(spark, root)
     return audits.orders_without_buyer(s.orders, s.customers)
 
 
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table: rows, distinct rows, duplicated groups and extra copies."""
     raw = RawTables.lazy_folder(configure(spark), root)
     return audits.exact_duplicate_rows({t: raw[t] for t in raw})
 
