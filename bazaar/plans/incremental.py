@@ -19,6 +19,7 @@ under the store first, so the mart is never read and overwritten by one job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,25 +149,32 @@ class IncrementalOrdersMart(_BatchStore):
         touched = ids[0].unionByName(ids[1]).unionByName(ids[2])
         return touched.where(F.col("order_id").isNotNull()).distinct()
 
-    def merge(self, batch_id: str) -> DataFrame:
+    def merge(self, batch_id: str) -> list[str]:
         """Recompute the orders touched by batch ``batch_id`` and rewrite their months.
 
-        Returns the months that were rewritten.
+        Returns the months that were rewritten. The month list (one entry per
+        calendar month, so always small) becomes a partition filter on the stored
+        mart: only those months' folders are read and replaced.
         """
         touched = self.touched_orders(batch_id)
         raw = {t: self.rows_for(t, touched) for t in self.tables}
-        fresh = self._build(raw)
-        months = fresh.select("order_month").distinct()
-        old = self._read_mart(self.mart_path, self._schema())
-        if old is None:
-            content = fresh
-        else:
-            kept = old.join(months, "order_month", "left_semi").join(touched, "order_id", "left_anti")
-            content = kept.unionByName(fresh)
-        self.replace_folders(content.select(*MART_ORDERS_COLUMNS), self.mart_path, "order_month", batch_id)
+        fresh = self._build(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = sorted(r[0] for r in fresh.select("order_month").distinct().collect())
+            if not months:
+                return months
+            old = self._read_mart(self.mart_path, self._schema())
+            if old is None:
+                content = fresh
+            else:
+                kept = old.where(F.col("order_month").isin(months)).join(touched, "order_id", "left_anti")
+                content = kept.unionByName(fresh)
+            self.replace_folders(content.select(*MART_ORDERS_COLUMNS), self.mart_path, "order_month", batch_id)
+        finally:
+            fresh.unpersist()
         return months
 
-    def load(self, batch_id: str, frames: dict[str, DataFrame]) -> DataFrame:
+    def load(self, batch_id: str, frames: dict[str, DataFrame]) -> list[str]:
         """Store a batch and merge it; returns the rewritten months."""
         self.append_batch(batch_id, frames)
         return self.merge(batch_id)
@@ -239,14 +247,18 @@ class IncrementalCustomersMart(_BatchStore):
         fresh = self._build(customers, headers, payments, self.spark).withColumn(
             "_bucket", person_bucket(buckets=self.buckets)
         )
-        buckets = fresh.select("_bucket").distinct()
-        old = self._read_mart(self.mart_path, self._schema())
-        if old is None:
-            content = fresh
-        else:
-            kept = old.join(buckets, "_bucket", "left_semi").join(persons, "customer_unique_id", "left_anti")
-            content = kept.unionByName(fresh)
-        self.replace_folders(content, self.mart_path, "_bucket", batch_id)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            buckets = [r[0] for r in fresh.select("_bucket").distinct().collect()]
+            old = self._read_mart(self.mart_path, self._schema())
+            if old is None:
+                content = fresh
+            else:
+                kept = old.where(F.col("_bucket").isin(buckets)).join(persons, "customer_unique_id", "left_anti")
+                content = kept.unionByName(fresh)
+            self.replace_folders(content, self.mart_path, "_bucket", batch_id)
+        finally:
+            fresh.unpersist()
 
     def load(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
         self.append_batch(batch_id, frames)

@@ -56,8 +56,8 @@ class OrderMartsStream:
                 t: batch.where(F.col(SOURCE_COLUMN) == t).select(*raw_schema(t).fieldNames()) for t in STREAM_TABLES
             }
             months = self.orders.load(str(batch_id), frames)
-            if self.monthly:
-                touched = self.orders.mart().join(months, "order_month", "left_semi")
+            if self.monthly and months:
+                touched = self.orders.mart().where(F.col("order_month").isin(months))
                 self.orders.replace_folders(
                     sales_kpis(touched, "order_month"), self.monthly_path, "order_month", f"monthly-{batch_id}"
                 )

@@ -48,7 +48,7 @@ def test_incremental_orders_equal_full_build(spark):
     old, new, whole = _batches(spark)
     store = IncrementalOrdersMart(spark, tempfile.mkdtemp(prefix="bazaar-inc-"))
     store.load("b1", old)
-    months = {r["order_month"] for r in store.load("b2", new).collect()}
+    months = set(store.load("b2", new))
     assert months == {"2018-01", "2018-02"}
     expected = Warehouse(spark, RawTables(whole)).mart_orders
     assert _same(store.mart(), expected)
