@@ -71,7 +71,7 @@ class _BatchStore:
                 df.select(*raw_schema(table).fieldNames())
                 .withColumn(KEY_BUCKET_COLUMN, bucket)
                 .withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-                .repartition(KEY_BUCKET_COLUMN)
+                .hint("rebalance", KEY_BUCKET_COLUMN)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(KEY_BUCKET_COLUMN, BATCH_COLUMN)

@@ -39,10 +39,13 @@ def write_month_folders(df: DataFrame, path: str, month_column: str = "order_mon
     """Write one folder per value of ``month_column``, replacing only the values present in ``df``.
 
     Dynamic partition overwrite: folders of months absent from ``df`` are left
-    untouched, so a rewrite of a few late months costs only those months.
+    untouched, so a rewrite of a few late months costs only those months. Rows
+    are rebalanced on the folder column first: each folder gets few files, and
+    adaptive execution splits a folder holding a large share of all rows across
+    several tasks instead of one.
     """
     (
-        df.repartition(month_column)
+        df.hint("rebalance", month_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_column)
