@@ -31,10 +31,10 @@ from bazaar.session import configure
 from bazaar.sources.ingest import (
     EmptyTablesError,
     MissingExportError,
+    empty_exports,
     export_path,
-    has_rows,
     open_export,
-    write_raw,
+    write_raw_tables,
 )
 from bazaar.sources.sinks import publish_view, read_table, write_table
 from bazaar.tables import RAW_TABLES, RawTables
@@ -166,12 +166,11 @@ def refresh(spark: SparkSession, landing: str, root: str, tables=RAW_TABLES) ->
     missing = [t for t, df in exports.items() if df is None]
     if missing:
         raise MissingExportError(", ".join(export_path(landing, t) for t in missing))
-    empty = [t for t, df in exports.items() if not has_rows(df)]
+    empty = empty_exports(exports)
     if empty:
         raise EmptyTablesError(empty)
     store = raw_store(root)
-    for table, df in exports.items():
-        write_raw(df, store, table)
+    write_raw_tables(exports, store)
     wh = Warehouse.from_folder(spark, store, materialize=True)
     run_id = new_run_id()
     try:

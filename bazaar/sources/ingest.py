@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -74,6 +75,29 @@ def has_rows(df: DataFrame) -> bool:
     return bool(df.columns) and bool(df.limit(1).count())
 
 
+def empty_exports(exports: dict[str, DataFrame]) -> list[str]:
+    """Names of the exports without a data row, found with one Spark job.
+
+    Each export contributes at most one probe row (``limit(1)``), so the job
+    reads only until the first row of each file. An export without even a
+    header has no columns and counts as empty.
+    """
+    probes = [df.limit(1).select(F.lit(t).alias("table_name")) for t, df in exports.items() if df.columns]
+    found = {r["table_name"] for r in union_all(probes).collect()} if probes else set()
+    return [t for t in exports if t not in found]
+
+
+def write_raw_tables(exports: dict[str, DataFrame], store: str, parallel: int = 4) -> list[LoadResult]:
+    """Write several raw tables, submitting up to ``parallel`` Spark jobs at a time.
+
+    Spark schedules jobs from different driver threads side by side, so small
+    tables do not leave most of the cluster idle while one file is written.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(exports)))) as pool:
+        futures = {t: pool.submit(write_raw, df, store, t) for t, df in exports.items()}
+        return [futures[t].result() for t in exports]
+
+
 def write_raw(df: DataFrame, store: str, table: str) -> LoadResult:
     """Replace raw table ``table`` in ``store`` with ``df``, counting rows as they are written."""
     observation = Observation(f"load_{table}")
@@ -139,10 +163,10 @@ def ingest_exports(
         return spark.createDataFrame([], LOAD_REPORT_SCHEMA)
     present = {t: df for t, df in exports.items() if df is not None}
     if require_rows:
-        empty = [t for t, df in present.items() if not has_rows(df)]
+        empty = empty_exports(present)
         if empty:
             raise EmptyTablesError(empty)
-    results = [write_raw(df, store, t) for t, df in present.items()]
+    results = write_raw_tables(present, store)
     return spark.createDataFrame([(r.table, r.rows) for r in results], LOAD_REPORT_SCHEMA)
 
 
