@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -99,18 +100,26 @@ def write_marts(spark: SparkSession, wh: Warehouse, folder: str) -> dict[str, Da
     """Rebuild the four marts into ``folder`` and return them read back.
 
     The delivered-orders mart is written first and read back, so the product and
-    monthly marts reuse the stored table instead of recomputing its joins.
+    monthly marts reuse the stored table instead of recomputing its joins. The
+    customer mart does not depend on it and is written alongside, from a second
+    driver thread.
     """
     stored: dict[str, DataFrame] = {}
-    stored["mart_orders"] = read_table(spark, write_table(wh.mart_orders, f"{folder}/mart_orders"))
-    stored["mart_customers"] = read_table(spark, write_table(wh.mart_customers, f"{folder}/mart_customers"))
-    product_mart = products.mart_products(
-        wh.staging.products, products.product_sales(wh.staging.order_items, stored["mart_orders"])
-    )
-    stored["mart_products"] = read_table(spark, write_table(product_mart, f"{folder}/mart_products"))
-    monthly = sales.mart_monthly_sales(stored["mart_orders"])
-    stored["mart_monthly_sales"] = read_table(spark, write_table(monthly, f"{folder}/mart_monthly_sales"))
-    return stored
+
+    def write(name: str, df: DataFrame) -> None:
+        stored[name] = read_table(spark, write_table(df, f"{folder}/{name}"))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        customers = pool.submit(write, "mart_customers", wh.mart_customers)
+        write("mart_orders", wh.mart_orders)
+        product_mart = products.mart_products(
+            wh.staging.products, products.product_sales(wh.staging.order_items, stored["mart_orders"])
+        )
+        monthly = pool.submit(write, "mart_monthly_sales", sales.mart_monthly_sales(stored["mart_orders"]))
+        write("mart_products", product_mart)
+        customers.result()
+        monthly.result()
+    return {name: stored[name] for name in MART_NAMES}
 
 
 def _evaluate(wh: Warehouse, rules: list[quality.Rule], marts: dict[str, DataFrame] | None = None) -> list:

@@ -70,11 +70,6 @@ def open_export(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def has_rows(df: DataFrame) -> bool:
-    """True when the export holds at least one data row (reads only until the first)."""
-    return bool(df.columns) and bool(df.limit(1).count())
-
-
 def empty_exports(exports: dict[str, DataFrame]) -> list[str]:
     """Names of the exports without a data row, found with one Spark job.
 
