@@ -102,14 +102,28 @@ def mart_customers(customers_history: DataFrame) -> DataFrame:
     )
 
 
-def person_orders(stg_customers: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Enriched order rows tagged with every person their customer_id belongs to.
+def person_pairs(stg_customers: DataFrame) -> DataFrame:
+    """Distinct (customer_id, person) pairs: repeated customer rows never count twice."""
+    return stg_customers.select("customer_id", "customer_unique_id").distinct()
 
-    Repeated customer rows are collapsed to distinct (customer_id, person) pairs
-    first, so they never count an order twice.
+
+def person_totals(stg_customers: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per person: orders, spend, first and last purchase and delivered orders over all their ids.
+
+    The per-customer-id history (one row per id) is rolled up to persons, so the
+    join to persons happens on ids rather than on every order row. Sums of
+    per-id sums are exact; the mean is taken from the exact total.
     """
-    persons = stg_customers.select("customer_id", "customer_unique_id").distinct()
-    return enriched.join(persons, "customer_id", "inner")
+    history = customer_order_history(enriched).where(F.col("customer_id").isNotNull())
+    rolled = person_pairs(stg_customers).join(history, "customer_id", "inner").groupBy("customer_unique_id")
+    return rolled.agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("total_spent").cast("decimal(30,2)").alias("total_spent"),
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
+        exact_mean(F.sum("total_spent"), F.sum("total_orders")).alias("avg_order_value"),
+        F.sum("delivered_orders").alias("delivered_orders"),
+    )
 
 
 def customer_lifetime_value(stg_customers: DataFrame, enriched: DataFrame, mart: DataFrame) -> DataFrame:
@@ -117,7 +131,7 @@ def customer_lifetime_value(stg_customers: DataFrame, enriched: DataFrame, mart:
 
     City and state come from the person's row in the customer mart.
     """
-    totals = _history_measures(person_orders(stg_customers, enriched), "customer_unique_id")
+    totals = person_totals(stg_customers, enriched)
     people = stg_customers.select("customer_unique_id").distinct()
     place = mart.select("customer_unique_id", "customer_city", "customer_state")
     spent = F.coalesce("total_spent", F.lit(0).cast("decimal(30,2)"))
@@ -141,21 +155,17 @@ def customer_lifetime_value(stg_customers: DataFrame, enriched: DataFrame, mart:
 
 def repeat_buyers(stg_customers: DataFrame, enriched: DataFrame) -> DataFrame:
     """Persons with two or more distinct customer ids, with their orders and spend."""
-    persons = stg_customers.select("customer_id", "customer_unique_id").distinct()
     repeaters = (
-        persons.groupBy("customer_unique_id")
+        person_pairs(stg_customers)
+        .groupBy("customer_unique_id")
         .agg(F.count("customer_id").alias("customer_ids"))
         .where(F.col("customer_ids") >= 2)
     )
-    tagged = enriched.join(persons, "customer_id", "inner").groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total_payment_value").alias("total_spent"),
-        F.count_if(F.col("order_status") == F.lit(DELIVERED)).alias("delivered_orders"),
-    )
-    return repeaters.join(tagged, "customer_unique_id", "left").select(
+    totals = person_totals(stg_customers, enriched)
+    return repeaters.join(totals, "customer_unique_id", "left").select(
         "customer_unique_id",
         "customer_ids",
-        F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
+        F.coalesce("total_orders", F.lit(0).cast("long")).alias("orders"),
         F.coalesce("total_spent", F.lit(0).cast("decimal(30,2)")).alias("total_spent"),
         F.coalesce("delivered_orders", F.lit(0).cast("long")).alias("delivered_orders"),
     )
