@@ -12,18 +12,6 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import exact_mean
 
-MART_PRODUCTS_COLUMNS = (
-    "product_id",
-    "category_english",
-    "category_portuguese",
-    "photos_qty",
-    "weight_g",
-    "total_sold",
-    "total_revenue",
-    "avg_price",
-    "avg_freight",
-)
-
 
 def delivered_lines(stg_items: DataFrame, mart_orders: DataFrame, *order_columns: str) -> DataFrame:
     """Every staged line paired with every delivered-order row of the same order_id.
