@@ -63,19 +63,48 @@ def orders_without_buyer(stg_orders: DataFrame, stg_customers: DataFrame) -> Dat
     )
 
 
-def duplicate_profile(table_name: str, df: DataFrame) -> DataFrame:
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a whole row (a NULL and a value hash differently from two values)."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns])
+
+
+def duplicate_profile(table_name: str, df: DataFrame, hash_of=row_hash) -> DataFrame:
     """Rows, distinct rows, duplicated row groups and extra copies of one table.
 
-    Rows are grouped on every column (NULL equals NULL); partial aggregation
-    collapses copies inside each task before the shuffle.
+    Exact, and cheap for wide rows: rows are first counted per 64-bit row hash,
+    so only the hash and a count cross the shuffle (after partial aggregation).
+    A hash seen once is one distinct row. Only rows whose hash repeats (true
+    copies, or rare collisions) are grouped on every column (NULL equals NULL)
+    to count them exactly; that side is small unless copies are common, and
+    adaptive execution broadcasts the repeated hashes when they are few.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return groups.agg(
+    hashed = df.withColumn("_hash", hash_of(df))
+    per_hash = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    by_hash = per_hash.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.count_if(F.col("_rows") == 1).alias("single_rows"),
+    )
+    repeated = per_hash.where(F.col("_rows") > 1).select("_hash")
+    exact = (
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .agg(
+            F.struct(
+                F.count(F.lit(1)).alias("distinct"),
+                F.count_if(F.col("_copies") > 1).alias("groups"),
+            ).alias("repeated")
+        )
+        .scalar()
+    )
+    distinct_rows = F.col("single_rows") + exact.getField("distinct")
+    return by_hash.select(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_copies") > 1).alias("duplicate_groups"),
-    ).withColumn("extra_rows", F.col("row_count") - F.col("distinct_rows"))
+        "row_count",
+        distinct_rows.alias("distinct_rows"),
+        exact.getField("groups").alias("duplicate_groups"),
+        (F.col("row_count") - distinct_rows).alias("extra_rows"),
+    )
 
 
 def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

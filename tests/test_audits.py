@@ -94,3 +94,22 @@ def test_staging_reads_only_rows_that_parse(spark):
     assert staging.order_items.count() == 1 and staging.order_payments.count() == 2
     assert validated.quarantined["order_headers"].count() == 3
     assert validated.summary().count() == 13
+
+
+def test_duplicate_profile_is_exact_even_when_hashes_collide(spark):
+    from pyspark.sql import functions as F
+
+    from bazaar.operators.audits import duplicate_profile
+
+    # Made-up rows: copies, NULLs in different places, and rows that differ only by NULL.
+    rows = [("a", "1"), ("a", "1"), ("a", None), (None, "a"), (None, None), (None, None), ("b", "2"),
+            ("c", "3"), ("c", "3"), ("c", "3")]
+    df = spark.createDataFrame(rows, "x string, y string")
+
+    def colliding(frame):
+        return F.pmod(F.xxhash64(F.coalesce(F.col("x"), F.lit("-"))), F.lit(2))
+
+    expected = ("t", 10, 6, 3, 4)
+    for hash_of in (None, colliding):
+        args = {} if hash_of is None else {"hash_of": hash_of}
+        assert tuple(duplicate_profile("t", df, **args).first()) == expected
