@@ -8,6 +8,7 @@ row is found and kept for repair instead of stopping the refresh.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,18 @@ class Validated:
 def quarantine_unparsable(spark: SparkSession, raw: RawTables, folder: str) -> Validated:
     """Split each typed raw table into rows that parse and rows set aside under ``folder``.
 
-    The quarantine is written (one Parquet dataset per table) before anything
-    reads it, so the clean tables and the quarantine come from the same scan
-    logic and survive the loss of an executor.
+    The quarantine is written (one Parquet dataset per table, the tables side by
+    side from driver threads) before anything reads it, so it survives the loss
+    of an executor; the clean tables stay lazy and are filtered by the same
+    parse checks when staging reads them.
     """
-    stored: dict[str, DataFrame] = {}
-    clean: dict[str, DataFrame] = {}
-    for table in audits.TYPED_COLUMNS:
-        good, _ = audits.split_parseable(table, raw[table])
+    tables = list(audits.TYPED_COLUMNS)
+
+    def quarantine(table: str) -> DataFrame:
         path = write_table(audits.cast_problems(table, raw[table]), f"{folder.rstrip('/')}/{table}")
-        stored[table] = read_table(spark, path)
-        clean[table] = good
+        return read_table(spark, path)
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        stored = dict(zip(tables, pool.map(quarantine, tables)))
+    clean = {table: audits.split_parseable(table, raw[table])[0] for table in tables}
     return Validated(raw.replace(**clean), stored)
