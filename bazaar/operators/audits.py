@@ -23,7 +23,7 @@ def _key_flags(keys: DataFrame, key: str, flag: str) -> DataFrame:
 def orphan_order_lines(stg_items: DataFrame, stg_orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Staged lines whose order, product or seller is missing (NULL ids count as missing).
 
-    Each reference table is reduced to its distinct keys before the left join,
+    Each looked-up table is reduced to its distinct keys before the left join,
     so repeated keys never multiply lines. A product holding a large share of
     all lines makes that join key skewed; adaptive execution splits the skewed
     partition (or broadcasts the key list when it is measured small).

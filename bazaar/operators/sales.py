@@ -198,7 +198,7 @@ def order_status_summary(spark: SparkSession, stg_orders: DataFrame) -> DataFram
 def open_orders(stg_orders: DataFrame) -> DataFrame:
     """Orders in a non-final status with no final row, and days open as of the latest purchase.
 
-    The reference time is a scalar subquery over all staged orders, evaluated
+    The as-of time is a scalar subquery over all staged orders, evaluated
     once by Spark; no cross join or driver round trip is involved.
     """
     as_of = stg_orders.agg(F.max("purchased_at")).scalar()
