@@ -33,9 +33,14 @@ from bazaar.tables import raw_schema
 
 BATCH_COLUMN = "_batch"
 KEY_BUCKET_COLUMN = "_key_bucket"
+ORDER_BUCKET_COLUMN = "_order_bucket"
 
 # Folders of the customer mart: persons are hashed into this many buckets.
 PERSON_BUCKETS = 64
+# Each month of the order mart is split into this many folders by a hash of the
+# order id, so a merge rewrites only the month-and-bucket folders of the orders it
+# touches (late rows for an old month rewrite a small folder, not the month).
+ORDER_BUCKETS = 64
 # Raw rows are stored in this many folders by a hash of their lookup key, so a
 # merge reads only the folders holding the keys it recomputes. Raise it with
 # the data size (thousands at terabyte scale).
@@ -112,27 +117,38 @@ class _BatchStore:
         except AnalysisException:
             return None
 
-    def replace_folders(self, content: DataFrame, path: str, partition: str, batch_id: str) -> None:
+    def replace_folders(self, content: DataFrame, path: str, partition: str | list[str], batch_id: str) -> None:
         """Replace the folders of ``path`` that ``content`` covers, staging it under the store."""
-        replace_partitions(self.spark, content, path, partition, f"{self.root}/_staging/{partition}/{batch_id}")
+        name = partition if isinstance(partition, str) else "-".join(partition)
+        replace_partitions(self.spark, content, path, partition, f"{self.root}/_staging/{name}/{batch_id}")
 
 
 class IncrementalOrdersMart(_BatchStore):
     """The delivered-orders mart kept current by merging batches of orders, payments and lines.
 
-    The mart is stored with one folder per ``order_month``.
+    The mart is stored with one folder per ``order_month`` and, inside it, one per
+    order-id bucket.
     """
 
     tables = ("order_headers", "order_payments", "order_lines")
     lookup_keys = {"order_headers": "order_id", "order_payments": "order_id", "order_lines": "order_id"}
 
+    def __init__(
+        self, spark: SparkSession, root: str, raw_buckets: int = RAW_KEY_BUCKETS, mart_buckets: int = ORDER_BUCKETS
+    ):
+        super().__init__(spark, root, raw_buckets)
+        self.mart_buckets = mart_buckets
+
     @property
     def mart_path(self) -> str:
         return f"{self.root}/mart_orders"
 
     def _schema(self):
         empty = {t: self.spark.createDataFrame([], raw_schema(t)) for t in self.tables}
-        return self._build(empty).schema
+        return self._bucketed(self._build(empty)).schema
+
+    def _bucketed(self, mart: DataFrame) -> DataFrame:
+        return mart.withColumn(ORDER_BUCKET_COLUMN, key_bucket("order_id", self.mart_buckets))
 
     @staticmethod
     def _build(raw: dict[str, DataFrame]) -> DataFrame:
@@ -150,26 +166,36 @@ class IncrementalOrdersMart(_BatchStore):
         return touched.where(F.col("order_id").isNotNull()).distinct()
 
     def merge(self, batch_id: str) -> list[str]:
-        """Recompute the orders touched by batch ``batch_id`` and rewrite their months.
+        """Recompute the orders touched by batch ``batch_id`` and rewrite their folders.
 
-        Returns the months that were rewritten. The month list (one entry per
-        calendar month, so always small) becomes a partition filter on the stored
-        mart: only those months' folders are read and replaced.
+        Returns the months that changed. Only the (month, order bucket) folders
+        holding touched orders are read and replaced: the months and buckets
+        involved (bounded by the calendar and the bucket count) are listed first
+        and become partition filters, and a semi join keeps the exact pairs.
         """
         touched = self.touched_orders(batch_id)
         raw = {t: self.rows_for(t, touched) for t in self.tables}
-        fresh = self._build(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = self._bucketed(self._build(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+        partitions = ["order_month", ORDER_BUCKET_COLUMN]
         try:
-            months = sorted(r[0] for r in fresh.select("order_month").distinct().collect())
+            pairs = fresh.select(*partitions).distinct()
+            listed = pairs.collect()
+            months = sorted({r[0] for r in listed})
             if not months:
                 return months
+            buckets = sorted({r[1] for r in listed})
             old = self._read_mart(self.mart_path, self._schema())
             if old is None:
                 content = fresh
             else:
-                kept = old.where(F.col("order_month").isin(months)).join(touched, "order_id", "left_anti")
+                kept = (
+                    old.where(F.col("order_month").isin(months) & F.col(ORDER_BUCKET_COLUMN).isin(buckets))
+                    .join(pairs, partitions, "left_semi")
+                    .join(touched, "order_id", "left_anti")
+                )
                 content = kept.unionByName(fresh)
-            self.replace_folders(content.select(*MART_ORDERS_COLUMNS), self.mart_path, "order_month", batch_id)
+            columns = [*MART_ORDERS_COLUMNS, ORDER_BUCKET_COLUMN]
+            self.replace_folders(content.select(*columns), self.mart_path, partitions, batch_id)
         finally:
             fresh.unpersist()
         return months

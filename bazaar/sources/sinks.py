@@ -35,20 +35,21 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_month_folders(df: DataFrame, path: str, month_column: str = "order_month") -> str:
+def write_month_folders(df: DataFrame, path: str, month_column: str | list[str] = "order_month") -> str:
     """Write one folder per value of ``month_column``, replacing only the values present in ``df``.
 
     Dynamic partition overwrite: folders of months absent from ``df`` are left
     untouched, so a rewrite of a few late months costs only those months. Rows
     are rebalanced on the folder column first: each folder gets few files, and
     adaptive execution splits a folder holding a large share of all rows across
-    several tasks instead of one.
+    several tasks instead of one. Several columns give nested folders.
     """
+    columns = [month_column] if isinstance(month_column, str) else list(month_column)
     (
-        df.hint("rebalance", month_column)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(month_column)
+        .partitionBy(*columns)
         .parquet(path)
     )
     return path
@@ -79,7 +80,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return spark.read.options(**(properties or {})).jdbc(url, table)
 
 
-def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition: str, staging: str) -> str:
+def replace_partitions(
+    spark: SparkSession, content: DataFrame, path: str, partition: str | list[str], staging: str
+) -> str:
     """Replace the ``partition`` folders of ``path`` that ``content`` holds rows for.
 
     ``content`` may be computed from the table at ``path`` itself: it is first

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.operators.sales import sales_kpis
-from bazaar.plans.incremental import RAW_KEY_BUCKETS, IncrementalOrdersMart
+from bazaar.plans.incremental import ORDER_BUCKETS, RAW_KEY_BUCKETS, IncrementalOrdersMart
 from bazaar.session import configure
 from bazaar.tables import raw_schema
 
@@ -33,10 +33,17 @@ STREAM_TABLES = ("order_headers", "order_payments", "order_lines")
 class OrderMartsStream:
     """Stream-fed order mart (one folder per month) and monthly KPI table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, monthly: bool = True, raw_buckets: int = RAW_KEY_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        monthly: bool = True,
+        raw_buckets: int = RAW_KEY_BUCKETS,
+        mart_buckets: int = ORDER_BUCKETS,
+    ):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self.orders = IncrementalOrdersMart(spark, f"{self.root}/orders", raw_buckets)
+        self.orders = IncrementalOrdersMart(spark, f"{self.root}/orders", raw_buckets, mart_buckets)
         self.monthly = monthly
 
     @property
