@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from bazaar.operators.customers import MART_CUSTOMERS_COLUMNS, customers_with_history, mart_customers
 from bazaar.operators.orders import MART_ORDERS_COLUMNS, int_orders_enriched, mart_orders
 from bazaar.operators.staging import stg_customers, stg_order_items, stg_order_payments, stg_orders
+from bazaar.functions import exact_mean, rounded_pct
+from bazaar.operators.sales import sales_kpis
 from bazaar.session import configure
-from bazaar.sources.sinks import replace_partitions
+from bazaar.sources.sinks import replace_partitions, write_month_folders
 from bazaar.tables import raw_schema
 
 BATCH_COLUMN = "_batch"
@@ -117,10 +119,14 @@ class _BatchStore:
         except AnalysisException:
             return None
 
+    def staged_path(self, partition: str | list[str], batch_id: str) -> str:
+        """Where :meth:`replace_folders` stages the new contents of the folders it replaces."""
+        name = partition if isinstance(partition, str) else "-".join(partition)
+        return f"{self.root}/_staging/{name}/{batch_id}"
+
     def replace_folders(self, content: DataFrame, path: str, partition: str | list[str], batch_id: str) -> None:
         """Replace the folders of ``path`` that ``content`` covers, staging it under the store."""
-        name = partition if isinstance(partition, str) else "-".join(partition)
-        replace_partitions(self.spark, content, path, partition, f"{self.root}/_staging/{name}/{batch_id}")
+        replace_partitions(self.spark, content, path, partition, self.staged_path(partition, batch_id))
 
 
 class IncrementalOrdersMart(_BatchStore):
@@ -139,10 +145,16 @@ class IncrementalOrdersMart(_BatchStore):
         super().__init__(spark, root, raw_buckets)
         self.mart_buckets = mart_buckets
 
+    partitions = ["order_month", ORDER_BUCKET_COLUMN]
+
     @property
     def mart_path(self) -> str:
         return f"{self.root}/mart_orders"
 
+    def rewritten_folders(self, batch_id: str) -> DataFrame:
+        """The full new contents of the mart folders that merging ``batch_id`` replaced."""
+        return self.spark.read.schema(self._schema()).parquet(self.staged_path(self.partitions, batch_id))
+
     def _schema(self):
         empty = {t: self.spark.createDataFrame([], raw_schema(t)) for t in self.tables}
         return self._bucketed(self._build(empty)).schema
@@ -176,7 +188,7 @@ class IncrementalOrdersMart(_BatchStore):
         touched = self.touched_orders(batch_id)
         raw = {t: self.rows_for(t, touched) for t in self.tables}
         fresh = self._bucketed(self._build(raw)).persist(StorageLevel.MEMORY_AND_DISK)
-        partitions = ["order_month", ORDER_BUCKET_COLUMN]
+        partitions = self.partitions
         try:
             pairs = fresh.select(*partitions).distinct()
             listed = pairs.collect()
@@ -195,7 +207,7 @@ class IncrementalOrdersMart(_BatchStore):
                 )
                 content = kept.unionByName(fresh)
             columns = [*MART_ORDERS_COLUMNS, ORDER_BUCKET_COLUMN]
-            self.replace_folders(content.select(*columns), self.mart_path, partitions, batch_id)
+            self.replace_folders(content.select(*columns), self.mart_path, self.partitions, batch_id)
         finally:
             fresh.unpersist()
         return months
@@ -296,3 +308,113 @@ class IncrementalCustomersMart(_BatchStore):
             return self.spark.createDataFrame([], self._schema()).select(*MART_CUSTOMERS_COLUMNS)
         return stored.select(*MART_CUSTOMERS_COLUMNS)
 
+
+
+CUSTOMER_BUCKET_COLUMN = "_customer_bucket"
+
+
+class IncrementalMonthlySales:
+    """Monthly delivered-order KPIs kept current from an :class:`IncrementalOrdersMart`.
+
+    Nothing here re-reads whole months. After each merge:
+
+    * per (month, order bucket) partial sums are recomputed from exactly the mart
+      folders the merge rewrote; they add up across buckets because an order id
+      lives in one bucket;
+    * distinct customers per month are kept as a (month, customer id) set split
+      by customer bucket, with one count per (month, customer bucket). Mart rows
+      are only ever added, so the set only grows: the merge adds the pairs of the
+      rewritten folders;
+    * the KPI rows of the touched months are summed from those small tables.
+    """
+
+    def __init__(self, orders: IncrementalOrdersMart, customer_buckets: int = PERSON_BUCKETS):
+        self.orders = orders
+        self.spark = orders.spark
+        self.customer_buckets = customer_buckets
+        root = orders.root
+        self.parts_path = f"{root}/monthly_parts"
+        self.customers_path = f"{root}/monthly_customers"
+        self.counts_path = f"{root}/monthly_customer_counts"
+        self.path = f"{root}/mart_monthly_sales"
+
+    def _stored(self, path: str, schema) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return None
+
+    def update(self, batch_id: str, months: list[str]) -> None:
+        """Fold the folders rewritten by merging ``batch_id`` into the monthly KPIs."""
+        if not months:
+            return
+        rewritten = self.orders.rewritten_folders(batch_id)
+        parts = rewritten.groupBy("order_month", ORDER_BUCKET_COLUMN).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("total_payment_value").alias("revenue"),
+            F.sum("total_items").alias("items"),
+            F.count_if(F.col("is_late_delivery")).alias("late"),
+            F.sum("delivery_days").alias("days_sum"),
+            F.count("delivery_days").alias("days_count"),
+        )
+        # Computed from the staged folder contents, not from this table: written in place.
+        write_month_folders(parts, self.parts_path, ["order_month", ORDER_BUCKET_COLUMN])
+
+        pairs = (
+            rewritten.where(F.col("customer_id").isNotNull())
+            .select("order_month", "customer_id")
+            .distinct()
+            .withColumn(CUSTOMER_BUCKET_COLUMN, key_bucket("customer_id", self.customer_buckets))
+        )
+        folders = ["order_month", CUSTOMER_BUCKET_COLUMN]
+        touched = pairs.select(*folders).distinct()
+        listed = touched.collect()
+        buckets = sorted({r[1] for r in listed})
+        old = self._stored(self.customers_path, pairs.schema)
+        if old is not None:
+            old = old.where(F.col("order_month").isin(months) & F.col(CUSTOMER_BUCKET_COLUMN).isin(buckets))
+            pairs = old.join(touched, folders, "left_semi").unionByName(pairs).distinct()
+        self.orders.replace_folders(pairs, self.customers_path, folders, f"customers-{batch_id}")
+        members = self.spark.read.schema(pairs.schema).parquet(
+            self.orders.staged_path(folders, f"customers-{batch_id}")
+        )
+        counts = members.groupBy(*folders).agg(F.count(F.lit(1)).alias("customers"))
+        write_month_folders(counts, self.counts_path, folders)
+
+        stored_parts = self.spark.read.schema(parts.schema).parquet(self.parts_path)
+        stored_counts = self.spark.read.schema(counts.schema).parquet(self.counts_path)
+        month_parts = stored_parts.where(F.col("order_month").isin(months)).groupBy("order_month").agg(
+            F.sum("orders").alias("total_orders"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("rows").alias("rows"),
+            F.sum("items").alias("total_items_sold"),
+            F.sum("late").alias("late_deliveries"),
+            F.sum("days_sum").alias("days_sum"),
+            F.sum("days_count").alias("days_count"),
+        )
+        month_customers = (
+            stored_counts.where(F.col("order_month").isin(months))
+            .groupBy("order_month")
+            .agg(F.sum("customers").alias("unique_customers"))
+        )
+        kpis = month_parts.join(month_customers, "order_month", "left").select(
+            "order_month",
+            "total_orders",
+            F.coalesce("unique_customers", F.lit(0)).cast("long").alias("unique_customers"),
+            F.col("revenue").cast("decimal(30,2)").alias("total_revenue"),
+            exact_mean(F.col("revenue"), F.col("rows")).alias("avg_order_value"),
+            "total_items_sold",
+            "late_deliveries",
+            rounded_pct(F.col("late_deliveries"), F.col("rows")).alias("late_delivery_pct"),
+            exact_mean(F.col("days_sum"), F.col("days_count")).alias("avg_delivery_days"),
+        )
+        write_month_folders(kpis, self.path, "order_month")
+
+    def mart(self) -> DataFrame:
+        """The monthly KPIs, one row per month, in month order."""
+        schema = sales_kpis(self.orders.mart(), "order_month").schema
+        stored = self._stored(self.path, schema)
+        if stored is None:
+            return self.spark.createDataFrame([], schema)
+        return stored.select(*schema.fieldNames()).orderBy("order_month")

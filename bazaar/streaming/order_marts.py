@@ -5,10 +5,10 @@ any delay: a payment may come long after its order, and an order purchased
 months ago may arrive today. No row is dropped for lateness, so there is no
 watermark. The three streams are unioned into one micro-batch stream, and each
 micro-batch is merged with :class:`~bazaar.plans.incremental.IncrementalOrdersMart`:
-the orders it touches are recomputed from all their rows and only their months
-are rewritten. The monthly KPIs of exactly those months are then recounted from
-the stored mart (distinct counts need the whole month) and their folders
-replaced.
+the orders it touches are recomputed from all their rows and only their
+month-and-bucket folders are rewritten. :class:`~bazaar.plans.incremental.IncrementalMonthlySales`
+then folds exactly those folders into the monthly KPIs (per-bucket partial sums and
+a per-month customer set), so no month is re-read in full.
 
 Micro-batch ids are stable across restarts and every write of a batch replaces
 that batch's output, so a batch replayed after a failure changes nothing.
@@ -16,13 +16,11 @@ that batch's output, so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bazaar.operators.sales import sales_kpis
-from bazaar.plans.incremental import ORDER_BUCKETS, RAW_KEY_BUCKETS, IncrementalOrdersMart
+from bazaar.plans.incremental import ORDER_BUCKETS, RAW_KEY_BUCKETS, IncrementalMonthlySales, IncrementalOrdersMart
 from bazaar.session import configure
 from bazaar.tables import raw_schema
 
@@ -44,11 +42,7 @@ class OrderMartsStream:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.orders = IncrementalOrdersMart(spark, f"{self.root}/orders", raw_buckets, mart_buckets)
-        self.monthly = monthly
-
-    @property
-    def monthly_path(self) -> str:
-        return f"{self.root}/mart_monthly_sales"
+        self.monthly = IncrementalMonthlySales(self.orders, mart_buckets) if monthly else None
 
     def _source(self, folder: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(raw_schema(table))
@@ -63,11 +57,8 @@ class OrderMartsStream:
                 t: batch.where(F.col(SOURCE_COLUMN) == t).select(*raw_schema(t).fieldNames()) for t in STREAM_TABLES
             }
             months = self.orders.load(str(batch_id), frames)
-            if self.monthly and months:
-                touched = self.orders.mart().where(F.col("order_month").isin(months))
-                self.orders.replace_folders(
-                    sales_kpis(touched, "order_month"), self.monthly_path, "order_month", f"monthly-{batch_id}"
-                )
+            if self.monthly is not None:
+                self.monthly.update(str(batch_id), months)
         finally:
             batch.unpersist()
 
@@ -98,9 +89,6 @@ class OrderMartsStream:
         return self.orders.mart()
 
     def mart_monthly_sales(self) -> DataFrame:
-        schema = sales_kpis(self.orders.mart(), "order_month").schema
-        try:
-            stored = self.spark.read.schema(schema).parquet(self.monthly_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return stored.select(*schema.fieldNames()).orderBy("order_month")
+        if self.monthly is None:
+            raise ValueError("this stream does not keep monthly KPIs")
+        return self.monthly.mart()
