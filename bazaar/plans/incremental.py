@@ -15,6 +15,9 @@ Raw rows are only ever added, so a key's mart rows never move to a folder the
 merge does not rewrite, and a folder never becomes empty. Merging the same batch
 twice gives the same store. New folder contents are written to a staging folder
 under the store first, so the mart is never read and overwritten by one job.
+
+:class:`IncrementalMonthlySales` keeps the monthly KPIs of an order mart current
+from the folders each merge rewrote.
 """
 
 from __future__ import annotations
@@ -24,11 +27,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.functions import exact_mean, rounded_pct
 from bazaar.operators.customers import MART_CUSTOMERS_COLUMNS, customers_with_history, mart_customers
 from bazaar.operators.orders import MART_ORDERS_COLUMNS, int_orders_enriched, mart_orders
-from bazaar.operators.staging import stg_customers, stg_order_items, stg_order_payments, stg_orders
-from bazaar.functions import exact_mean, rounded_pct
 from bazaar.operators.sales import sales_kpis
+from bazaar.operators.staging import stg_customers, stg_order_items, stg_order_payments, stg_orders
 from bazaar.session import configure
 from bazaar.sources.sinks import replace_partitions, write_month_folders
 from bazaar.tables import raw_schema
