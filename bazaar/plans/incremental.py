@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.functions import exact_mean, rounded_pct
 from bazaar.operators.customers import MART_CUSTOMERS_COLUMNS, customers_with_history, mart_customers
@@ -59,8 +60,12 @@ def key_bucket(column: str, buckets: int):
 
 class _BatchStore:
     tables: tuple[str, ...] = ()
-    # Per raw table, the column its rows are looked up by.
+    # Per stored table, the column its rows are looked up by.
     lookup_keys: dict[str, str] = {}
+    # Key indexes: name -> (raw table, columns kept). Each is stored like a raw
+    # table but bucketed by its own lookup key, so rows can be found by a column
+    # other than the one their raw table is bucketed by.
+    indexes: dict[str, tuple[str, tuple[str, ...]]] = {}
 
     def __init__(self, spark: SparkSession, root: str, raw_buckets: int = RAW_KEY_BUCKETS):
         self.spark = configure(spark)
@@ -70,15 +75,21 @@ class _BatchStore:
     def raw_path(self, table: str) -> str:
         return f"{self.root}/raw/{table}"
 
+    def _columns(self, table: str) -> list[str]:
+        if table in self.indexes:
+            return list(self.indexes[table][1])
+        return raw_schema(table).fieldNames()
+
     def append_batch(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
-        """Store one batch of raw rows; a batch id already stored is replaced."""
-        for table in self.tables:
-            df = frames.get(table)
+        """Store one batch of raw rows (and its key indexes); a batch id already stored is replaced."""
+        sources = {t: t for t in self.tables} | {name: spec[0] for name, spec in self.indexes.items()}
+        for table, source in sources.items():
+            df = frames.get(source)
             if df is None:
                 continue
             bucket = key_bucket(self.lookup_keys[table], self.raw_buckets)
             (
-                df.select(*raw_schema(table).fieldNames())
+                df.select(*self._columns(table))
                 .withColumn(KEY_BUCKET_COLUMN, bucket)
                 .withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
                 .hint("rebalance", KEY_BUCKET_COLUMN)
@@ -90,7 +101,8 @@ class _BatchStore:
 
     def raw(self, table: str) -> DataFrame:
         """All stored raw rows of ``table`` (empty before the first batch)."""
-        schema = raw_schema(table).add(KEY_BUCKET_COLUMN, "integer").add(BATCH_COLUMN, "string")
+        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in self._columns(table)])
+        schema = schema.add(KEY_BUCKET_COLUMN, "integer").add(BATCH_COLUMN, "string")
         try:
             return self.spark.read.schema(schema).parquet(self.raw_path(table))
         except AnalysisException:
@@ -240,7 +252,17 @@ class IncrementalCustomersMart(_BatchStore):
     """
 
     tables = ("buyers", "order_headers", "order_payments")
-    lookup_keys = {"buyers": "customer_unique_id", "order_headers": "customer_id", "order_payments": "order_id"}
+    lookup_keys = {
+        "buyers": "customer_unique_id",
+        "order_headers": "customer_id",
+        "order_payments": "order_id",
+        "person_of_customer": "customer_id",
+        "customer_of_order": "order_id",
+    }
+    indexes = {
+        "person_of_customer": ("buyers", ("customer_id", "customer_unique_id")),
+        "customer_of_order": ("order_headers", ("order_id", "customer_id")),
+    }
 
     def __init__(
         self, spark: SparkSession, root: str, buckets: int = PERSON_BUCKETS, raw_buckets: int = RAW_KEY_BUCKETS
@@ -266,17 +288,15 @@ class IncrementalCustomersMart(_BatchStore):
     def touched_persons(self, batch_id: str) -> DataFrame:
         """Persons of new customer rows, of new orders, and of orders with new payments.
 
-        Mapping a new order's customer id to its person, and a new payment's order
-        to its customer id, reads two key columns of the stored buyers and orders.
+        A new payment's order is mapped to its customer id, and a new order's
+        customer id to its person, through the two key indexes, reading only the
+        index buckets of the keys involved.
         """
-        all_customers = stg_customers(self.everything("buyers"))
         new_orders = self.batch("order_headers", batch_id).where(F.col("order_id").isNotNull())
         paid = self.batch("order_payments", batch_id).where(F.col("order_id").isNotNull()).select("order_id")
-        paid_orders = self.everything("order_headers").join(paid.distinct(), "order_id", "left_semi")
+        paid_orders = self.rows_for("customer_of_order", paid)
         customer_ids = new_orders.select("customer_id").unionByName(paid_orders.select("customer_id"))
-        via_orders = all_customers.join(
-            customer_ids.where(F.col("customer_id").isNotNull()).distinct(), "customer_id", "left_semi"
-        ).select("customer_unique_id")
+        via_orders = self.rows_for("person_of_customer", customer_ids).select("customer_unique_id")
         direct = stg_customers(self.batch("buyers", batch_id)).select("customer_unique_id")
         return direct.unionByName(via_orders).where(F.col("customer_unique_id").isNotNull()).distinct()
 
