@@ -23,3 +23,14 @@ def test_refresh_exit_code_follows_the_gate(spark):
         write_export_csv(df, os.path.join(landing, f"{table}.csv"))
     warehouse = tempfile.mkdtemp(prefix="bazaar-cli-wh-")
     assert main(["refresh", "--landing", landing, "--warehouse", warehouse]) == 0
+
+
+def test_ingest_then_transform(spark):
+    landing = tempfile.mkdtemp(prefix="bazaar-cli-landing-")
+    for table, df in golden_frames(spark, drop_null_keys=True).items():
+        write_export_csv(df, os.path.join(landing, f"{table}.csv"))
+    raw = os.path.join(tempfile.mkdtemp(prefix="bazaar-cli-raw-"), "raw")
+    assert main(["ingest", "--landing", landing, "--raw", raw, "--all-or-nothing"]) == 0
+    assert spark.read.parquet(os.path.join(raw, "order_headers.parquet")).count() == 5
+    warehouse = tempfile.mkdtemp(prefix="bazaar-cli-wh-")
+    assert main(["transform", "--raw", raw, "--warehouse", warehouse]) == 0
