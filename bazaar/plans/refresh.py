@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import products, quality, sales
 from bazaar.plans.models import Warehouse
+from bazaar.plans.validation import quarantine_unparsable
 from bazaar.session import configure
 from bazaar.sources.ingest import (
     EmptyTablesError,
@@ -52,6 +53,7 @@ class RunResult:
     report: DataFrame
     published: bool
     passed: bool
+    quarantine: DataFrame | None = None
 
 
 def new_run_id() -> str:
@@ -159,7 +161,9 @@ def transform(spark: SparkSession, store: str, root: str) -> RunResult:
     return RunResult(run_id, _report(spark, all_rows), published=True, passed=not quality.failed_rules(mart_rows))
 
 
-def refresh(spark: SparkSession, landing: str, root: str, tables=RAW_TABLES) -> RunResult:
+def refresh(
+    spark: SparkSession, landing: str, root: str, tables=RAW_TABLES, validate: bool = False
+) -> RunResult:
     """Full checked refresh from a landing folder of CSV exports.
 
     1. Every export must exist and hold rows; otherwise nothing is written.
@@ -169,6 +173,11 @@ def refresh(spark: SparkSession, landing: str, root: str, tables=RAW_TABLES) ->
        mart rules on the written marts.
     5. The marts are published only when no source or staging rule failed.
        Intermediate or mart failures mark the run failed; the marts stay published.
+
+    With ``validate``, raw rows holding a value that would not parse are first
+    quarantined into the run folder and the models are built from the rows that
+    parse, so one malformed row is reported (``RunResult.quarantine``) instead of
+    failing the run. Source rules still see every raw row.
     """
     configure(spark)
     exports = {t: open_export(spark, export_path(landing, t)) for t in tables}
@@ -180,11 +189,18 @@ def refresh(spark: SparkSession, landing: str, root: str, tables=RAW_TABLES) ->
         raise EmptyTablesError(empty)
     store = raw_store(root)
     write_raw_tables(exports, store)
-    wh = Warehouse.from_folder(spark, store, materialize=True)
     run_id = new_run_id()
+    raw = RawTables.lazy_folder(spark, store)
+    quarantine = None
+    model_raw = raw
+    if validate:
+        checked = quarantine_unparsable(spark, raw, f"{run_folder(root, run_id)}/quarantine")
+        model_raw, quarantine = checked.clean, checked.summary()
+    wh = Warehouse(spark, model_raw, materialize=True)
     try:
         marts = write_marts(spark, wh, run_folder(root, run_id))
-        rows = _evaluate(wh, quality.ALL_RULES, marts)
+        source_rows = _evaluate(Warehouse(spark, raw), quality.SOURCE_RULES)
+        rows = source_rows + _evaluate(wh, [r for r in quality.ALL_RULES if r.layer != "source"], marts)
     finally:
         wh.release()
     gate_failures = quality.failed_rules([r for r in rows if r["layer"] in GATING_LAYERS])
@@ -193,4 +209,6 @@ def refresh(spark: SparkSession, landing: str, root: str, tables=RAW_TABLES) ->
         publish_run(spark, root, run_id)
     else:
         log.error("source or staging rules failed, marts not published: %s", gate_failures)
-    return RunResult(run_id, _report(spark, rows), published=published, passed=not quality.failed_rules(rows))
+    return RunResult(
+        run_id, _report(spark, rows), published=published, passed=not quality.failed_rules(rows), quarantine=quarantine
+    )

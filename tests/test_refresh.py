@@ -89,3 +89,22 @@ def test_transform_publishes_when_staging_passes(spark):
     rows = result.report.collect()
     assert result.published and len(rows) == 25 + 26
     assert set(refresh.published_marts(spark, root)) == set(refresh.MART_NAMES)
+
+
+def test_validated_refresh_quarantines_bad_values(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="bazaar-wh-")
+    landing = tempfile.mkdtemp(prefix="bazaar-landing-")
+    frames = golden_frames(spark, drop_null_keys=True)
+    # A made-up malformed price on the second line of o1.
+    bad_price = F.when((F.col("order_id") == "o1") & (F.col("order_item_id") == "2"), F.lit("50,00"))
+    frames["order_lines"] = frames["order_lines"].withColumn("price", F.coalesce(bad_price, F.col("price")))
+    for table, df in frames.items():
+        write_export_csv(df, os.path.join(landing, f"{table}.csv"))
+    result = refresh.refresh(spark, landing, root, validate=True)
+    assert [tuple(r) for r in result.quarantine.collect()] == [("order_lines", "price", "50,00", 1)]
+    assert result.published
+    mart = refresh.published_marts(spark, root)["mart_orders"]
+    o1 = mart.where(F.col("order_id") == "o1").first()
+    assert o1["total_items"] == 1 and str(o1["total_items_value"]) == "45.00"
