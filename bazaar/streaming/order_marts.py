@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.plans.incremental import ORDER_BUCKETS, RAW_KEY_BUCKETS, IncrementalMonthlySales, IncrementalOrdersMart
 from bazaar.session import configure
+from bazaar.sources.csv import CSV_OPTIONS, null_tokens_to_null
 from bazaar.tables import raw_schema
 
 SOURCE_COLUMN = "_source"
@@ -44,11 +45,20 @@ class OrderMartsStream:
         self.orders = IncrementalOrdersMart(spark, f"{self.root}/orders", raw_buckets, mart_buckets)
         self.monthly = IncrementalMonthlySales(self.orders, mart_buckets) if monthly else None
 
-    def _source(self, folder: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
+    def _source(self, folder: str, table: str, max_files_per_trigger: int | None, source_format: str) -> DataFrame:
         reader = self.spark.readStream.schema(raw_schema(table))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(folder).withColumn(SOURCE_COLUMN, F.lit(table))
+        if source_format == "csv":
+            options = {k: v for k, v in CSV_OPTIONS.items() if k != "inferSchema"}
+            rows = null_tokens_to_null(
+                reader.options(**options).option("multiLine", "true").option("enforceSchema", "false").csv(folder)
+            )
+        elif source_format == "parquet":
+            rows = reader.parquet(folder)
+        else:
+            raise ValueError(source_format)
+        return rows.withColumn(SOURCE_COLUMN, F.lit(table))
 
     def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -69,9 +79,14 @@ class OrderMartsStream:
         max_files_per_trigger: int | None = None,
         available_now: bool = True,
         processing_time: str | None = None,
+        source_format: str = "parquet",
     ) -> StreamingQuery:
-        """Start the stream over ``sources`` (table name -> landing folder of Parquet files)."""
-        streams = [self._source(sources[t], t, max_files_per_trigger) for t in STREAM_TABLES]
+        """Start the stream over ``sources`` (table name -> landing folder of files).
+
+        Files are raw-table Parquet files, or CSV exports with ``source_format="csv"``
+        (read with the declared all-text schema, NA tokens as NULL).
+        """
+        streams = [self._source(sources[t], t, max_files_per_trigger, source_format) for t in STREAM_TABLES]
         unioned = streams[0]
         for s in streams[1:]:
             unioned = unioned.unionByName(s, allowMissingColumns=True)

@@ -113,3 +113,18 @@ def test_incremental_monthly_sales_equal_full_build(spark):
         monthly.update(batch_id, orders.load(batch_id, frames))
     expected = Warehouse(spark, RawTables(whole)).mart_monthly_sales
     assert [tuple(r) for r in monthly.mart().collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_stream_marts_read_csv_exports(spark):
+    old, new, whole = _batches(spark)
+    root = tempfile.mkdtemp(prefix="bazaar-stream-csv-")
+    landing = os.path.join(root, "landing")
+    for step, frames in ((1, old), (2, new)):
+        for table in STREAM_TABLES:
+            write_export_csv(frames[table].coalesce(1), os.path.join(landing, table, f"step={step}"))
+    sources = {t: os.path.join(landing, t, "*") for t in STREAM_TABLES}
+    stream = OrderMartsStream(spark, os.path.join(root, "marts"), raw_buckets=4, mart_buckets=4)
+    stream.start(sources, os.path.join(root, "checkpoint"), source_format="csv").awaitTermination()
+    wh = Warehouse(spark, RawTables(whole))
+    assert _same(stream.mart_orders(), wh.mart_orders)
+    assert [tuple(r) for r in stream.mart_monthly_sales().collect()] == [tuple(r) for r in wh.mart_monthly_sales.collect()]
