@@ -14,7 +14,8 @@ split into folders by a partition column. Merging a batch:
 Raw rows are only ever added, so a key's mart rows never move to a folder the
 merge does not rewrite, and a folder never becomes empty. Merging the same batch
 twice gives the same store. New folder contents are written to a staging folder
-under the store first, so the mart is never read and overwritten by one job.
+under the store first (one staging folder per table, overwritten by the next
+merge), so the mart is never read and overwritten by one job.
 
 :class:`IncrementalMonthlySales` keeps the monthly KPIs of an order mart current
 from the folders each merge rewrote.
@@ -134,14 +135,17 @@ class _BatchStore:
         except AnalysisException:
             return None
 
-    def staged_path(self, partition: str | list[str], batch_id: str) -> str:
-        """Where :meth:`replace_folders` stages the new contents of the folders it replaces."""
-        name = partition if isinstance(partition, str) else "-".join(partition)
-        return f"{self.root}/_staging/{name}/{batch_id}"
+    def staged_path(self, path: str) -> str:
+        """Where :meth:`replace_folders` stages the new contents of ``path``'s replaced folders.
 
-    def replace_folders(self, content: DataFrame, path: str, partition: str | list[str], batch_id: str) -> None:
+        One folder per table, overwritten by the next merge: it holds at most one
+        batch, and a replayed batch rewrites it the same way.
+        """
+        return f"{self.root}/_staging/{path.rstrip('/').rsplit('/', 1)[-1]}"
+
+    def replace_folders(self, content: DataFrame, path: str, partition: str | list[str]) -> None:
         """Replace the folders of ``path`` that ``content`` covers, staging it under the store."""
-        replace_partitions(self.spark, content, path, partition, self.staged_path(partition, batch_id))
+        replace_partitions(self.spark, content, path, partition, self.staged_path(path))
 
 
 class IncrementalOrdersMart(_BatchStore):
@@ -166,9 +170,9 @@ class IncrementalOrdersMart(_BatchStore):
     def mart_path(self) -> str:
         return f"{self.root}/mart_orders"
 
-    def rewritten_folders(self, batch_id: str) -> DataFrame:
-        """The full new contents of the mart folders that merging ``batch_id`` replaced."""
-        return self.spark.read.schema(self._schema()).parquet(self.staged_path(self.partitions, batch_id))
+    def rewritten_folders(self) -> DataFrame:
+        """The full new contents of the mart folders that the latest merge replaced."""
+        return self.spark.read.schema(self._schema()).parquet(self.staged_path(self.mart_path))
 
     def _schema(self):
         empty = {t: self.spark.createDataFrame([], raw_schema(t)) for t in self.tables}
@@ -222,7 +226,7 @@ class IncrementalOrdersMart(_BatchStore):
                 )
                 content = kept.unionByName(fresh)
             columns = [*MART_ORDERS_COLUMNS, ORDER_BUCKET_COLUMN]
-            self.replace_folders(content.select(*columns), self.mart_path, self.partitions, batch_id)
+            self.replace_folders(content.select(*columns), self.mart_path, self.partitions)
         finally:
             fresh.unpersist()
         return months
@@ -317,7 +321,7 @@ class IncrementalCustomersMart(_BatchStore):
             else:
                 kept = old.where(F.col("_bucket").isin(buckets)).join(persons, "customer_unique_id", "left_anti")
                 content = kept.unionByName(fresh)
-            self.replace_folders(content, self.mart_path, "_bucket", batch_id)
+            self.replace_folders(content, self.mart_path, "_bucket")
         finally:
             fresh.unpersist()
 
@@ -367,11 +371,11 @@ class IncrementalMonthlySales:
         except AnalysisException:
             return None
 
-    def update(self, batch_id: str, months: list[str]) -> None:
-        """Fold the folders rewritten by merging ``batch_id`` into the monthly KPIs."""
+    def update(self, months: list[str]) -> None:
+        """Fold the folders rewritten by the latest merge (touching ``months``) into the KPIs."""
         if not months:
             return
-        rewritten = self.orders.rewritten_folders(batch_id)
+        rewritten = self.orders.rewritten_folders()
         parts = rewritten.groupBy("order_month", ORDER_BUCKET_COLUMN).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("order_id").alias("orders"),
@@ -398,10 +402,8 @@ class IncrementalMonthlySales:
         if old is not None:
             old = old.where(F.col("order_month").isin(months) & F.col(CUSTOMER_BUCKET_COLUMN).isin(buckets))
             pairs = old.join(touched, folders, "left_semi").unionByName(pairs).distinct()
-        self.orders.replace_folders(pairs, self.customers_path, folders, f"customers-{batch_id}")
-        members = self.spark.read.schema(pairs.schema).parquet(
-            self.orders.staged_path(folders, f"customers-{batch_id}")
-        )
+        self.orders.replace_folders(pairs, self.customers_path, folders)
+        members = self.spark.read.schema(pairs.schema).parquet(self.orders.staged_path(self.customers_path))
         counts = members.groupBy(*folders).agg(F.count(F.lit(1)).alias("customers"))
         write_month_folders(counts, self.counts_path, folders)
 

@@ -68,7 +68,7 @@ class OrderMartsStream:
             }
             months = self.orders.load(str(batch_id), frames)
             if self.monthly is not None:
-                self.monthly.update(str(batch_id), months)
+                self.monthly.update(months)
         finally:
             batch.unpersist()
 

@@ -110,7 +110,7 @@ def test_incremental_monthly_sales_equal_full_build(spark):
     orders = IncrementalOrdersMart(spark, tempfile.mkdtemp(prefix="bazaar-inc-"), mart_buckets=4)
     monthly = IncrementalMonthlySales(orders, customer_buckets=3)
     for batch_id, frames in (("b1", old), ("b2", new), ("b2", new)):
-        monthly.update(batch_id, orders.load(batch_id, frames))
+        monthly.update(orders.load(batch_id, frames))
     expected = Warehouse(spark, RawTables(whole)).mart_monthly_sales
     assert [tuple(r) for r in monthly.mart().collect()] == [tuple(r) for r in expected.collect()]
 
