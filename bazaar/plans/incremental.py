@@ -347,7 +347,7 @@ class IncrementalMonthlySales:
 
     * per (month, order bucket) partial sums are recomputed from exactly the mart
       folders the merge rewrote; they add up across buckets because an order id
-      lives in one bucket;
+      lives in one bucket (a small table, one folder per month);
     * distinct customers per month are kept as a (month, customer id) set split
       by customer bucket, with one count per (month, customer bucket). Mart rows
       are only ever added, so the set only grows: the merge adds the pairs of the
@@ -371,6 +371,15 @@ class IncrementalMonthlySales:
         except AnalysisException:
             return None
 
+    def _merge_small(self, fresh: DataFrame, path: str, keys: list[str], months: list[str]) -> None:
+        """Replace the rows of ``keys`` in a small per-month table (one folder per month)."""
+        old = self._stored(path, fresh.schema)
+        content = fresh
+        if old is not None:
+            kept = old.where(F.col("order_month").isin(months)).join(fresh.select(*keys), keys, "left_anti")
+            content = kept.unionByName(fresh)
+        self.orders.replace_folders(content, path, "order_month")
+
     def update(self, months: list[str]) -> None:
         """Fold the folders rewritten by the latest merge (touching ``months``) into the KPIs."""
         if not months:
@@ -385,8 +394,7 @@ class IncrementalMonthlySales:
             F.sum("delivery_days").alias("days_sum"),
             F.count("delivery_days").alias("days_count"),
         )
-        # Computed from the staged folder contents, not from this table: written in place.
-        write_month_folders(parts, self.parts_path, ["order_month", ORDER_BUCKET_COLUMN])
+        self._merge_small(parts, self.parts_path, ["order_month", ORDER_BUCKET_COLUMN], months)
 
         pairs = (
             rewritten.where(F.col("customer_id").isNotNull())
@@ -405,7 +413,7 @@ class IncrementalMonthlySales:
         self.orders.replace_folders(pairs, self.customers_path, folders)
         members = self.spark.read.schema(pairs.schema).parquet(self.orders.staged_path(self.customers_path))
         counts = members.groupBy(*folders).agg(F.count(F.lit(1)).alias("customers"))
-        write_month_folders(counts, self.counts_path, folders)
+        self._merge_small(counts, self.counts_path, folders, months)
 
         stored_parts = self.spark.read.schema(parts.schema).parquet(self.parts_path)
         stored_counts = self.spark.read.schema(counts.schema).parquet(self.counts_path)
