@@ -133,24 +133,30 @@ def _report(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], quality.REPORT_SCHEMA)
 
 
-def transform(spark: SparkSession, store: str, root: str) -> RunResult:
+def transform(spark: SparkSession, store: str, root: str, validate: bool = False) -> RunResult:
     """One scheduled transform run over an already loaded raw store.
 
     Publishes the six staging models as session views, evaluates the 25 staging
     rules, and only if all pass rebuilds the four marts, publishes them and runs
     the 26 mart rules on the published tables. The report holds the rules that
-    were evaluated.
+    were evaluated. With ``validate``, unparsable raw rows are quarantined into
+    the run folder first and staging reads the rows that parse.
     """
     configure(spark)
-    wh = Warehouse(spark, RawTables.lazy_folder(spark, store), materialize=True)
+    run_id = new_run_id()
+    raw = RawTables.lazy_folder(spark, store)
+    quarantine = None
+    if validate:
+        checked = quarantine_unparsable(spark, raw, f"{run_folder(root, run_id)}/quarantine")
+        raw, quarantine = checked.clean, checked.summary()
+    wh = Warehouse(spark, raw, materialize=True)
     for name, model in wh.staging.models().items():
         publish_view(model, name)
     rows = _evaluate(wh, quality.STAGING_RULES)
-    run_id = new_run_id()
     failed = quality.failed_rules(rows)
     if failed:
         log.error("staging rules failed, marts left unchanged: %s", failed)
-        return RunResult(run_id, _report(spark, rows), published=False, passed=False)
+        return RunResult(run_id, _report(spark, rows), published=False, passed=False, quarantine=quarantine)
     try:
         marts = write_marts(spark, wh, run_folder(root, run_id))
         publish_run(spark, root, run_id)
@@ -158,7 +164,13 @@ def transform(spark: SparkSession, store: str, root: str) -> RunResult:
     finally:
         wh.release()
     all_rows = rows + mart_rows
-    return RunResult(run_id, _report(spark, all_rows), published=True, passed=not quality.failed_rules(mart_rows))
+    return RunResult(
+        run_id,
+        _report(spark, all_rows),
+        published=True,
+        passed=not quality.failed_rules(mart_rows),
+        quarantine=quarantine,
+    )
 
 
 def refresh(

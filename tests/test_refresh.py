@@ -108,3 +108,23 @@ def test_validated_refresh_quarantines_bad_values(spark):
     mart = refresh.published_marts(spark, root)["mart_orders"]
     o1 = mart.where(F.col("order_id") == "o1").first()
     assert o1["total_items"] == 1 and str(o1["total_items_value"]) == "45.00"
+
+
+def test_validated_transform_quarantines_bad_values(spark):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="bazaar-wh-")
+    store = os.path.join(root, "raw")
+    frames = golden_frames(spark, drop_null_keys=True)
+    # A made-up malformed installment count on o2's payment.
+    bad = F.when(F.col("order_id") == "o2", F.lit("three"))
+    frames["order_payments"] = frames["order_payments"].withColumn(
+        "payment_installments", F.coalesce(bad, F.col("payment_installments"))
+    )
+    for table, df in frames.items():
+        write_raw(df, store, table)
+    result = refresh.transform(spark, store, root, validate=True)
+    assert result.published
+    assert [tuple(r) for r in result.quarantine.collect()] == [("order_payments", "payment_installments", "three", 1)]
+    o2 = refresh.published_marts(spark, root)["mart_orders"].where(F.col("order_id") == "o2").first()
+    assert str(o2["total_payment_value"]) == "0.00" and o2["max_installments"] == 1
