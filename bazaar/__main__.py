@@ -1,7 +1,7 @@
 """Command line: run a checked refresh, a transform, an ingest or any job.
 
     python -m bazaar refresh --landing <csv folder> --warehouse <folder> [--validate]
-    python -m bazaar transform --raw <raw store> --warehouse <folder>
+    python -m bazaar transform --raw <raw store> --warehouse <folder> [--validate]
     python -m bazaar ingest --landing <csv folder> --raw <raw store> [--all-or-nothing]
     python -m bazaar job <name> --raw <raw store> --out <parquet folder>
 
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("transform", help="staging gate, then marts and their rules")
     p.add_argument("--raw", required=True)
     p.add_argument("--warehouse", required=True)
+    p.add_argument("--validate", action="store_true", help="quarantine unparsable rows instead of failing")
     p = sub.add_parser("ingest", help="load CSV exports into the raw store")
     p.add_argument("--landing", required=True)
     p.add_argument("--raw", required=True)
@@ -56,8 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "transform":
         from bazaar.plans.refresh import transform
 
-        result = transform(spark, args.raw, args.warehouse)
+        result = transform(spark, args.raw, args.warehouse, validate=args.validate)
         result.report.show(100, truncate=False)
+        if result.quarantine is not None:
+            result.quarantine.show(100, truncate=False)
         return 0 if result.published else 1
     if args.command == "ingest":
         from bazaar.sources.ingest import ingest_exports
