@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.chat import read_conversations
 from bazaar.llm.language import predict_language, train_language_model
+from bazaar.llm.mixing import fit_mixture, sample_mixture
 from bazaar.llm.near_duplicates import near_duplicates
+from bazaar.llm.neighbours import nearest_neighbours
+from bazaar.llm.private_data import replace_private_data
 from bazaar.llm.repeated_passages import remove_repeated_passages
 from bazaar.llm.tokens import decode_tokens, encode_texts
 
@@ -45,3 +49,36 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out))
     found = predict_language(docs, model, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many entities that were."""
+    replaced = replace_private_data(_table(spark, root, "documents"), key="corpus")
+    return replaced.select("doc_id", "text", "n_replaced")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling probability of every document under balanced sources, languages and topics, and the draw."""
+    docs = _table(spark, root, "documents")
+    return sample_mixture(docs, fit_mixture(docs)).select(
+        "doc_id", "source", "lang", "topic", "n_words", "probability", "kept"
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def conversation_digests(formatted: DataFrame) -> DataFrame:
+    """Sizes and digests of conversations as their formatted strings give them back."""
+    read = read_conversations(formatted)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "tree",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
