@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.storage import use_small_batches
 from bazaar.llm.words import text_buffer
 
 BUCKETS = 1 << 16
@@ -24,7 +25,7 @@ ORDERS = (1, 2, 3)
 # The matrix is broadcast; this many languages bound it to 256 MB.
 MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def _folded() -> np.ndarray:
 def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Stretches of a text column: (row of each n-gram run, its start, folded codes).
 
-    A stretch holds about a megabyte; longer texts continue in the next one, which
+    A stretch holds 256 kB at most; longer texts continue in the next one, which
     costs them the few n-grams across the cut.
     """
     data, offsets = text_buffer(column)
@@ -120,6 +121,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     Only the summed counts reach the driver: at most one row per language and
     bucket. Without any labelled text the model knows no language.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang")).dropna()
     counts = labelled.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     found = counts.orderBy("lang", "bucket").limit(MAX_LANGUAGES * (BUCKETS + 1) + 1).toPandas()
@@ -138,7 +140,7 @@ def _scorer(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted: LanguageModel = model.value
         width = len(fitted.languages)
-        chunk = max(1, 4_000_000 // max(width, 1))
+        chunk = max(1, 1_000_000 // max(width, 1))
         for batch in batches:
             total = np.tile(fitted.log_prior, (batch.num_rows, 1))
             lettered = np.zeros(batch.num_rows, dtype=bool)
@@ -173,6 +175,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     is null or has no letter gets ``und`` and score 0, as does every text when the
     model knows no language. Nothing but the text enters a prediction.
     """
+    use_small_batches(docs.sparkSession)
     columns = [c.alias(name) for name, c in (keep or {}).items()]
     chosen = docs.select(*columns, F.col(f"`{text_col}`").alias("text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields)

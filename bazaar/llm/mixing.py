@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.storage import stored
+from bazaar.llm.storage import stored, use_small_batches
 from bazaar.llm.words import mix, word_hashes
 
 FEATURES = 32
@@ -114,6 +114,7 @@ def fit_mixture(
     them, each class gets its own share to the power SMOOTHING, which lifts small ones.
     Classes rarer than RARE allows are one class named "", as is null.
     """
+    use_small_batches(docs.sparkSession)
     named = docs.select("text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("source", "lang")])
     measured = stored(named.mapInArrow(_measure, "source string, lang string, n_words long, features array<double>"), "measures")
     points = measured.where("n_words > 0").select(array_to_vector("features").alias("features"))
@@ -151,6 +152,7 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", se
     so it repeats exactly. Texts without words weigh nothing and are kept. Columns
     that already have one of the new names are replaced.
     """
+    use_small_batches(docs.sparkSession)
     new = ["topic", "n_words", "probability", "kept"]
     docs = docs.drop(*new)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col("text")), F.lit(1 << 52)) / F.lit(float(1 << 52))

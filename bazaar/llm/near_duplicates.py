@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.components import connected_components
-from bazaar.llm.storage import stored
+from bazaar.llm.storage import stored, use_small_batches
 from bazaar.llm.words import mix, sequence_hashes, word_hashes
 
 ROWS_PER_BAND = 6
@@ -158,6 +158,7 @@ def near_duplicates(
     one document and share their flags; a row without an id joins no group, gets a
     null component and is kept. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     bands = band_count(similarity_pct)
     signed = source.mapInArrow(

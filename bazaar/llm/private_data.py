@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from bazaar.llm.storage import stored
+from bazaar.llm.storage import stored, use_small_batches
 
 # Given names that mark a person, by script and gender; surrogates come from the same lists.
 GIVEN_NAMES = {
@@ -218,6 +218,7 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
     with nothing replaced. Entities are found in whole texts, by form alone. Rows may
     repeat or lack an id. A column named ``n_replaced`` is overwritten.
     """
+    use_small_batches(docs.sparkSession)
     text = F.col(f"`{text_col}`")
     source = docs.where(text.isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
     mentions = source.mapInArrow(_detect, "id long, digest long, start int, end int, kind string, value string")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.storage import stored
+from bazaar.llm.storage import stored, use_small_batches
 from bazaar.llm.words import sequence_hashes, sliding_min, word_hashes
 
 # Bytes kept of each window's hash; the 64-bit anchor that goes with it is compared too.
@@ -116,26 +116,24 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _remove(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                counts, removed, kept = [], [], []
-                for text, copy, spans in zip(*(part.column(i) for i in (1, 2, 3)), strict=True):
-                    words = (text.as_py() or "").encode().split()
-                    cover = np.zeros(len(words) + 1, dtype=np.int32)
-                    if copy.as_py() and len(words) >= window:
-                        cover[0], cover[-1] = 1, -1
-                    for span in spans.as_py() or ():
-                        cover[span["start"]] += 1
-                        cover[span["end"] + window - 1] -= 1
-                    gone = np.cumsum(cover[:-1]) > 0
-                    counts.append(len(words))
-                    removed.append(int(gone.sum()))
-                    left = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed[-1] else words
-                    kept.append(b" ".join(left).decode())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                    ["id", "n_words", "n_removed", "kept_text"],
-                )
+            counts, removed, kept = [], [], []
+            for text, copy, spans in zip(*batch.columns[1:], strict=True):
+                words = (text.as_py() or "").encode().split()
+                cover = np.zeros(len(words) + 1, dtype=np.int32)
+                if copy.as_py() and len(words) >= window:
+                    cover[0], cover[-1] = 1, -1
+                for span in spans.as_py() or ():
+                    cover[span["start"]] += 1
+                    cover[span["end"] + window - 1] -= 1
+                gone = np.cumsum(cover[:-1]) > 0
+                counts.append(len(words))
+                removed.append(int(gone.sum()))
+                left = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if removed[-1] else words
+                kept.append(b" ".join(left).decode())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                ["id", "n_words", "n_removed", "kept_text"],
+            )
 
     return run
 
@@ -150,6 +148,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     an id count as one document for each other: they remove nothing from one
     another. A row without an id keeps its words and is no one's reference.
     """
+    use_small_batches(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     index = source.where("id IS NOT NULL").mapInArrow(_index(window), "anchor long, id long, body long")
     index = stored(index, "anchors")

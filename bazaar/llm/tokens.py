@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.storage import use_small_batches
+
 PIECE_CHARS = 1 << 15
 # Tokens on each side of a cut that the first window covers, and that must agree at its ends.
 WINDOW, AGREEING = 32, 4
@@ -99,11 +101,8 @@ def _mapped(vocabulary, kind: pa.DataType, name: str, convert: Callable):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                values = [convert(codec, v.as_py()) for v in part.column(part.num_columns - 1)]
-                kept = [part.column(i) for i in range(part.num_columns - 1)]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(values, kind)], [*part.schema.names[:-1], name])
+            values = [convert(codec, v.as_py()) for v in batch.column(batch.num_columns - 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, kind)], [*batch.schema.names[:-1], name])
 
     return run
 
@@ -146,6 +145,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text is encoded like an empty one, to no ids. Rows are neither merged nor
     dropped when ids repeat or are null; other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     source = docs.select(
@@ -170,6 +170,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame
     Special tokens are written out; bytes that form no character become U+FFFD.
     Null ids give an empty text.
     """
+    use_small_batches(encoded.sparkSession)
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         vocabulary = encoded.sparkSession.sparkContext.broadcast(file.read())
     key = encoded.columns[0]

@@ -1,7 +1,7 @@
 """Words of whole Arrow text columns as 64-bit hashes, computed with numpy.
 
 A word is a run of bytes other than space and 0x09-0x0D. Texts are hashed in
-stretches of about a megabyte, so memory stays bounded however long a text is.
+stretches of about 256 kB, so memory stays bounded however long a text is.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 # Longer words are hashed on their own: a polynomial modulo 2**64 has known
 # collisions between very long strings of two symbols.
 LONG_WORD = 256
