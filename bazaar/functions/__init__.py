@@ -5,6 +5,7 @@ code generation; none is a Python UDF.
 """
 
 from bazaar.functions.columns import (
+    TIMESTAMP_TEXT,
     cents_to_units,
     clean_city,
     clean_state,
@@ -25,6 +26,7 @@ from bazaar.functions.columns import (
 )
 
 __all__ = [
+    "TIMESTAMP_TEXT",
     "cents_to_units",
     "clean_city",
     "clean_state",

@@ -13,30 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.frames import union_all
-from bazaar.functions import trim_spaces
+from bazaar.functions import TIMESTAMP_TEXT, trim_spaces
+
+
+# Tasks that share the order lines of one product or seller.
+KEY_SHARES = 32
 
 
 def _key_flags(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(F.col(key).alias(f"_{flag}_key")).where(F.col(f"_{flag}_key").isNotNull()).distinct()
 
 
+def _salted(rows: DataFrame, key: str, keys: DataFrame, found: str) -> DataFrame:
+    """Left join of ``rows`` to distinct ``keys`` that spreads each key over ``KEY_SHARES`` tasks."""
+    share = F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(KEY_SHARES))
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(KEY_SHARES - 1).cast("long"))).alias("_key_share")
+    spread = keys.select(found, shares)
+    same = (F.col(key) == F.col(found)) & (F.col("_share") == F.col("_key_share"))
+    return rows.withColumn("_share", share).join(spread, same, "left").drop("_share", "_key_share")
+
+
 def orphan_order_lines(stg_items: DataFrame, stg_orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Staged lines whose order, product or seller is missing (NULL ids count as missing).
 
     Each looked-up table is reduced to its distinct keys before the left join,
-    so repeated keys never multiply lines. A product holding a large share of
-    all lines makes that join key skewed; adaptive execution splits the skewed
-    partition (or broadcasts the key list when it is measured small).
+    so repeated keys never multiply lines. One product or seller may hold a large
+    share of all lines, so their lines are dealt over several tasks each.
     """
     orders = _key_flags(stg_orders, "order_id", "order")
-    prods = _key_flags(products, "product_id", "product")
-    sells = _key_flags(sellers, "seller_id", "seller")
-    joined = (
-        stg_items.select("order_id", "order_item_id", "product_id", "seller_id")
-        .join(orders, F.col("order_id") == F.col("_order_key"), "left")
-        .join(prods, F.col("product_id") == F.col("_product_key"), "left")
-        .join(sells, F.col("seller_id") == F.col("_seller_key"), "left")
-    )
+    lines = stg_items.select("order_id", "order_item_id", "product_id", "seller_id")
+    joined = lines.join(orders, F.col("order_id") == F.col("_order_key"), "left")
+    joined = _salted(joined, "product_id", _key_flags(products, "product_id", "product"), "_product_key")
+    joined = _salted(joined, "seller_id", _key_flags(sellers, "seller_id", "seller"), "_seller_key")
     flagged = joined.select(
         "order_id",
         "order_item_id",
@@ -63,48 +71,20 @@ def orders_without_buyer(stg_orders: DataFrame, stg_customers: DataFrame) -> Dat
     )
 
 
-def row_hash(df: DataFrame) -> Column:
-    """64-bit hash of a whole row (a NULL and a value hash differently from two values)."""
-    return F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns])
-
-
-def duplicate_profile(table_name: str, df: DataFrame, hash_of=row_hash) -> DataFrame:
+def duplicate_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, distinct rows, duplicated row groups and extra copies of one table.
 
-    Exact, and cheap for wide rows: rows are first counted per 64-bit row hash,
-    so only the hash and a count cross the shuffle (after partial aggregation).
-    A hash seen once is one distinct row. Only rows whose hash repeats (true
-    copies, or rare collisions) are grouped on every column (NULL equals NULL)
-    to count them exactly; that side is small unless copies are common, and
-    adaptive execution broadcasts the repeated hashes when they are few.
+    One grouped count over all columns (NULL equals NULL). Copies are combined
+    before the shuffle, so a row repeated many times meets in one task as a few counts.
     """
-    hashed = df.withColumn("_hash", hash_of(df))
-    per_hash = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
-    by_hash = per_hash.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
-        F.count_if(F.col("_rows") == 1).alias("single_rows"),
-    )
-    repeated = per_hash.where(F.col("_rows") > 1).select("_hash")
-    exact = (
-        hashed.join(repeated, "_hash", "left_semi")
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .agg(
-            F.struct(
-                F.count(F.lit(1)).alias("distinct"),
-                F.count_if(F.col("_copies") > 1).alias("groups"),
-            ).alias("repeated")
-        )
-        .scalar()
-    )
-    distinct_rows = F.col("single_rows") + exact.getField("distinct")
-    return by_hash.select(
-        F.lit(table_name).alias("table_name"),
-        "row_count",
-        distinct_rows.alias("distinct_rows"),
-        exact.getField("groups").alias("duplicate_groups"),
-        (F.col("row_count") - distinct_rows).alias("extra_rows"),
-    )
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows, distinct = F.coalesce(F.sum("_copies"), F.lit(0)).cast("long"), F.count(F.lit(1))
+    return counted.agg(
+        rows.alias("row_count"),
+        distinct.alias("distinct_rows"),
+        F.count_if(F.col("_copies") > 1).alias("duplicate_groups"),
+        (rows - distinct).alias("extra_rows"),
+    ).select(F.lit(table_name).alias("table_name"), "*")
 
 
 def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,7 +94,6 @@ def exact_duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # Parse checks ------------------------------------------------------------------
 
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -155,7 +134,7 @@ def parses(value: Column, kind: str) -> Column:
             F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")),
             F.try_to_timestamp(text, F.lit("yyyy-MM-dd")),
         )
-        ok = text.rlike(_TIMESTAMP_TEXT) & as_time.isNotNull()
+        ok = text.rlike(TIMESTAMP_TEXT) & as_time.isNotNull()
     elif kind == "integer":
         ok = text.rlike(_INTEGER_TEXT) & text.try_cast("int").isNotNull()
     elif kind == "money":

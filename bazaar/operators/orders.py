@@ -45,8 +45,12 @@ MART_ORDERS_COLUMNS = (
 
 
 def order_payment_totals(stg_payments: DataFrame) -> DataFrame:
-    """Per order: exact total paid, distinct payment types, most installments."""
-    return stg_payments.groupBy("order_id").agg(
+    """Per order: exact total paid, distinct payment types, most installments.
+
+    Payments are dealt by order first. Counting distinct types would otherwise
+    shuffle them by order and type, and then by order again.
+    """
+    return stg_payments.repartition("order_id").groupBy("order_id").agg(
         F.sum("payment_value").alias("total_payment_value"),
         F.count_distinct("payment_type").alias("payment_types_count"),
         F.max("installments").alias("max_installments"),

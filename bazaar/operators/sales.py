@@ -161,15 +161,20 @@ def monthly_unique_buyers_approx(
     """Per month, HyperLogLog estimates of distinct customer ids and persons.
 
     Each estimate is a fixed-size sketch merged across tasks, so the cost does
-    not grow with the number of distinct buyers in a month.
+    not grow with the number of distinct buyers in a month. Orders are counted
+    exactly in an aggregation of their own: together, every order would carry
+    sketches through the shuffle.
     """
     persons = stg_customers.select("customer_id", "customer_unique_id").distinct()
     rows = mart_orders.select("order_month", "order_id", "customer_id").join(persons, "customer_id", "left")
-    return rows.groupBy("order_month").agg(
+    estimates = rows.groupBy("order_month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("approx_customer_ids"),
         F.approx_count_distinct("customer_unique_id", rsd).alias("approx_persons"),
-        F.count_distinct("order_id").alias("exact_orders"),
     )
+    exact = mart_orders.groupBy(F.col("order_month").alias("_month")).agg(
+        F.count_distinct("order_id").alias("exact_orders")
+    )
+    return estimates.join(exact, F.col("order_month").eqNullSafe(F.col("_month"))).drop("_month")
 
 
 def orders_with_status_labels(spark: SparkSession, stg_orders: DataFrame) -> DataFrame:

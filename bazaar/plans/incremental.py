@@ -1,7 +1,8 @@
 """Incremental marts: merge batches of new raw rows without rebuilding everything.
 
 A store keeps every raw batch ever merged (one folder per batch id, so loading a
-batch again replaces it instead of appending it twice) and the mart itself,
+batch again does not append it twice; a batch id with other rows than before is
+refused, because corrections belong in a batch of their own) and the mart itself,
 split into folders by a partition column. Merging a batch:
 
 1. finds the keys the batch touches (order ids for the order mart, persons for
@@ -15,7 +16,12 @@ Raw rows are only ever added, so a key's mart rows never move to a folder the
 merge does not rewrite, and a folder never becomes empty. Merging the same batch
 twice gives the same store. New folder contents are written to a staging folder
 under the store first (one staging folder per table, overwritten by the next
-merge), so the mart is never read and overwritten by one job.
+merge), so the mart is never read and overwritten by one job. A marker says that
+staged contents are complete but not yet all in place: after an interruption the
+next use of the store puts them in place before anything else.
+
+Bucket counts are kept in the store, which refuses to open with others: rows
+would be looked up in the wrong folders.
 
 :class:`IncrementalMonthlySales` keeps the monthly KPIs of an order mart current
 from the folders each merge rewrote.
@@ -35,7 +41,7 @@ from bazaar.operators.orders import MART_ORDERS_COLUMNS, int_orders_enriched, ma
 from bazaar.operators.sales import sales_kpis
 from bazaar.operators.staging import stg_customers, stg_order_items, stg_order_payments, stg_orders
 from bazaar.session import configure
-from bazaar.sources.sinks import replace_partitions, write_month_folders
+from bazaar.sources.sinks import is_missing_path, write_month_folders
 from bazaar.tables import raw_schema
 
 BATCH_COLUMN = "_batch"
@@ -72,6 +78,34 @@ class _BatchStore:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.raw_buckets = raw_buckets
+        self.keep("buckets/raw", str(raw_buckets))
+
+    def _recall(self, name: str) -> str | None:
+        """A value kept in the store, or None if there is none."""
+        row = self._stored(f"{self.root}/_kept/{name}", "value string")
+        row = None if row is None else row.first()
+        return row["value"] if row else None
+
+    def _remember(self, name: str, value: str) -> None:
+        kept = self.spark.createDataFrame([(value,)], "value string").coalesce(1)
+        kept.write.mode("overwrite").parquet(f"{self.root}/_kept/{name}")
+
+    def keep(self, name: str, value: str) -> None:
+        """Keep a value for good: the first one stays, and any other is an error."""
+        known = self._recall(name)
+        if known is None:
+            self._remember(name, value)
+        elif known != value:
+            raise ValueError(f"{self.root} has {name} = {known}, not {value}")
+
+    def _stored(self, path: str, schema) -> DataFrame | None:
+        """The table at ``path``, or None before its first write."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
 
     def raw_path(self, table: str) -> str:
         return f"{self.root}/raw/{table}"
@@ -82,7 +116,18 @@ class _BatchStore:
         return raw_schema(table).fieldNames()
 
     def append_batch(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
-        """Store one batch of raw rows (and its key indexes); a batch id already stored is replaced."""
+        """Store one batch of raw rows and its key indexes.
+
+        The same batch may be stored again; other rows under its id are an error.
+        """
+        prints = []
+        for table in self.tables:
+            if table in frames:
+                hashed = F.xxhash64(*self._columns(table)).cast("decimal(38,0)")
+                prints.append(str(tuple(frames[table].agg(F.count("*"), F.sum(hashed)).first())))
+            else:
+                prints.append("none")
+        self.keep(f"batches/{batch_id}", " ".join(prints))
         sources = {t: t for t in self.tables} | {name: spec[0] for name, spec in self.indexes.items()}
         for table, source in sources.items():
             df = frames.get(source)
@@ -104,10 +149,8 @@ class _BatchStore:
         """All stored raw rows of ``table`` (empty before the first batch)."""
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in self._columns(table)])
         schema = schema.add(KEY_BUCKET_COLUMN, "integer").add(BATCH_COLUMN, "string")
-        try:
-            return self.spark.read.schema(schema).parquet(self.raw_path(table))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        stored = self._stored(self.raw_path(table), schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def batch(self, table: str, batch_id: str) -> DataFrame:
         rows = self.raw(table).where(F.col(BATCH_COLUMN) == F.lit(str(batch_id)))
@@ -129,11 +172,10 @@ class _BatchStore:
         stored = self.raw(table).where(F.col(KEY_BUCKET_COLUMN).isin(buckets))
         return stored.drop(KEY_BUCKET_COLUMN, BATCH_COLUMN).join(wanted, key, "left_semi")
 
-    def _read_mart(self, path: str, schema) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+    def read_folders(self, path: str, schema) -> DataFrame | None:
+        """A table kept by :meth:`replace_folders`, or None before its first write."""
+        self._finish(path)
+        return self._stored(path, schema)
 
     def staged_path(self, path: str) -> str:
         """Where :meth:`replace_folders` stages the new contents of ``path``'s replaced folders.
@@ -145,7 +187,21 @@ class _BatchStore:
 
     def replace_folders(self, content: DataFrame, path: str, partition: str | list[str]) -> None:
         """Replace the folders of ``path`` that ``content`` covers, staging it under the store."""
-        replace_partitions(self.spark, content, path, partition, self.staged_path(path))
+        staged = self.staged_path(path)
+        content.write.mode("overwrite").parquet(staged)
+        columns = [partition] if isinstance(partition, str) else partition
+        self._remember(self._marker(path), ",".join(columns))
+        self._finish(path)
+
+    def _marker(self, path: str) -> str:
+        return "unfinished/" + path.rstrip("/").rsplit("/", 1)[-1]
+
+    def _finish(self, path: str) -> None:
+        """Put staged contents in place if they are complete and not known to be there."""
+        columns = self._recall(self._marker(path))
+        if columns:
+            write_month_folders(self.spark.read.parquet(self.staged_path(path)), path, columns.split(","))
+            self._remember(self._marker(path), "")
 
 
 class IncrementalOrdersMart(_BatchStore):
@@ -163,6 +219,7 @@ class IncrementalOrdersMart(_BatchStore):
     ):
         super().__init__(spark, root, raw_buckets)
         self.mart_buckets = mart_buckets
+        self.keep("buckets/mart_orders", str(mart_buckets))
 
     partitions = ["order_month", ORDER_BUCKET_COLUMN]
 
@@ -215,7 +272,7 @@ class IncrementalOrdersMart(_BatchStore):
             if not months:
                 return months
             buckets = sorted({r[1] for r in listed})
-            old = self._read_mart(self.mart_path, self._schema())
+            old = self.read_folders(self.mart_path, self._schema())
             if old is None:
                 content = fresh
             else:
@@ -238,7 +295,7 @@ class IncrementalOrdersMart(_BatchStore):
 
     def mart(self) -> DataFrame:
         """The stored mart, columns in mart order (order_month read back as text)."""
-        stored = self._read_mart(self.mart_path, self._schema())
+        stored = self.read_folders(self.mart_path, self._schema())
         if stored is None:
             return self.spark.createDataFrame([], self._schema())
         return stored.select(*MART_ORDERS_COLUMNS)
@@ -273,6 +330,7 @@ class IncrementalCustomersMart(_BatchStore):
     ):
         super().__init__(spark, root, raw_buckets)
         self.buckets = buckets
+        self.keep("buckets/mart_customers", str(buckets))
 
     @property
     def mart_path(self) -> str:
@@ -315,7 +373,7 @@ class IncrementalCustomersMart(_BatchStore):
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             buckets = [r[0] for r in fresh.select("_bucket").distinct().collect()]
-            old = self._read_mart(self.mart_path, self._schema())
+            old = self.read_folders(self.mart_path, self._schema())
             if old is None:
                 content = fresh
             else:
@@ -330,7 +388,7 @@ class IncrementalCustomersMart(_BatchStore):
         self.merge(batch_id)
 
     def mart(self) -> DataFrame:
-        stored = self._read_mart(self.mart_path, self._schema())
+        stored = self.read_folders(self.mart_path, self._schema())
         if stored is None:
             return self.spark.createDataFrame([], self._schema()).select(*MART_CUSTOMERS_COLUMNS)
         return stored.select(*MART_CUSTOMERS_COLUMNS)
@@ -364,16 +422,11 @@ class IncrementalMonthlySales:
         self.customers_path = f"{root}/monthly_customers"
         self.counts_path = f"{root}/monthly_customer_counts"
         self.path = f"{root}/mart_monthly_sales"
-
-    def _stored(self, path: str, schema) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
+        orders.keep("buckets/monthly_customers", str(customer_buckets))
 
     def _merge_small(self, fresh: DataFrame, path: str, keys: list[str], months: list[str]) -> None:
         """Replace the rows of ``keys`` in a small per-month table (one folder per month)."""
-        old = self._stored(path, fresh.schema)
+        old = self.orders.read_folders(path, fresh.schema)
         content = fresh
         if old is not None:
             kept = old.where(F.col("order_month").isin(months)).join(fresh.select(*keys), keys, "left_anti")
@@ -406,7 +459,7 @@ class IncrementalMonthlySales:
         touched = pairs.select(*folders).distinct()
         listed = touched.collect()
         buckets = sorted({r[1] for r in listed})
-        old = self._stored(self.customers_path, pairs.schema)
+        old = self.orders.read_folders(self.customers_path, pairs.schema)
         if old is not None:
             old = old.where(F.col("order_month").isin(months) & F.col(CUSTOMER_BUCKET_COLUMN).isin(buckets))
             pairs = old.join(touched, folders, "left_semi").unionByName(pairs).distinct()
@@ -415,8 +468,8 @@ class IncrementalMonthlySales:
         counts = members.groupBy(*folders).agg(F.count(F.lit(1)).alias("customers"))
         self._merge_small(counts, self.counts_path, folders, months)
 
-        stored_parts = self.spark.read.schema(parts.schema).parquet(self.parts_path)
-        stored_counts = self.spark.read.schema(counts.schema).parquet(self.counts_path)
+        stored_parts = self.orders.read_folders(self.parts_path, parts.schema)
+        stored_counts = self.orders.read_folders(self.counts_path, counts.schema)
         month_parts = stored_parts.where(F.col("order_month").isin(months)).groupBy("order_month").agg(
             F.sum("orders").alias("total_orders"),
             F.sum("revenue").alias("revenue"),
@@ -442,12 +495,12 @@ class IncrementalMonthlySales:
             rounded_pct(F.col("late_deliveries"), F.col("rows")).alias("late_delivery_pct"),
             exact_mean(F.col("days_sum"), F.col("days_count")).alias("avg_delivery_days"),
         )
-        write_month_folders(kpis, self.path, "order_month")
+        self.orders.replace_folders(kpis, self.path, "order_month")
 
     def mart(self) -> DataFrame:
         """The monthly KPIs, one row per month, in month order."""
         schema = sales_kpis(self.orders.mart(), "order_month").schema
-        stored = self._stored(self.path, schema)
+        stored = self.orders.read_folders(self.path, schema)
         if stored is None:
             return self.spark.createDataFrame([], schema)
         return stored.select(*schema.fieldNames()).orderBy("order_month")

@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -38,7 +39,7 @@ from bazaar.sources.ingest import (
     open_export,
     write_raw_tables,
 )
-from bazaar.sources.sinks import publish_view, read_table, write_table
+from bazaar.sources.sinks import is_missing_path, publish_view, read_table, write_table
 from bazaar.tables import RAW_TABLES, RawTables
 
 log = logging.getLogger("bazaar.refresh")
@@ -84,8 +85,10 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     """The latest published run id, or None before the first publication."""
     try:
         row = spark.read.parquet(_publication_log(root)).agg(F.max("run_id").alias("run_id")).first()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
     return row["run_id"] if row else None
 
 
@@ -174,7 +177,12 @@ def transform(spark: SparkSession, store: str, root: str, validate: bool = False
 
 
 def refresh(
-    spark: SparkSession, landing: str, root: str, tables=RAW_TABLES, validate: bool = False
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    tables=RAW_TABLES,
+    validate: bool = False,
+    single_line: Collection[str] = (),
 ) -> RunResult:
     """Full checked refresh from a landing folder of CSV exports.
 
@@ -189,10 +197,11 @@ def refresh(
     With ``validate``, raw rows holding a value that would not parse are first
     quarantined into the run folder and the models are built from the rows that
     parse, so one malformed row is reported (``RunResult.quarantine``) instead of
-    failing the run. Source rules still see every raw row.
+    failing the run. Source rules still see every raw row. Exports of the tables in
+    ``single_line`` hold no line breaks inside fields and are read by several tasks each.
     """
     configure(spark)
-    exports = {t: open_export(spark, export_path(landing, t)) for t in tables}
+    exports = {t: open_export(spark, export_path(landing, t), t not in single_line) for t in tables}
     missing = [t for t, df in exports.items() if df is None]
     if missing:
         raise MissingExportError(", ".join(export_path(landing, t) for t in missing))

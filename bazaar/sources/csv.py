@@ -53,6 +53,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# File streams forget files, and skip unseen ones, past an age of a week unless told otherwise.
+# Exports may be late by any time, so no file is ever too old.
+STREAM_OPTIONS = {"maxFileAge": "36500d"}
+
 
 def null_tokens_to_null(df: DataFrame) -> DataFrame:
     """Replace empty strings and NA tokens with NULL in every column."""

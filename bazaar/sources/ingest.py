@@ -20,7 +20,7 @@ good raw table.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,7 +29,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.frames import union_all
+from bazaar.session import work_dir
 from bazaar.sources.csv import read_export_csv
+from bazaar.sources.sinks import is_missing_path
 from bazaar.tables import RAW_TABLES, raw_path
 
 log = logging.getLogger("bazaar.ingest")
@@ -60,12 +62,16 @@ def export_path(landing: str, table: str) -> str:
     return f"{landing.rstrip('/')}/{table}.csv"
 
 
-def open_export(spark: SparkSession, path: str) -> DataFrame | None:
-    """The export at ``path`` as a lazy DataFrame, or None when the path does not exist."""
+def open_export(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame | None:
+    """The export at ``path`` as a lazy DataFrame, or None when the path does not exist.
+
+    Without ``multi_line`` several tasks share a large file; a line break inside a
+    field then fails the load.
+    """
     try:
-        return read_export_csv(spark, path)
+        return read_export_csv(spark, path, multi_line=multi_line)
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+        if is_missing_path(error):
             return None
         raise
 
@@ -83,22 +89,40 @@ def empty_exports(exports: dict[str, DataFrame]) -> list[str]:
 
 
 def write_raw_tables(exports: dict[str, DataFrame], store: str, parallel: int = 4) -> list[LoadResult]:
-    """Write several raw tables, submitting up to ``parallel`` Spark jobs at a time.
+    """Replace several raw tables, submitting up to ``parallel`` Spark jobs at a time.
+
+    All exports are parsed into a folder of their own first. Only when every one
+    has succeeded are the tables replaced from there, so a malformed row in one
+    export leaves all tables as they were.
 
     Spark schedules jobs from different driver threads side by side, so small
     tables do not leave most of the cluster idle while one file is written.
     """
+    if not exports:
+        return []
+    spark = next(iter(exports.values())).sparkSession
+    parsed = work_dir(spark, "incoming")
+
+    def parse(table: str) -> int:
+        observation = Observation(f"load_{table}")
+        counted = exports[table].observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted.write.parquet(raw_path(parsed, table))
+        return int(observation.get["rows"])
+
+    def replace(table: str) -> str:
+        path = raw_path(store, table)
+        spark.read.schema(exports[table].schema).parquet(raw_path(parsed, table)).write.mode("overwrite").parquet(path)
+        return path
+
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(exports)))) as pool:
-        futures = {t: pool.submit(write_raw, df, store, t) for t, df in exports.items()}
-        return [futures[t].result() for t in exports]
+        rows = dict(zip(exports, pool.map(parse, exports), strict=True))
+        paths = dict(zip(exports, pool.map(replace, exports), strict=True))
+    return [LoadResult(t, rows[t], paths[t]) for t in exports]
 
 
 def write_raw(df: DataFrame, store: str, table: str) -> LoadResult:
-    """Replace raw table ``table`` in ``store`` with ``df``, counting rows as they are written."""
-    observation = Observation(f"load_{table}")
-    path = raw_path(store, table)
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return LoadResult(table, int(observation.get["rows"]), path)
+    """Replace one raw table; it stays as it was if ``df`` cannot be read to the end."""
+    return write_raw_tables({table: df}, store)[0]
 
 
 def register_raw_table(spark: SparkSession, database: str, table: str, path: str) -> str:
@@ -139,16 +163,18 @@ def ingest_exports(
     tables: Iterable[str] = RAW_TABLES,
     on_missing: str = "skip_file",
     require_rows: bool = False,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Load the exports of a landing folder into the raw store.
 
     Returns one ``(table_name, row_count)`` row per loaded table. Every export is
     resolved before the first write, so with ``on_missing="skip_all"`` a missing
-    file means nothing is loaded and the result is empty.
+    file means nothing is loaded and the result is empty. Tables in ``single_line``
+    have no line breaks inside fields, so their files are read by several tasks.
     """
     if on_missing not in ("skip_file", "skip_all", "fail"):
         raise ValueError(on_missing)
-    exports = {t: open_export(spark, export_path(landing, t)) for t in tables}
+    exports = {t: open_export(spark, export_path(landing, t), t not in single_line) for t in tables}
     missing = [t for t, df in exports.items() if df is None]
     for t in missing:
         log.warning("export file not found, skipping: %s", export_path(landing, t))

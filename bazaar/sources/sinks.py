@@ -7,12 +7,18 @@ its plan is not recomputed by each consumer.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows per INSERT batch when copying a table into a relational database.
 JDBC_BATCH_ROWS = 5000
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """True if a read failed because nothing has been written there yet, and for no other reason."""
+    return "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model for SQL access in this session without storing rows."""
     df.createOrReplaceTempView(name)
@@ -78,16 +84,3 @@ def write_jdbc(
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     return spark.read.options(**(properties or {})).jdbc(url, table)
-
-
-def replace_partitions(
-    spark: SparkSession, content: DataFrame, path: str, partition: str | list[str], staging: str
-) -> str:
-    """Replace the ``partition`` folders of ``path`` that ``content`` holds rows for.
-
-    ``content`` may be computed from the table at ``path`` itself: it is first
-    written to ``staging`` (overwritten), then the staged rows replace exactly
-    their folders by dynamic partition overwrite. Other folders stay untouched.
-    """
-    content.write.mode("overwrite").parquet(staging)
-    return write_month_folders(spark.read.parquet(staging), path, partition)

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.session import configure
-from bazaar.sources.csv import CSV_OPTIONS, null_tokens_to_null
+from bazaar.sources.csv import CSV_OPTIONS, STREAM_OPTIONS, null_tokens_to_null
 from bazaar.tables import raw_schema
 
 
@@ -35,7 +35,7 @@ def start_export_ingest(
     configure(spark)
     reader = (
         spark.readStream.schema(raw_schema(table))
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "inferSchema"})
+        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "inferSchema"}, **STREAM_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
     )

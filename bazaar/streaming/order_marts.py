@@ -10,7 +10,8 @@ month-and-bucket folders are rewritten. :class:`~bazaar.plans.incremental.Increm
 then folds exactly those folders into the monthly KPIs (per-bucket partial sums and
 a per-month customer set), so no month is re-read in full.
 
-Micro-batch ids are stable across restarts and every write of a batch replaces
+Micro-batches are named by their stream and number, which are stable across restarts,
+and several streams may feed one store one after another. Every write of a batch replaces
 that batch's output, so a batch replayed after a failure changes nothing.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.plans.incremental import ORDER_BUCKETS, RAW_KEY_BUCKETS, IncrementalMonthlySales, IncrementalOrdersMart
 from bazaar.session import configure
-from bazaar.sources.csv import CSV_OPTIONS, null_tokens_to_null
+from bazaar.sources.csv import CSV_OPTIONS, STREAM_OPTIONS, null_tokens_to_null
 from bazaar.tables import raw_schema
 
 SOURCE_COLUMN = "_source"
@@ -46,7 +47,7 @@ class OrderMartsStream:
         self.monthly = IncrementalMonthlySales(self.orders, mart_buckets) if monthly else None
 
     def _source(self, folder: str, table: str, max_files_per_trigger: int | None, source_format: str) -> DataFrame:
-        reader = self.spark.readStream.schema(raw_schema(table))
+        reader = self.spark.readStream.schema(raw_schema(table)).options(**STREAM_OPTIONS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         if source_format == "csv":
@@ -66,7 +67,9 @@ class OrderMartsStream:
             frames = {
                 t: batch.where(F.col(SOURCE_COLUMN) == t).select(*raw_schema(t).fieldNames()) for t in STREAM_TABLES
             }
-            months = self.orders.load(str(batch_id), frames)
+            # Batch numbers start again with each checkpoint; the query id is kept in it.
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            months = self.orders.load(f"{stream}-{batch_id}", frames)
             if self.monthly is not None:
                 self.monthly.update(months)
         finally:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 import tempfile
 
@@ -96,20 +98,35 @@ def test_staging_reads_only_rows_that_parse(spark):
     assert validated.summary().count() == 13
 
 
-def test_duplicate_profile_is_exact_even_when_hashes_collide(spark):
-    from pyspark.sql import functions as F
-
+def test_duplicate_profile_counts_copies_with_nulls(spark):
     from bazaar.operators.audits import duplicate_profile
 
     # Made-up rows: copies, NULLs in different places, and rows that differ only by NULL.
     rows = [("a", "1"), ("a", "1"), ("a", None), (None, "a"), (None, None), (None, None), ("b", "2"),
             ("c", "3"), ("c", "3"), ("c", "3")]
     df = spark.createDataFrame(rows, "x string, y string")
+    assert tuple(duplicate_profile("t", df).first()) == ("t", 10, 6, 3, 4)
+    assert tuple(duplicate_profile("t", df.where("false")).first()) == ("t", 0, 0, 0, 0)
+
+
+def test_orphan_lines_are_found_once_when_looked_up_keys_repeat(spark):
+    from bazaar.operators.audits import orphan_order_lines
+
+    # Made-up lines: complete, without order, unknown product, NULL seller.
+    lines = [("o1", 1, "p1", "s1"), ("o9", 1, "p1", "s1"), ("o1", 2, "p9", "s1"), ("o1", 3, "p1", None)]
+    items = spark.createDataFrame(lines, "order_id string, order_item_id int, product_id string, seller_id string")
+    keys = {n: spark.createDataFrame([(k,), (k,), (None,)], f"{n} string") for n, k in
+            (("order_id", "o1"), ("product_id", "p1"), ("seller_id", "s1"))}
+    found = orphan_order_lines(items, keys["order_id"], keys["product_id"], keys["seller_id"]).collect()
+    assert sorted(tuple(r)[:2] + tuple(r)[4:] for r in found) == [
+        ("o1", 2, False, True, False), ("o1", 3, False, False, True), ("o9", 1, True, False, False)]
+
 
-    def colliding(frame):
-        return F.pmod(F.xxhash64(F.coalesce(F.col("x"), F.lit("-"))), F.lit(2))
+@pytest.mark.parametrize("text", ["2018", "2018-01-02T10:00:00", "2018-01-02 10:00:00.5", "2018-01-02 10:00:00+05:00"])
+def test_timestamps_of_another_form_fail(spark, text):
+    from bazaar.functions import parse_timestamp
 
-    expected = ("t", 10, 6, 3, 4)
-    for hash_of in (None, colliding):
-        args = {} if hash_of is None else {"hash_of": hash_of}
-        assert tuple(duplicate_profile("t", df, **args).first()) == expected
+    good = spark.createDataFrame([("2018-01-02 10:00:00",), ("2018-01-02",), (None,)], "t string")
+    assert [str(r[0]) for r in good.select(parse_timestamp("t")).collect()] == ["2018-01-02 10:00:00", "2018-01-02 00:00:00", "None"]
+    with pytest.raises(Exception, match="malformed"):
+        spark.createDataFrame([(text,)], "t string").select(parse_timestamp("t")).collect()

@@ -6,8 +6,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from bazaar.plans.incremental import IncrementalCustomersMart, IncrementalOrdersMart
@@ -128,3 +130,58 @@ def test_stream_marts_read_csv_exports(spark):
     wh = Warehouse(spark, RawTables(whole))
     assert _same(stream.mart_orders(), wh.mart_orders)
     assert [tuple(r) for r in stream.mart_monthly_sales().collect()] == [tuple(r) for r in wh.mart_monthly_sales.collect()]
+
+
+def test_store_refuses_other_bucket_counts_and_changed_batches(spark):
+    old, new, _ = _batches(spark)
+    root = tempfile.mkdtemp(prefix="bazaar-inc-")
+    IncrementalOrdersMart(spark, root, raw_buckets=4, mart_buckets=4).load("b1", old)
+    for counts in ({"raw_buckets": 64, "mart_buckets": 4}, {"raw_buckets": 4, "mart_buckets": 8}):
+        with pytest.raises(ValueError, match="buckets"):
+            IncrementalOrdersMart(spark, root, **counts)
+    with pytest.raises(ValueError, match="b1"):
+        IncrementalOrdersMart(spark, root, raw_buckets=4, mart_buckets=4).load("b1", new)
+
+
+def test_interrupted_merge_is_finished_by_the_next_use(spark, monkeypatch):
+    from bazaar.plans import incremental
+
+    old, new, whole = _batches(spark)
+    root = tempfile.mkdtemp(prefix="bazaar-inc-")
+    store = IncrementalOrdersMart(spark, root, raw_buckets=2, mart_buckets=2)
+    store.load("b1", old)
+    expected = Warehouse(spark, RawTables(whole)).mart_orders
+
+    def damage(df, path, columns):
+        df.limit(0).write.mode("overwrite").parquet(path)  # all folders gone, nothing written
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "write_month_folders", damage)
+        with pytest.raises(OSError):
+            store.load("b2", old | {t: whole[t] for t in STREAM_TABLES})
+    assert _same(IncrementalOrdersMart(spark, root, raw_buckets=2, mart_buckets=2).mart().distinct(),
+                 store.mart().distinct())
+    assert {r[0] for r in store.mart().select("order_id").collect()} == {r[0] for r in expected.select("order_id").collect()}
+
+
+def test_streams_take_old_files_and_new_checkpoints_keep_earlier_orders(spark):
+    old, new, whole = _batches(spark)
+    root = tempfile.mkdtemp(prefix="bazaar-stream-")
+    stream = OrderMartsStream(spark, os.path.join(root, "marts"), monthly=False, raw_buckets=1, mart_buckets=1)
+    for step, frames in ((1, old), (2, new)):
+        landing = os.path.join(root, f"landing{step}")
+        _land(frames, landing, step)
+        sources = {t: os.path.join(landing, t, "*") for t in STREAM_TABLES}
+        stream.start(sources, os.path.join(root, f"checkpoint{step}")).awaitTermination()
+    assert _same(stream.mart_orders(), Warehouse(spark, RawTables(whole)).mart_orders)
+
+    lines = old["order_lines"]
+    landing, table, checkpoint = (os.path.join(root, p) for p in ("exports", "table", "checkpoint"))
+    for name in ("first", "second"):
+        folder = write_export_csv(lines.coalesce(1), os.path.join(landing, name))
+        past = time.time() - (864_000 if name == "second" else 0)
+        for file in os.listdir(folder):
+            os.utime(os.path.join(folder, file), (past, past))
+        start_export_ingest(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
+    assert spark.read.parquet(table).count() == 2 * lines.count()

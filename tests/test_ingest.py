@@ -134,3 +134,32 @@ def test_row_count_gate_names_empty_and_missing_tables(spark, folder):
 def test_missing_path_is_an_analysis_error(spark, folder):
     with pytest.raises(AnalysisException):
         read_export_csv(spark, os.path.join(folder, "absent.csv"))
+
+
+def test_malformed_row_leaves_every_raw_table_as_it_was(spark, folder):
+    store = os.path.join(folder, "store")
+    for name in ("sellers", "products"):
+        _write(folder, f"{name}.csv", "a,b\n1,2\n")
+    ingest.ingest_exports(spark, folder, store, tables=("sellers", "products"))
+    _write(folder, "sellers.csv", "a,b\n3,4\n5,6\n")
+    _write(folder, "products.csv", "a,b\n7,8\n9\n")  # made-up short row
+    with pytest.raises(Exception):
+        ingest.ingest_exports(spark, folder, store, tables=("sellers", "products"))
+    for name in ("sellers", "products"):
+        assert [tuple(r) for r in spark.read.parquet(f"{store}/{name}.parquet").collect()] == [("1", "2")]
+
+
+def test_single_line_exports_are_split_and_refuse_line_breaks(spark, folder):
+    rows = "".join(f"{i},{'x' * 50}\n" for i in range(20_000))
+    path = _write(folder, "sellers.csv", "a,b\n" + rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        whole, split = ingest.open_export(spark, path), ingest.open_export(spark, path, multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 3
+        assert split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    _write(folder, "sellers.csv", 'a,b\n1,"two\nlines"\n')
+    with pytest.raises(Exception):
+        ingest.ingest_exports(spark, folder, os.path.join(folder, "store"), tables=("sellers",), single_line=("sellers",))
