@@ -83,17 +83,15 @@ def _ancestors(nodes: DataFrame) -> Iterator[DataFrame]:
         if reach > largest or level.where("up IS NOT NULL").isEmpty():
             return
         above = level.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("n").alias("n2"), F.col("total").alias("total2"))
-        joined = level.join(above, ["tree", "up"], "left")
-        level = stored(
-            joined.select(
-                "tree",
-                "node",
-                F.col("up2").alias("up"),
-                (F.col("n") + F.coalesce("n2", F.lit(0))).alias("n"),
-                (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            ),
-            "replies",
+        # Messages that see their root already are done; only the others look further up.
+        further = level.join(above, ["tree", "up"]).select(
+            "tree",
+            "node",
+            F.col("up2").alias("up"),
+            (F.col("n") + F.col("n2")).alias("n"),
+            (F.col("total") + F.col("total2")).alias("total"),
         )
+        level = stored(level.where("up IS NULL").unionByName(further), "replies")
         reach *= 2
 
 
