@@ -13,7 +13,7 @@ from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.neighbours import nearest_neighbours
 from bazaar.llm.private_data import replace_private_data
 from bazaar.llm.repeated_passages import remove_repeated_passages
-from bazaar.llm.tokens import decode_tokens, encode_texts
+from bazaar.llm.tokens import encode_texts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,8 +22,8 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded and decoded: token count, digests of the ids and of the decoded text."""
-    decoded = decode_tokens(encode_texts(_table(spark, root, "documents")))
-    return decoded.select(
+    encoded = encode_texts(_table(spark, root, "documents"), decoded=True)
+    return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -95,14 +95,24 @@ def _packed(ids: np.ndarray) -> bytes:
     return ids.astype("<u4").tobytes()
 
 
-def _mapped(vocabulary, kind: pa.DataType, name: str, convert: Callable):
-    """Replace the last column of each batch, value by value."""
+def _encoded(codec: Codec, text: str) -> tuple[bytes]:
+    return (_packed(codec.encode(text)),)
+
+
+def _encoded_and_decoded(codec: Codec, text: str) -> tuple[bytes, str]:
+    ids = codec.encode(text)
+    return _packed(ids), codec.decode(ids)
+
+
+def _mapped(vocabulary, made: dict[str, pa.DataType], convert: Callable):
+    """Put the columns in ``made`` in place of the last one of each batch, value by value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary.value)
         for batch in batches:
             values = [convert(codec, v.as_py()) for v in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values, kind)], [*batch.schema.names[:-1], name])
+            columns = [pa.array([v[i] for v in values], kind) for i, kind in enumerate(made.values())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], [*batch.schema.names[:-1], *made])
 
     return run
 
@@ -126,24 +136,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _joined(vocabulary):
+def _joined(vocabulary, decoded: bool):
     def run(table: pa.Table) -> pa.Table:
         codec = _codec(vocabulary.value)
         rows = sorted(zip(table["place"].to_pylist(), table["ids"].to_pylist(), strict=True))
         copies = sum(place == 0 for place, _ in rows)
-        ids = _packed(codec.join_all([np.frombuffer(part, dtype="<u4") for _, part in rows[::copies]]))
-        return pa.table({"id": pa.array([table["id"][0].as_py()] * copies, pa.int64()), "ids": pa.array([ids] * copies, pa.binary())})
+        ids = codec.join_all([np.frombuffer(part, dtype="<u4") for _, part in rows[::copies]])
+        found = {"id": pa.array([table["id"][0].as_py()] * copies, pa.int64()), "ids": pa.array([_packed(ids)] * copies, pa.binary())}
+        return pa.table(found | {"text": pa.array([codec.decode(ids)] * copies, pa.string())} if decoded else found)
 
     return run
 
 
-def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None, decoded: bool = False
+) -> DataFrame:
     """Token ids of every text: (id, ids), with ids packed as little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary in JSON, read on the
     driver. Strings of its special tokens inside a text become those tokens. A null
     text is encoded like an empty one, to no ids. Rows are neither merged nor
-    dropped when ids repeat or are null; other columns are ignored.
+    dropped when ids repeat or are null; other columns are ignored. With ``decoded``,
+    a column ``text`` holds what the ids decode to, found in the same pass.
     """
     use_small_batches(docs.sparkSession)
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
@@ -151,8 +165,10 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     source = docs.select(
         F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")
     )
-    encode = _mapped(vocabulary, pa.binary(), "ids", lambda codec, text: _packed(codec.encode(text)))
-    short = source.where(F.length("text") <= PIECE_CHARS).mapInArrow(encode, "id long, ids binary")
+    encode = _mapped(vocabulary, {"ids": pa.binary()}, _encoded)
+    both = _mapped(vocabulary, {"ids": pa.binary(), "text": pa.string()}, _encoded_and_decoded)
+    schema = "id long, ids binary" + ", text string" * decoded
+    short = source.where(F.length("text") <= PIECE_CHARS).mapInArrow(both if decoded else encode, schema)
     pieces = (
         source.where(F.length("text") > PIECE_CHARS)
         .select("id", F.xxhash64("text").alias("digest"), "text")
@@ -160,7 +176,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .repartition("id", "digest", "place")
         .mapInArrow(encode, "id long, digest long, place int, ids binary")
     )
-    long = pieces.groupBy("id", "digest").applyInArrow(_joined(vocabulary), "id long, ids binary")
+    long = pieces.groupBy("id", "digest").applyInArrow(_joined(vocabulary, decoded), schema)
     return short.unionAll(long).withColumnRenamed("id", id_col)
 
 
@@ -168,13 +184,15 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame
     """Texts of packed token ids: the first column of ``encoded``, its ids and ``text``.
 
     Special tokens are written out; bytes that form no character become U+FFFD.
-    Null ids give an empty text.
+    Null ids give an empty text. ``encoded`` should be a stored table: Spark can stall
+    when a task passes rows from one Python worker to another. To encode and decode
+    at once, use ``encode_texts(..., decoded=True)``.
     """
     use_small_batches(encoded.sparkSession)
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         vocabulary = encoded.sparkSession.sparkContext.broadcast(file.read())
     key = encoded.columns[0]
-    decode = _mapped(vocabulary, pa.string(), "text", lambda codec, ids: codec.decode(np.frombuffer(ids or b"", dtype="<u4")))
+    decode = _mapped(vocabulary, {"text": pa.string()}, lambda codec, ids: (codec.decode(np.frombuffer(ids or b"", dtype="<u4")),))
     kind = encoded.schema[0].dataType.simpleString()
     return encoded.select(F.col(f"`{key}`"), "ids", F.col("ids").alias("packed")).mapInArrow(
         decode, f"`{key}` {kind}, ids binary, text string"

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from bazaar.llm.mixing import fit_mixture, probabilities, rake, sample_mixture
 from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.private_data import draw_surrogate, find_entities, luhn_digit, replace_private_data
 from bazaar.llm.repeated_passages import remove_repeated_passages
+from bazaar.llm.storage import stored
 from bazaar.llm.tokens import Codec, decode_tokens, default_tokenizer, encode_texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, id long, digest string, kept string, anchor long"
@@ -95,7 +97,12 @@ def test_joined_encodings_equal_one_pass():
 
 def test_long_and_odd_texts_survive_encoding(spark, texts):
     rows = [*texts, (None, "no id"), (3, "y" * 70_000), (3, "y" * 70_000)]
-    decoded = decode_tokens(encode_texts(_docs(spark, rows))).collect()
+    encoded = stored(encode_texts(_docs(spark, rows), decoded=True), "tokens")
+    again = decode_tokens(encoded.select("doc_id", "ids"))
+    plain = encode_texts(_docs(spark, rows))
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, encoded.collect()))
+    assert Counter(map(tuple, plain.collect())) == Counter(map(tuple, encoded.select("doc_id", "ids").collect()))
+    decoded = encoded.collect()
     def key(row):
         return row[0] is None, row[0] or 0, row[1]
 
