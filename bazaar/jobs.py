@@ -260,9 +260,16 @@ def cents_to_units(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rules_report(spark: SparkSession, root: str, rules) -> DataFrame:
+    """Rule report. Enriched orders and marts are written once, and their rules read what was written."""
     wh = _warehouse(spark, root)
+    layers, marts = {r.layer for r in rules}, None
+    if layers & {"intermediate", "mart"}:
+        folder = work_dir(spark, "checks")
+        wh.store_orders(folder)
+        if "mart" in layers:
+            marts = refresh.write_marts(spark, wh, folder)
     names = list(dict.fromkeys(r.table for r in rules))
-    return quality.evaluate_rules(rules, wh.checked_tables(names))
+    return quality.evaluate_rules(rules, wh.checked_tables(names, marts))
 
 
 def dq_source_rules(spark: SparkSession, root: str) -> DataFrame:

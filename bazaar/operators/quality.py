@@ -8,11 +8,11 @@ A rule names a table, a column and a check. Four kinds exist:
 * custom row predicates on the delivered-orders mart (``positive_order_value``,
   ``delivery_days_range``) - failures are the offending rows.
 
-Evaluation fuses every row-level rule of a table (not_null, accepted_values and
-the custom predicates) into one aggregation, so a table is scanned once for all of
-them. Each ``unique`` rule is one grouped count on its column, with partial
-aggregation before the shuffle, so a single very frequent value costs no more than
-any other. The result has one row per rule.
+A table is scanned once for its ``unique`` rule and all rules that count rows
+(not_null and the custom predicates): rows are counted per value of the unique
+column, with partial aggregation before the shuffle, so a very frequent value costs
+no more than any other, and the counts are then summed. Other rules of the table share
+one more scan of their columns. The result has one row per rule.
 """
 
 from __future__ import annotations
@@ -213,15 +213,15 @@ def accepted_values_failures(df: DataFrame, column: str, values: Iterable[str])
 # Evaluation ---------------------------------------------------------------------
 
 
-def _row_rule_failures(rule: Rule, df: DataFrame) -> Column:
+def _failures(rule: Rule, df: DataFrame) -> Column:
     if rule.kind == "not_null":
         return F.count_if(F.col(rule.column).isNull())
     if rule.kind == "accepted_values":
         c = F.col(rule.column)
-        return F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(rule.values)), c))
+        return F.count_distinct(F.when(~c.isin(list(rule.values)), c))
     if rule.kind in CUSTOM_CHECKS:
         return F.count_if(F.coalesce(CUSTOM_CHECKS[rule.kind](df), F.lit(False)))
-    raise ValueError(f"not a row rule: {rule.kind}")
+    raise ValueError(f"not a rule on single rows: {rule.kind}")
 
 
 def _report_rows(rules_and_columns: list[tuple[Rule, str]]) -> str:
@@ -238,20 +238,28 @@ def evaluate_rules(rules: Iterable[Rule], tables: Mapping[str, DataFrame]) -> Da
 
     ``tables`` maps each rule's table name to the DataFrame to check.
     """
-    rules = list(rules)
     parts: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for rule in rules:
         by_table.setdefault(rule.table, []).append(rule)
     for table, table_rules in by_table.items():
         df = tables[table]
-        row_rules = [r for r in table_rules if r.kind != "unique"]
-        if row_rules:
-            aggregated = df.agg(*[_row_rule_failures(r, df).alias(f"r{i}") for i, r in enumerate(row_rules)])
-            parts.append(aggregated.selectExpr(_report_rows([(r, f"r{i}") for i, r in enumerate(row_rules)])))
+        others = [(r, f"r{i}") for i, r in enumerate(table_rules) if r.kind != "unique"]
         for rule in (r for r in table_rules if r.kind == "unique"):
-            repeated = unique_failures(df, rule.column).agg(F.count(F.lit(1)).alias("n"))
-            parts.append(repeated.selectExpr(_report_rows([(rule, "n")])))
+            # Distinct values cannot be summed over groups; all other counts can.
+            summed = [(r, name) for r, name in others if r.kind != "accepted_values"]
+            others = [(r, name) for r, name in others if r.kind == "accepted_values"]
+            per_value = df.groupBy(F.col(rule.column).alias("_value")).agg(
+                F.count(F.lit(1)).alias("_rows"), *[_failures(r, df).alias(name) for r, name in summed]
+            )
+            totals = per_value.agg(
+                F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1)).alias("repeated"),
+                *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for _, name in summed],
+            )
+            parts.append(totals.selectExpr(_report_rows([(rule, "repeated"), *summed])))
+        if others:
+            counts = df.agg(*[_failures(r, df).alias(name) for r, name in others])
+            parts.append(counts.selectExpr(_report_rows(others)))
     return union_all(parts)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import customers, orders, products, sales
 from bazaar.operators.staging import Staging
+from bazaar.sources.sinks import read_table, write_table
 from bazaar.tables import RawTables
 
 
@@ -49,6 +50,11 @@ class Warehouse:
             enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
         return enriched
 
+    def store_orders(self, folder: str) -> None:
+        """Write the enriched orders under ``folder``; models built later read them from there."""
+        path = write_table(self.orders_enriched, f"{folder}/orders_enriched")
+        self.orders_enriched = read_table(self.spark, path)
+
     def release(self) -> None:
         """Drop the kept enriched orders (no-op when nothing was kept)."""
         if self.materialize and "orders_enriched" in self.__dict__:

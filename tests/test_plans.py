@@ -10,6 +10,7 @@ import io
 import pytest
 
 from bazaar import jobs
+from bazaar.plans import models
 
 # Jobs that write or prepare data before returning are covered elsewhere.
 WRITING = {"mart_orders", "mart_customers", "mart_products", "mart_monthly_sales", "transform_warehouse",
@@ -85,3 +86,14 @@ def test_detector_flags_a_global_window(spark):
     assert _unpartitioned_windows(_plan(df))
     keyed = spark.range(10).withColumn("n", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
     assert not _unpartitioned_windows(_plan(keyed))
+
+
+def test_rule_suite_reads_order_headers_at_most_four_times(spark, sf_tiny, monkeypatch):
+    plans = []
+    write = models.write_table
+    monkeypatch.setattr(models, "write_table", lambda df, path: plans.append(_plan(df)) or write(df, path))
+    plans.append(_plan(jobs.dq_suite(spark, sf_tiny)))
+    assert len(plans) == 2
+    # explain() names the folder of a scan in its own line, once per scan.
+    scans = [line for plan in plans for line in plan.splitlines() if "Location:" in line and "order_headers" in line]
+    assert 1 <= len(scans) <= 4
