@@ -176,6 +176,30 @@ def test_mixture_samples_every_row_once(spark, texts):
     assert abs(sum(r["n_words"] * r["probability"] for r in rows) - 0.6 * total) < 0.01 * total
 
 
+def _achieved(docs, column, **targets):
+    """Expected share of the kept words by class."""
+    rows = sample_mixture(docs, fit_mixture(docs, **targets)).collect()
+    sums = Counter()
+    for r in rows:
+        sums[r[column]] += r["n_words"] * r["probability"]
+    return {name: n / sum(sums.values()) for name, n in sums.items()}
+
+
+def test_mixture_reaches_its_targets(spark):
+    pick = random.Random(6)
+    words = [f"w{i}" for i in range(50)]
+    sources = ["rare"] * 2 + ["big"] * 1000 + [f"s{i}" for i in range(10) for _ in range(200)]
+    rows = [(i, " ".join(pick.choices(words, k=20)), "de" if i % 5 == 0 else "en", s) for i, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    wanted = {"rare": 0.002, "big": 0.2} | {f"s{i}": 0.0798 for i in range(10)}
+    found = _achieved(docs, "source", source_targets=wanted)
+    assert all(abs(found[name] - share) < 1e-3 * share for name, share in wanted.items())
+    found = _achieved(docs, "lang", lang_targets={"de": 0.5, "en": 0.5})
+    assert abs(found["de"] - 0.5) < 1e-3
+    smoothed = {"de": 0.2**0.7, "en": 0.8**0.7}
+    assert abs(_achieved(docs, "lang")["de"] - smoothed["de"] / sum(smoothed.values())) < 1e-3
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = _docs(spark, [])
     model = train_language_model(docs)
