@@ -55,6 +55,8 @@ EMAIL_BEFORE = re.compile(r"[\w.%+-]+$")
 EMAIL_AFTER = re.compile(r"@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?)+")
 SECRET = re.compile(r"[=:]\s{0,3}[\"']?(?P<secret>[A-Za-z0-9_/+-]{16,})")
 SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\"']?\s{0,3}$")
+# Fewer digits after a plus sign are an amount, such as "+250 points".
+PHONE_DIGITS = 7
 BARE_SECRET = re.compile(r"AKIA[A-Z0-9]{16}\b")
 
 
@@ -77,7 +79,9 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     found += [(*m.span(), "secret", m[0]) for m in BARE_SECRET.finditer(text)]
     for m in NUMBER.finditer(text):
         kind = m.lastgroup
-        found.append((*m.span(), kind, m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
+        value = m[0] if kind == "ip" else re.sub(r"\D", "", m[0])
+        if kind != "phone" or len(value) >= PHONE_DIGITS:
+            found.append((*m.span(), kind, value))
     for m in PERSON.finditer(text):
         group = "titled" if m["titled"] else "named"
         name = m[group]
@@ -121,17 +125,19 @@ def luhn_digit(digits: str) -> str:
 
 
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """The surrogate of an entity at this attempt; later attempts may grow longer where the format allows."""
+    """The surrogate of an entity at this attempt; later attempts grow longer, so that free values never run out."""
     stream = _digits(key, kind, value, str(attempt))
     extra = max(0, attempt - 3)
     if kind == "email":
         local, _, domain = value.partition("@")
         name, _, top = domain.rpartition(".")
         return f"{_alike(local + 'x' * extra, stream)}@{_alike(name, stream)}.{top}"
+    if kind == "ip" and extra:
+        return "2001:db8:" + ":".join(f"{next(stream) * 256 + next(stream):x}" for _ in range(6))
     if kind == "ip":
         return ".".join(str(1 + next(stream) % 254) for _ in range(4))
     if kind == "card":
-        body = _alike(value[:-1], stream)
+        body = _alike(value[:-1] + "0" * extra, stream)
         valid = luhn_digit(value[:-1]) == value[-1]
         return body + (luhn_digit(body) if valid else str((int(luhn_digit(body)) + 1 + next(stream) % 9) % 10))
     if kind.startswith("person/"):
@@ -142,15 +148,15 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         family = "".join(SYLLABLES[script][next(stream) % len(SYLLABLES[script])] for _ in range(3 + extra))
         return " ".join([*given, family.capitalize()])
     if kind == "phone":
-        return value[:-10] + _alike(value[-10:], stream)
-    return _alike(value, stream, 6 if re.fullmatch(r"[0-9a-fA-F]+", value) else 26)
+        return value[:-10] + _alike(value[-10:] + "0" * extra, stream)
+    return _alike(value + "0" * extra, stream, 6 if re.fullmatch(r"[0-9a-fA-F]+", value) else 26)
 
 
 def write_like(mention: str, kind: str, surrogate: str) -> str:
     """A surrogate in the format of the mention that it replaces."""
     if kind in ("card", "phone", "national"):
         digits = iter(surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     if kind == "email" and mention.isupper():
         return surrogate.upper()
     return surrogate

@@ -16,7 +16,7 @@ from bazaar.llm.fingerprints import GUARANTEE, fingerprint, likeness, winnow
 from bazaar.llm.language import predict_language, train_language_model
 from bazaar.llm.mixing import fit_mixture, probabilities, rake, sample_mixture
 from bazaar.llm.near_duplicates import near_duplicates
-from bazaar.llm.private_data import draw_surrogate, find_entities, luhn_digit, replace_private_data
+from bazaar.llm.private_data import assign_surrogates, draw_surrogate, find_entities, luhn_digit, replace_private_data
 from bazaar.llm.repeated_passages import remove_repeated_passages
 from bazaar.llm.storage import stored
 from bazaar.llm.tokens import Codec, decode_tokens, default_tokenizer, encode_texts
@@ -158,6 +158,17 @@ def test_surrogates_of_short_addresses_stay_distinct(spark):
     assert len(set(replaced)) == 64 and not set(replaced) & {t for _, t in texts}
 
 
+def test_amounts_are_no_phone_numbers():
+    assert not any(find_entities(t) for t in ("+250 points", "+1000 m", "+250  1234567 in all"))
+    assert [e[2:] for e in find_entities("+49 30 1234567")] == [("phone", "49301234567")]  # made up
+
+
+def test_surrogates_never_run_out(spark):
+    taken = [("phone", f"{i:02}") for i in range(60)]  # made up; leaves 40 free values of two digits
+    found = assign_surrogates(spark.createDataFrame(taken, "kind string, value string"), "k").collect()
+    assert len({r["surrogate"] for r in found}) == 60 and not {r["surrogate"] for r in found} & {v for _, v in taken}
+
+
 def test_raking_meets_all_margins():
     counts = np.array([10.0, 40.0, 30.0, 20.0])
     classes = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
