@@ -154,9 +154,10 @@ def near_duplicates(
     Two documents are linked when 100 * intersection >= similarity_pct * union of
     their sets; a component is everything reachable over links, named by its
     smallest id, and ``kept`` marks that document. A text without words (null,
-    empty, blanks) is linked with nothing and kept. Rows that repeat an id count as
-    one document and share their flags; a row without an id joins no group, gets a
-    null component and is kept. Other columns are ignored.
+    empty, blanks) is linked with nothing and kept. An id should name one text: rows
+    that repeat it with other texts are linked as one document, but each has the flags of
+    its own text. A row without an id joins no group, gets a null component and is kept.
+    Other columns are ignored.
     """
     use_small_batches(docs.sparkSession)
     source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))

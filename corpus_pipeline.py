@@ -38,9 +38,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the smallest id of each group of texts that share 80% of their five-word shingles.
+
+    Texts are told apart by their hash, since an id may repeat with another text.
+    """
+    row = F.struct("doc_id", *[F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")], "text")
+    texts = docs.groupBy(F.xxhash64("text").alias("_text")).agg(F.min(row).alias("row")).select("_text", "row.*")
+    texts = stored(texts, "distinct-texts")
+    groups = near_duplicates(texts, id_col="_text").select("_text", "component_id")
+    first = F.min(F.struct("doc_id", "_text")).alias("first")
+    kept = texts.select("doc_id", "_text").join(groups, "_text").groupBy("component_id").agg(first).select("first._text")
+    return texts.join(kept, "_text", "left_semi").select(docs.columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

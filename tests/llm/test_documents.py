@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from bazaar.llm.fingerprints import GUARANTEE, fingerprint, likeness, winnow
 from bazaar.llm.language import predict_language, train_language_model
 from bazaar.llm.mixing import fit_mixture, probabilities, rake, sample_mixture
@@ -65,6 +66,14 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert {r[0]: tuple(r)[1:] for r in found} == _components(texts, 3, 85)
 
 
+def test_a_repeated_id_loses_no_text(spark):
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    near = a.replace("a59", "changed")
+    docs = _docs(spark, [(3, a), (5, a), (5, b), (5, b), (2, near)])
+    found = drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == [(2, near), (5, b)]
+
+
 def test_repeated_passages_equal_plain_windows(spark, texts):
     window, first = 30, {}
     split = {i: WORD.findall(t or "") for i, t in texts}
