@@ -1,13 +1,10 @@
-"""Removal of passages that an earlier document already has, by relative Lempel-Ziv parsing.
-
-A document is parsed against the reference blocks of an index that spans the
-corpus. A block is the stretch of text around one anchor as the earliest document
-with that anchor has it; anchors are word sequences chosen by their hash alone,
-such that every passage of ``window`` words holds one, and equal passages hold the
-same. The parse takes the longest factor that continues in its block, block after
-block. A factor may end where another document would carry the match further, so
-whatever remains at factor boundaries is looked up among all other documents'
-remainders before it counts as new.
+"""Removal of passages that an earlier document already has, by windows around shared anchors.
+
+Anchors are word sequences chosen by their hash alone, such that every passage of
+``window`` words holds one, and equal passages hold the same. The windows around an
+anchor are compared by hash with those of the earliest document that has it. Windows
+that this document lacks are looked up among all other documents' remainders before
+they count as new.
 """
 
 from __future__ import annotations
