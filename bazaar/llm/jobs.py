@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.chat import read_conversations
+from bazaar.llm.hard_negatives import mine_hard_negatives
 from bazaar.llm.language import predict_language, train_language_model
 from bazaar.llm.mixing import fit_mixture, sample_mixture
 from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.neighbours import nearest_neighbours
 from bazaar.llm.private_data import replace_private_data
+from bazaar.llm.quality import score_quality, train_quality_model
 from bazaar.llm.repeated_passages import remove_repeated_passages
+from bazaar.llm.source_divergence import source_divergence
 from bazaar.llm.tokens import encode_texts
 
 
@@ -82,3 +85,25 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, by a model that has seen the labels of three quarters of them."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = _table(spark, root, "labels").select(F.col("doc_id").alias("labelled"), "quality")
+    seen = docs.where(~held_out).join(labels, F.col("doc_id") == F.col("labelled"))
+    model = train_quality_model(seen, F.col("quality"), order=F.xxhash64("doc_id"))
+    found = score_quality(docs, model, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector has its label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, label)
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that mark each."""
+    return source_divergence(_table(spark, root, "documents"))
