@@ -48,12 +48,12 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """Text to a timestamp without time zone; malformed text fails the job (ANSI).
+    """Text to a timestamp without time zone, spaces around it ignored; malformed text fails the job (ANSI).
 
     A plain cast would also take a bare year, fractions and zones. Text of any other
     form than ``TIMESTAMP_TEXT`` is marked, so that the cast fails and names it.
     """
-    text = _col(c)
+    text = trim_spaces(c)
     return F.when(text.rlike(TIMESTAMP_TEXT), text).otherwise(F.concat(F.lit("malformed: "), text)).cast("timestamp_ntz")
 
 
