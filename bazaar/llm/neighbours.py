@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by inner product, found in a stable random projection.
 
-Vectors are scaled and given one more component so that the largest inner product
-becomes the smallest distance. A few Gaussian (2-stable) projections then keep the
-law of distances: the squared projected distance of a pair, over its squared true
-distance, follows a chi-square law. Candidates lie in kd-trees over the projected
-points. A query takes projected neighbours leaf by leaf, nearest first, measures
-them exactly, and stops when the chi-square law says that a closer vector would
-have appeared already.
+Vectors are split into bands of similar length. In a band they are scaled and given one
+more component, so that the largest inner product becomes the smallest distance. A few
+Gaussian (2-stable) projections then keep the law of distances: the squared projected
+distance of a pair, over its squared true distance, follows a chi-square law. Each band
+has a kd-tree over its projected points. A query starts in the nearest leaves and takes
+further projected neighbours ring by ring, nearest first, measures them exactly, and stops
+when the chi-square law says that a closer vector would have appeared already. Bands are
+searched from the longest vectors down, and left out once their longest cannot compete.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTED = 8
-CONFIDENCE = 0.97
-LEAF = 32
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
+PROJECTED = 16
+CONFIDENCE = 0.95
+LEAF, FIRST_LEAVES = 64, 4
+# Shares of the squared distance within which neighbours can lie, by ring.
+RINGS = (0.45, 0.75, 1.0)
+# Vectors of a band are at most this many times as long as others; the last band takes all shorter ones.
+BAND_RATIO, BANDS = 1.25, 8
+BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 1024
 
 
 def chi_square_quantile(share: float, freedom: int) -> float:
@@ -65,40 +70,95 @@ class KdTree:
         return (gap * gap).sum(axis=1)
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, longest: float, k: int) -> list[tuple]:
-    """(query, candidate, inner product) of the k best candidates found for each query."""
-    random = np.random.default_rng(20)
-    directions = random.standard_normal((vectors.shape[1] + 1, PROJECTED))
-    scaled = vectors / longest
-    last = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
-    tree = KdTree.build(np.column_stack([scaled, last]) @ directions)
-    ids, vectors = ids[tree.order], vectors[tree.order]
+@dataclass
+class Band:
+    """Vectors of similar length, leaf after leaf of a kd-tree over their projections."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    scaled: np.ndarray  # the same over the longest one, in single precision
+    longest: float
+    tree: KdTree
+    leaf: np.ndarray  # of each vector
+    points: np.ndarray  # projected, in single precision
+    squares: np.ndarray  # of the lengths of the points
+
+    @staticmethod
+    def build(ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, directions: np.ndarray) -> Band:
+        longest = float(lengths.max()) * (1 + 1e-12)
+        scaled = vectors / longest
+        last = np.sqrt(np.maximum(1 - (scaled * scaled).sum(axis=1), 0))
+        points = np.column_stack([scaled, last]) @ directions
+        tree = KdTree.build(points)
+        leaf = np.repeat(np.arange(len(tree.low)), np.diff(tree.bounds))
+        order = tree.order
+        points = points[order].astype(np.float32)
+        squares = (points * points).sum(axis=1)
+        return Band(ids[order], vectors[order], scaled[order].astype(np.float32), longest, tree, leaf, points, squares)
+
+
+class Nearest:
+    """The k best candidates of a query so far, and how many it has measured."""
+
+    def __init__(self, query_id: int, query: np.ndarray, k: int):
+        self.query_id, self.query, self.k = query_id, query, k
+        self.length = math.sqrt((query * query).sum())
+        self.direction = (query / self.length).astype(np.float32)
+        self.scores, self.ids, self.measured = np.zeros(0), np.zeros(0, dtype=np.int64), 0
+
+    @property
+    def kth(self) -> float:
+        return float(self.scores[-1]) if len(self.scores) == self.k else -math.inf
+
+    def measure(self, band: Band, rows: np.ndarray) -> None:
+        self.measured += len(rows)
+        if len(self.scores) == self.k:
+            # Single precision passes over most of them; the rest are measured in double.
+            least = self.kth / (band.longest * self.length) - 1e-5
+            rows = rows[band.scaled[rows] @ self.direction >= least]
+        rows = rows[band.ids[rows] != self.query_id]
+        scores = np.concatenate([self.scores, (band.vectors[rows] * self.query).sum(axis=1)])
+        ids = np.concatenate([self.ids, band.ids[rows]])
+        best = np.lexsort((ids, -scores))[: self.k]
+        self.scores, self.ids = scores[best], ids[best]
+
+    def search(self, band: Band, directions: np.ndarray, limit: float) -> None:
+        if self.kth > band.longest * self.length:
+            return
+        point = (self.query / self.length) @ directions[:-1]
+        boxes = band.tree.distances(point)
+        first = np.zeros(len(boxes), dtype=bool)
+        first[np.argsort(boxes, kind="stable")[:FIRST_LEAVES]] = True
+        self.measure(band, np.flatnonzero(first[band.leaf]))
+
+        def reach() -> float:
+            # A hair more than the bound, so that rounding loses no tie.
+            return limit * (max(2 - 2 * self.kth / (band.longest * self.length), 0) + 1e-12)
+
+        far = band.squares - 2 * (band.points @ point.astype(np.float32)) + np.float32((point * point).sum())
+        far[(first | (boxes > reach()))[band.leaf]] = -math.inf  # passed over
+        done = -math.inf
+        for ring in RINGS:
+            edge = reach() * ring
+            self.measure(band, np.flatnonzero((far > done) & (far <= edge)))
+            done = max(done, edge)
+
+
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[Nearest]:
+    """The k best candidates found for each query."""
+    directions = np.random.default_rng(20).standard_normal((vectors.shape[1] + 1, PROJECTED))
     limit = chi_square_quantile(CONFIDENCE, PROJECTED)
-    found = []
-    for query_id, query in zip(query_ids, queries, strict=True):
-        length = math.sqrt((query * query).sum())
-        near = tree.distances((query / length) @ directions[:-1])
-        visit = np.argsort(near, kind="stable")
-        scores, places, at, step = np.zeros(0), np.zeros(0, dtype=np.int64), 0, 8
-        while at < len(visit):
-            if len(scores) >= k:
-                kth = np.partition(scores, len(scores) - k)[len(scores) - k]
-                # A hair more than the bound, so that rounding loses no tie.
-                furthest = max(2 - 2 * kth / (longest * length), 0) + 1e-12
-                if near[visit[at]] > limit * furthest:
-                    break
-            leaves = visit[at : at + step]
-            fresh = np.concatenate([np.arange(tree.bounds[x], tree.bounds[x + 1]) for x in leaves])
-            fresh = fresh[ids[fresh] != query_id]
-            places = np.concatenate([places, fresh])
-            scores = np.concatenate([scores, (vectors[fresh] * query).sum(axis=1)])
-            at, step = at + step, step * 2
-        best = np.lexsort((ids[places], -scores))[:k]
-        found += [(int(query_id), int(ids[places[i]]), float(scores[i])) for i in best]
+    lengths = np.sqrt((vectors * vectors).sum(axis=1))
+    band = np.minimum(np.log(lengths.max() / lengths) / math.log(BAND_RATIO), BANDS - 1).astype(int)
+    bands = [Band.build(ids[band == b], vectors[band == b], lengths[band == b], directions) for b in np.unique(band)]
+    found = [Nearest(int(i), query, k) for i, query in zip(query_ids, queries, strict=True)]
+    for nearest in found:
+        for part in bands:
+            nearest.search(part, directions, limit)
     return found
 
 
-def _search(longest: float, k: int):
+def _search(k: int):
     def run(block: pa.Table) -> pa.Table:
         asked = block["asked"].to_numpy()
         ids = block["id"].to_numpy()
@@ -106,7 +166,8 @@ def _search(longest: float, k: int):
         vectors = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
         found = []
         if asked.any() and not asked.all():
-            found = search_block(ids[~asked], vectors[~asked], ids[asked], vectors[asked], longest, k)
+            for near in search_block(ids[~asked], vectors[~asked], ids[asked], vectors[asked], k):
+                found += [(near.query_id, int(i), float(score)) for i, score in zip(near.ids, near.scores, strict=True)]
         columns = list(zip(*found, strict=True)) or [[], [], []]
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "id", "score"), columns, kinds, strict=True)})
@@ -141,8 +202,7 @@ def nearest_neighbours(
     # Of equal vectors only the k + 1 smallest ids can ever be among the k nearest.
     equal = Window.partitionBy("vector").orderBy("id")
     candidates = rows.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).drop("place")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    count, asked, longest = rows.agg(F.count("*"), F.count_if("asked"), F.max(F.sqrt(square))).first()
+    count, asked = rows.agg(F.count("*"), F.count_if("asked")).first()
     across, down = max(1, -(-count // BLOCK_VECTORS)), max(1, -(-asked // BLOCK_QUERIES))
 
     def dealt(part: DataFrame, query: bool) -> DataFrame:
@@ -153,7 +213,7 @@ def nearest_neighbours(
         return part.select(F.col(row).cast("long").alias("row"), F.col(column).cast("long").alias("column"), F.size("vector").alias("length"), "id", "vector", "asked")
 
     blocks = dealt(candidates, False).unionAll(dealt(rows.where("asked"), True)).groupBy("row", "column", "length")
-    found = blocks.applyInArrow(_search((longest or 1.0) * (1 + 1e-12), k), "query_id long, id long, score double")
+    found = blocks.applyInArrow(_search(k), "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.llm.chat import escape, format_reply_trees, format_turns, read_learned, read_turns, unescape
-from bazaar.llm.neighbours import chi_square_quantile, nearest_neighbours
+from bazaar.llm.neighbours import chi_square_quantile, nearest_neighbours, search_block
 from bazaar.llm.revisits import canonical_url, resolve_revisits
 
 
@@ -64,6 +64,23 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert abs(chi_square_quantile(0.95, 8) - 15.507) < 0.001
 
 
+@pytest.mark.parametrize("lengths", [(1.0, 1.0), (0.2, 3.0)])
+def test_neighbour_search_measures_a_part_of_clustered_vectors(lengths):
+    random = np.random.default_rng(6)
+    centres = random.standard_normal((50, 32))
+    vectors = centres[random.integers(50, size=4000)] + 0.3 * random.standard_normal((4000, 32))
+    vectors *= random.uniform(*lengths, (4000, 1))
+    ids = np.arange(4000)
+    found = search_block(ids, vectors, ids[::40], vectors[::40], k=10)
+    hits = 0
+    for near in found:
+        scores = (vectors * near.query).sum(axis=1)
+        scores[near.query_id] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10].tolist()) & set(near.ids.tolist()))
+    assert hits >= 0.95 * 10 * len(found)
+    assert sum(near.measured for near in found) < 0.35 * len(found) * len(ids)
+
+
 def test_canonical_urls(spark):
     same = ["HTTP://www.Site.example:80/a/?b=2&utm_source=x&a=1#top", "https://site.example/a?a=1&b=2"]
     urls = spark.createDataFrame([(u,) for u in [*same, None]], "u string").select(canonical_url(F.col("u"))).collect()
