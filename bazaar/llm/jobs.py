@@ -91,9 +91,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, by a model that has seen the labels of three quarters of them."""
     docs = _table(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = _table(spark, root, "labels").select(F.col("doc_id").alias("labelled"), "quality")
-    seen = docs.where(~held_out).join(labels, F.col("doc_id") == F.col("labelled"))
-    model = train_quality_model(seen, F.col("quality"), order=F.xxhash64("doc_id"))
+    model = train_quality_model(docs, _table(spark, root, "labels").where(~held_out))
     found = score_quality(docs, model, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
     return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

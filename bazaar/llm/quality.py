@@ -154,34 +154,43 @@ def fit(x: np.ndarray, label: np.ndarray) -> FactorisationMachine:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labels with the non-zero features of their texts."""
+    """The columns before the text, and the non-zero features of the text."""
     for batch in batches:
         at = 0
-        for table in features(batch.column(1)):
+        for table in features(batch.column("text")):
             row, place = np.nonzero(table)
             offsets = pa.array(np.searchsorted(row, np.arange(len(table) + 1)), pa.int32())
             columns = [
-                batch.column(0).slice(at, len(table)),
+                *batch.slice(at, len(table)).columns[:-1],
                 pa.ListArray.from_arrays(offsets, pa.array(place, pa.int32())),
                 pa.ListArray.from_arrays(offsets, pa.array(table[row, place], pa.float32())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["label", "places", "amounts"])
+            yield pa.RecordBatch.from_arrays(columns, ["label", "draw", "places", "amounts"])
             at += len(table)
 
 
 def train_quality_model(
-    docs: DataFrame, label: Column, text_col: str = "text", order: Column | None = None, sample: int = SAMPLE
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", text_col: str = "text",
+    sample: int = SAMPLE,
 ) -> FactorisationMachine:
-    """Fit the model to at most ``sample`` rows whose ``label`` is 0 or 1.
+    """Fit the model to the texts of at most ``sample`` labels that are 0 or 1.
 
-    ``order`` decides which rows are sampled if there are more, by default a hash of the
-    text. Without labelled rows every text scores one half.
+    The sample is drawn by a hash of the id, before any text is read. Labels without a
+    text are passed over. Without labelled texts every text scores one half.
     """
     use_small_batches(docs.sparkSession)
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    labelled = docs.select(label.cast("int").alias("label"), text.alias("text"), (F.xxhash64(text) if order is None else order).alias("order"))
-    chosen = labelled.where("label in (0, 1)").orderBy("order").limit(sample).select("label", "text")
-    found = chosen.mapInArrow(_rows, "label int, places array<int>, amounts array<float>").toArrow()
+    key = F.col(f"`{id_col}`")
+    drawn = (
+        labels.select(key.alias("labelled"), F.col(f"`{label_col}`").cast("int").alias("label"), F.xxhash64(key).alias("draw"))
+        .where("labelled is not null and label in (0, 1)")
+        .orderBy("draw", "label")
+        .limit(sample)
+    )
+    texts = docs.select(key.alias("id"), F.col(f"`{text_col}`").alias("text"))
+    # The sample bounds what is broadcast, and what the driver gets.
+    chosen = texts.join(F.broadcast(drawn), F.col("id") == F.col("labelled")).select("label", "draw", "text")
+    found = chosen.mapInArrow(_rows, "label int, draw long, places array<int>, amounts array<float>").toArrow()
+    found = found.sort_by("draw")
     x = np.zeros((found.num_rows, FEATURES), dtype=np.float32)
     places = found["places"].combine_chunks()
     row = np.repeat(np.arange(len(x)), places.value_lengths().to_numpy(zero_copy_only=False))

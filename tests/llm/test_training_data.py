@@ -134,11 +134,11 @@ def test_quality_of_unseen_texts(spark):
 
     rows = [(i, text(i % 3 > 0), int(i % 3 > 0)) for i in range(400)] + [(900, None, None), (901, "", None), (902, "z" * 2_000_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").withColumn("score", F.lit("taken"))
-    model = train_quality_model(docs.where("doc_id % 4 != 2"), F.col("quality"))
+    model = train_quality_model(docs, docs.where("doc_id % 4 != 2"))
     found = {r["doc_id"]: r["score"] for r in score_quality(docs, model, keep={"doc_id": F.col("doc_id")}).collect()}
     unseen = [i for i in range(400) if i % 4 == 2]
     assert sum((found[i] >= 0.7) == (i % 3 > 0) for i in unseen) >= 0.95 * len(unseen)
     assert len(found) == 403 and all(0 <= s <= 1 for s in found.values()) and found[900] == found[901]
-    untaught = train_quality_model(docs.where("false"), F.col("quality"))
+    untaught = train_quality_model(docs, docs.where("false"))
     assert {r["score"] for r in score_quality(docs.where("doc_id = 901"), untaught).collect()} == {0.5}
     assert score_quality(docs.where("false"), model).count() == 0
