@@ -47,30 +47,36 @@ def _folded() -> np.ndarray:
     return table
 
 
-def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Stretches of a text column: (row of each n-gram run, its start, folded codes).
+def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Stretches of a text column: (rows in it, where each starts, folded codes, how many of them are its own).
 
-    A stretch holds 256 kB at most; longer texts continue in the next one, which
-    costs them the few n-grams across the cut.
+    A stretch has 256 kB of its own. The letters that follow are there to complete its last
+    n-grams, so that no n-gram is lost or counted twice.
     """
     data, offsets = text_buffer(column)
+
+    def next_letter(at: int) -> int:
+        while at < len(data) and data[at] & 0xC0 == 0x80:
+            at += 1
+        return at
+
     at = 0
     while at < len(data):
-        end = min(at + STRETCH, len(data))
-        while end < len(data) and data[end] & 0xC0 == 0x80:
-            end += 1
-        piece = data[at:end]
+        end = stop = next_letter(min(at + STRETCH, len(data)))
+        for _ in range(max(ORDERS) - 1):
+            stop = next_letter(min(stop + 1, len(data)))
+        piece = data[at:stop]
         codes = _folded()[np.frombuffer(piece.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32)]
         chars = np.zeros(len(piece) + 1, dtype=np.int64)
         np.cumsum((piece & 0xC0) != 0x80, out=chars[1:])
-        rows = np.arange(np.searchsorted(offsets, at, side="right") - 1, np.searchsorted(offsets, end, side="left"))
+        rows = np.arange(np.searchsorted(offsets, at, side="right") - 1, np.searchsorted(offsets, stop, side="left"))
         rows = rows[offsets[rows + 1] > offsets[rows]]
-        yield rows, chars[np.maximum(offsets[rows] - at, 0)], codes
+        yield rows, chars[np.maximum(offsets[rows] - at, 0)], codes, int(chars[end - at])
         at = end
 
 
-def _grams(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the bucket of the n-gram at each position and whether it counts.
+def _grams(codes: np.ndarray, starts: np.ndarray, own: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the bucket of the n-gram at each of the ``own`` first positions and whether it counts.
 
     N-grams of blanks alone, or across two documents, do not count.
     """
@@ -87,8 +93,8 @@ def _grams(codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
             some = some[:-1] | letter[ahead:]
             whole = whole[:-1] & ~border[ahead : len(codes)]
         if order in ORDERS:
-            mixed = (hashed + np.uint32(order)) * np.uint32(0x9E3779B1)
-            yield (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(16), some & whole
+            mixed = ((hashed + np.uint32(order)) * np.uint32(0x9E3779B1))[:own]
+            yield (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77) >> np.uint32(16), (some & whole)[:own]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +107,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 totals.append(np.zeros(BUCKETS + 1, dtype=np.int64))
             totals[known[label]][BUCKETS] += 1
         language = np.array([known[label] for label in labels], dtype=np.int64)
-        for rows, starts, codes in _pieces(batch.column(0)):
+        for rows, starts, codes, own in _pieces(batch.column(0)):
             of = np.repeat(language[rows], np.diff(np.append(starts, len(codes))))
-            for grams, valid in _grams(codes, starts):
+            for grams, valid in _grams(codes, starts, own):
                 for label in np.unique(language[rows]):
                     chosen = grams[valid & (of[: len(grams)] == label)]
                     totals[label][:BUCKETS] += np.bincount(chosen, minlength=BUCKETS)
@@ -144,9 +150,9 @@ def _scorer(model):
         for batch in batches:
             total = np.tile(fitted.log_prior, (batch.num_rows, 1))
             lettered = np.zeros(batch.num_rows, dtype=bool)
-            for rows, starts, codes in _pieces(batch.column(batch.num_columns - 1)):
+            for rows, starts, codes, own in _pieces(batch.column(batch.num_columns - 1)):
                 lettered[rows] |= np.logical_or.reduceat(codes != ord(" "), starts)
-                for grams, valid in _grams(codes, starts):
+                for grams, valid in _grams(codes, starts, own):
                     positions = np.flatnonzero(valid)
                     for at in range(0, len(positions) if width else 0, chunk):
                         part = positions[at : at + chunk]

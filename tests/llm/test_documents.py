@@ -129,6 +129,19 @@ def test_languages_are_told_apart(spark):
     assert all(r["lang_pred"] == (r["lang"] if r["i"] >= 0 else "und") for r in found)
 
 
+def test_a_score_does_not_depend_on_the_rows_around(spark):
+    rows = [("ab ba abba " * 9, "x"), ("ba ab baab é " * 9, "y")]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    short = "abé ba éab"
+    # Made-up fillers that put the cut between two stretches at each place inside the short text.
+    for size in [0, *range((1 << 18) - len(short.encode()) - 1, (1 << 18) + 2)]:
+        table = spark.createDataFrame([("z" * size,), (short,)], "text string").coalesce(1)
+        score = predict_language(table, model).collect()[1]["score"]
+        alone = score if size == 0 else alone
+        assert score == pytest.approx(alone, rel=1e-9)
+
+
+
 def test_fingerprints_keep_their_guarantee(spark):
     pick = random.Random(3)
     text = "".join(pick.choices("abcdef é", k=3000))
