@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import cents_to_units as cents_to_units_expr
-from bazaar.operators import audits, customers, orders, products, quality, sales
+from bazaar.operators import audits, customers, delivery_times, geography, orders, products, quality, retention, reviews, sales
+from bazaar.operators.baskets import products_bought_together as bought_together
 from bazaar.operators.staging import Staging
-from bazaar.plans import refresh, validation
+from bazaar.plans import quarantine, refresh, validation
 from bazaar.plans.models import Warehouse
 from bazaar.session import configure, work_dir
 from bazaar.sources import ingest
@@ -387,3 +388,50 @@ def mart_orders_month_folders(spark: SparkSession, root: str) -> DataFrame:
     mart = _warehouse(spark, root).mart_orders
     path = write_month_folders(mart, f"{work_dir(spark, 'marts')}/mart_orders_by_month")
     return read_table(spark, path, schema=mart.schema).select(*orders.MART_ORDERS_COLUMNS)
+
+
+# Buyers, places and deliveries ----------------------------------------------------
+
+
+def customer_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered orders and revenue per customer state and zip prefix, with a map point."""
+    wh = _warehouse(spark, root)
+    return geography.customer_geography(wh.orders_enriched, wh.staging.customers, wh.raw["geolocation"])
+
+
+def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Freight, distance, delivery time and lateness per route between states."""
+    s = _staging(spark, root)
+    return geography.shipping_lanes(s.order_items, s.orders, s.customers, s.sellers, s.raw["geolocation"])
+
+
+def review_delivery_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Review scores per purchase month, late and on-time deliveries apart."""
+    s = _staging(spark, root)
+    return reviews.review_delivery_scores(s.raw["order_reviews"], s.orders)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first purchase, how many persons buy again in each later month."""
+    s = _staging(spark, root)
+    return retention.customer_retention(s.orders, s.customers)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products delivered in one order, with its lift over chance."""
+    s = _staging(spark, root)
+    return bought_together(s.order_items, s.orders)
+
+
+def delivery_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90% and 95% delivery days of the past year per state and month, from stored summaries."""
+    s = _staging(spark, root)
+    summaries = _published(spark, delivery_times.monthly_delivery_summaries(s.orders, s.customers), "delivery_summaries")
+    return delivery_times.delivery_time_quantiles(summaries)
+
+
+def refresh_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the marts from the rows that keep the rules; returns what was set aside and why."""
+    configure(spark)
+    run = quarantine.refresh_with_quarantine(spark, RawTables.lazy_folder(spark, root), work_dir(spark, "quarantine"))
+    return run.summary()

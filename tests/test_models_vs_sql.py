@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from bazaar import jobs
-from bazaar.operators import customers_sql, orders_sql, products_sql, quality_sql, sales_sql, staging_sql
+from bazaar.operators import behaviour_sql, customers_sql, geography_sql, orders_sql, products_sql, quality_sql, sales_sql, staging_sql
 from tests.conftest import assert_same_rows, duck_with_views, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -47,6 +47,11 @@ CASES = {
     "open_orders": (jobs.open_orders, sales_sql.OPEN_ORDERS),
     "payment_item_reconciliation": (jobs.payment_item_reconciliation, sales_sql.PAYMENT_ITEM_RECONCILIATION),
     "cents_to_units": (jobs.cents_to_units, sales_sql.CENTS_TO_UNITS),
+    "customer_geography": (jobs.customer_geography, geography_sql.CUSTOMER_GEOGRAPHY),
+    "shipping_lanes": (jobs.shipping_lanes, geography_sql.SHIPPING_LANES),
+    "review_delivery_scores": (jobs.review_delivery_scores, behaviour_sql.REVIEW_DELIVERY_SCORES),
+    "customer_retention": (jobs.customer_retention, behaviour_sql.CUSTOMER_RETENTION),
+    "products_bought_together": (jobs.products_bought_together, behaviour_sql.PRODUCTS_BOUGHT_TOGETHER),
     "dq_source_rules": (jobs.dq_source_rules, quality_sql.DQ_SOURCE_RULES),
     "dq_staging_rules": (jobs.dq_staging_rules, quality_sql.DQ_STAGING_RULES),
     "dq_intermediate_rules": (jobs.dq_intermediate_rules, quality_sql.DQ_INTERMEDIATE_RULES),
