@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import cents_to_units as cents_to_units_expr
-from bazaar.operators import audits, customers, delivery_times, geography, orders, products, quality, retention, reviews, sales
+from bazaar.operators import audits, customers, delivery_times, geography, late_risk, orders, products, quality, retention, reviews, sales
 from bazaar.operators.baskets import products_bought_together as bought_together
 from bazaar.operators.staging import Staging
 from bazaar.plans import quarantine, refresh, validation
@@ -411,6 +411,19 @@ def review_delivery_scores(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_delivery_scores(s.raw["order_reviews"], s.orders)
 
 
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """The words that mark bad reviews, per product category."""
+    s = _staging(spark, root)
+    return reviews.complaint_words(s.raw["order_reviews"], s.order_items, s.products)
+
+
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of a late delivery for every order of the latest 90 days."""
+    s = _staging(spark, root)
+    facts = _published(spark, late_risk.purchase_facts(s.orders, s.order_items, s.customers, s.sellers), "purchase_facts")
+    return late_risk.late_delivery_risk(facts)
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per month of first purchase, how many persons buy again in each later month."""
     s = _staging(spark, root)

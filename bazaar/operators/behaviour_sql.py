@@ -52,7 +52,7 @@ COMPLAINT_WORDS = f"""
              SELECT row_number() OVER () AS review, order_id, review_score::INTEGER <= 2 AS low,
                     list_distinct(list_transform(regexp_extract_all(
                         concat_ws(' ', review_comment_title, review_comment_message), '\\p{{L}}[\\p{{L}}\\p{{M}}]*'),
-                        w -> nfc_normalize(lower(w)))) AS words
+                        lambda w: nfc_normalize(lower(w)))) AS words
              FROM order_reviews),
          placed AS (
              SELECT DISTINCT r.review, r.low, r.words, p.category_portuguese

@@ -44,8 +44,8 @@ def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> C
     """Distance between two points in degrees, by the haversine formula."""
     lat1, lng1, lat2, lng2 = (F.radians(c) for c in (lat1, lng1, lat2, lng2))
     half = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lng2 - lng1) / 2), 2)
-    # Rounding can lift the root of opposite points above 1.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+    # Rounding can lift the value of opposite points above 1.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))
 
 
 def customer_geography(enriched: DataFrame, stg_customers: DataFrame, geolocation: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ SHIPPING_LANES = f"""
            count(*) FILTER (WHERE is_late_delivery)::BIGINT AS late_items,
            (((20000 * count(*) FILTER (WHERE is_late_delivery) + count(*)) // (2 * count(*)))::DOUBLE / 100)
                ::DECIMAL(5,2) AS late_pct,
-           avg(2 * 6371 * asin(least(1, sqrt(
+           avg(2 * 6371 * asin(sqrt(
                pow(sin(radians(b.latitude - a.latitude) / 2), 2)
                + cos(radians(a.latitude)) * cos(radians(b.latitude))
-                 * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS avg_distance_km
+                 * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS avg_distance_km
     FROM ({STG_ORDER_ITEMS}) i
     JOIN ({INT_ORDERS_ENRICHED}) o ON i.order_id = o.order_id AND o.order_status = 'delivered'
     LEFT JOIN (SELECT *, {_PREFIX.format('seller_zip_code_prefix')} AS prefix FROM ({STG_SELLERS})) s

@@ -50,6 +50,7 @@ CASES = {
     "customer_geography": (jobs.customer_geography, geography_sql.CUSTOMER_GEOGRAPHY),
     "shipping_lanes": (jobs.shipping_lanes, geography_sql.SHIPPING_LANES),
     "review_delivery_scores": (jobs.review_delivery_scores, behaviour_sql.REVIEW_DELIVERY_SCORES),
+    "complaint_words": (jobs.complaint_words, behaviour_sql.COMPLAINT_WORDS),
     "customer_retention": (jobs.customer_retention, behaviour_sql.CUSTOMER_RETENTION),
     "products_bought_together": (jobs.products_bought_together, behaviour_sql.PRODUCTS_BOUGHT_TOGETHER),
     "dq_source_rules": (jobs.dq_source_rules, quality_sql.DQ_SOURCE_RULES),

@@ -161,6 +161,31 @@ COLUMNS = {
         "table_name string, row_count bigint, distinct_rows bigint, duplicate_groups bigint, extra_rows "
         "bigint"
     ),
+    "customer_geography": (
+        "customer_state string, zip_code_prefix string, total_orders bigint, total_revenue decimal(30,2), "
+        "latitude double, longitude double"
+    ),
+    "shipping_lanes": (
+        "seller_state string, customer_state string, items bigint, avg_freight double, avg_delivery_days "
+        "double, late_items bigint, late_pct decimal(5,2), avg_distance_km double"
+    ),
+    "review_delivery_scores": (
+        "order_month string, is_late_delivery boolean, reviews bigint, avg_review_score double, low_scores "
+        "bigint, low_score_pct decimal(5,2)"
+    ),
+    "complaint_words": "category_portuguese string, word string, reviews bigint, low_reviews bigint, lift double",
+    "customer_retention": (
+        "cohort_month string, months_since_first int, cohort_persons bigint, active_persons bigint, "
+        "retention_pct decimal(5,2)"
+    ),
+    "products_bought_together": (
+        "product_a string, product_b string, orders_together bigint, orders_a bigint, orders_b bigint, lift double"
+    ),
+    "delivery_time_quantiles": (
+        "customer_state string, order_month string, deliveries bigint, median_days int, p90_days int, p95_days int"
+    ),
+    "late_delivery_risk": "order_id string, late_probability double",
+    "refresh_with_quarantine": "table_name string, reason string, row_key string, rows bigint",
 }
 
 
