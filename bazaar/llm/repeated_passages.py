@@ -1,10 +1,15 @@
-"""Removal of passages that an earlier document already has, by windows around shared anchors.
+"""Removal of passages that an earlier document already has, by relative Lempel-Ziv parsing.
 
 Anchors are word sequences chosen by their hash alone, such that every passage of
-``window`` words holds one, and equal passages hold the same. The windows around an
-anchor are compared by hash with those of the earliest document that has it. Windows
-that this document lacks are looked up among all other documents' remainders before
-they count as new.
+``window`` words holds one, and equal passages hold the same. The earliest document with
+an anchor gives the reference block for it. Every other document's stretch around that
+anchor is parsed against the block: a factor starts where the block has the next window
+of words and goes on, word by word in both, as far as they agree. What lies between
+factors is not in the block; those windows are looked up among all other documents'
+remainders before they count as new.
+
+A document is its id and its text, so rows that repeat an id with another text are
+judged apart.
 """
 
 from __future__ import annotations
@@ -20,9 +25,6 @@ from pyspark.sql import functions as F
 from bazaar.llm.storage import stored, use_small_batches
 from bazaar.llm.words import sequence_hashes, sliding_min, word_hashes
 
-# Bytes kept of each window's hash; the 64-bit anchor that goes with it is compared too.
-KEPT_BYTES = 5
-
 
 def _anchored(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of one document, the hash of its anchor and of the window."""
@@ -38,75 +40,92 @@ def _runs(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index(window: int):
+    """The anchors of each document: (anchor, id, key, body), where equal words have equal bodies."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, first = word_hashes(batch.column(1), fold_case=False)
-            ids, anchors, bodies = [], [], []
-            for doc, start, end in zip(batch.column(0).to_pylist(), first[:-1], first[1:], strict=True):
+            words, first = word_hashes(batch.column("text"), fold_case=False)
+            found: list[list[np.ndarray]] = [[], [], [], []]
+            docs = zip(batch.column("id").to_pylist(), batch.column("key").to_pylist(), first[:-1], first[1:], strict=True)
+            for doc, key, start, end in docs:
                 if end - start < window:
                     continue
                 own = np.unique(_anchored(words[start:end], window)[0])
                 body = int.from_bytes(hashlib.blake2b(words[start:end].tobytes(), digest_size=8).digest(), "little", signed=True)
-                ids.append(np.full(len(own), doc, dtype=np.int64))
-                bodies.append(np.full(len(own), body, dtype=np.int64))
-                anchors.append(own.view(np.int64))
-            if ids:
-                columns = [pa.array(np.concatenate(x)) for x in (anchors, ids, bodies)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "id", "body"])
+                found[0].append(own.view(np.int64))
+                for column, value in zip(found[1:], (doc, key, body), strict=True):
+                    column.append(np.full(len(own), value, dtype=np.int64))
+            if found[0]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found], ["anchor", "id", "key", "body"])
 
     return run
 
 
-def _blocks(window: int):
-    """The windows at the anchors in question: (anchor, id, start, hashes cut to KEPT_BYTES each)."""
+STRETCHES = "anchor long, id long, key long, start int, hashes binary"
+
+
+def _stretches(window: int):
+    """The windows at the anchors in question, as 64-bit hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, first = word_hashes(batch.column(1), fold_case=False)
+            words, first = word_hashes(batch.column("text"), fold_case=False)
             out: list[tuple] = []
-            for i, doc in enumerate(batch.column(0).to_pylist()):
+            for i, (doc, key) in enumerate(zip(batch.column("id").to_pylist(), batch.column("key").to_pylist(), strict=True)):
                 anchors, hashes = _anchored(words[first[i] : first[i + 1]], window)
-                wanted = np.sort(batch.column(2)[i].values.to_numpy(zero_copy_only=False).view(np.uint64))
+                wanted = np.sort(batch.column("anchors")[i].values.to_numpy(zero_copy_only=False).view(np.uint64))
                 starts, ends = _runs(anchors)
                 for start, end in zip(starts, ends, strict=True):
                     at = np.searchsorted(wanted, anchors[start])
                     if at < len(wanted) and wanted[at] == anchors[start]:
-                        cut = hashes[start:end].view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES]
-                        out.append((int(anchors[start : start + 1].view(np.int64)[0]), doc, int(start), cut.tobytes()))
-            columns = list(zip(*out, strict=True)) or [[], [], [], []]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                        out.append((int(anchors[start : start + 1].view(np.int64)[0]), doc, key, int(start), hashes[start:end].tobytes()))
+            columns = list(zip(*out, strict=True)) or [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "id", "start", "hashes"]
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "id", "key", "start", "hashes"]
             )
 
     return run
 
 
-def _numbers(hashes: bytes) -> np.ndarray:
-    padded = np.zeros((len(hashes) // KEPT_BYTES, 8), dtype=np.uint8)
-    padded[:, :KEPT_BYTES] = np.frombuffer(hashes, dtype=np.uint8).reshape(-1, KEPT_BYTES)
-    return padded.view(np.int64).reshape(-1)
+def factorise(own: np.ndarray, block: np.ndarray) -> list[tuple[int, int, int]]:
+    """Greedy parse of one sequence against another: (start, end, place in the block).
+
+    Stretches that the block lacks have place -1.
+    """
+    order = np.argsort(block, kind="stable")
+    at = order[np.minimum(np.searchsorted(block[order], own), len(block) - 1)]
+    place = np.where(block[at] == own, at, -1)
+    known = np.append(np.flatnonzero(place >= 0), len(own))
+    found, start = [], 0
+    while start < len(own):
+        if place[start] < 0:
+            end = int(known[np.searchsorted(known, start)])
+        else:
+            length = min(len(own) - start, len(block) - place[start])
+            differs = own[start : start + length] != block[place[start] : place[start] + length]
+            end = start + (int(differs.argmax()) if differs.any() else length)
+        found.append((start, int(end), int(place[start])))
+        start = end
+    return found
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Factors found in the reference block, and the windows left at their boundaries.
+    """Factors of each stretch against the reference block of its anchor.
 
-    Rows: (id, start, end) of windows that the block has, with null ``rest``; or the
-    windows it lacks, with their hashes in ``rest``.
+    Rows: (id, key, start, end) of windows that the block has, with null ``rest``; or the
+    windows between factors, with their hashes in ``rest``.
     """
     for batch in batches:
         out: list[tuple] = []
-        for anchor, doc, start, own, reference in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-            windows = _numbers(own)
-            found = np.isin(windows, np.concatenate([_numbers(r) for r in reference]))
-            edges = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-            for lo, hi in zip(edges, np.append(edges[1:], len(found)), strict=True):
-                rest = None if found[lo] else windows[lo:hi].tolist()
-                out.append((anchor, doc, int(start + lo), int(start + hi), rest))
-        columns = list(zip(*out, strict=True)) or [[], [], [], [], []]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+        for anchor, doc, key, start, own, reference in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            windows = np.frombuffer(own, dtype=np.int64)
+            for lo, hi, place in factorise(windows, np.frombuffer(b"".join(reference), dtype=np.int64)):
+                out.append((anchor, doc, key, start + lo, start + hi, windows[lo:hi].tolist() if place < 0 else None))
+        columns = list(zip(*out, strict=True)) or [[]] * 6
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "id", "start", "end", "rest"]
+            [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "id", "key", "start", "end", "rest"]
         )
 
 
@@ -146,34 +165,37 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     another. A row without an id keeps its words and is no one's reference.
     """
     use_small_batches(docs.sparkSession)
-    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    index = source.where("id IS NOT NULL").mapInArrow(_index(window), "anchor long, id long, body long")
+    text = F.col(f"`{text_col}`")
+    # Rows that repeat an id are told apart by their text.
+    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    index = source.where("id IS NOT NULL").mapInArrow(_index(window), "anchor long, id long, key long, body long")
     index = stored(index, "anchors")
     # Of documents with the same words only the first is parsed; the others go as a whole.
-    documents = index.select("id", "body").distinct()
+    documents = index.select("id", "key", "body").distinct()
     firsts = documents.groupBy("body").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = documents.join(firsts, "body").where("id != first").select("id").distinct()
+    copies = documents.join(firsts, "body").where("id != first").select("id", "key").distinct()
     blocks = index.groupBy("anchor").agg(F.min("body").alias("a"), F.max("body").alias("b"))
     blocks = blocks.where("a != b").select("anchor")
-    shared = index.join(blocks, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    shared = shared.join(copies, "id", "left_anti")
+    shared = index.join(blocks, "anchor").groupBy("id", "key").agg(F.collect_set("anchor").alias("anchors"))
+    shared = shared.join(copies, ["id", "key"], "left_anti")
 
-    windows = source.join(shared, "id").select("id", "text", "anchors")
-    windows = stored(windows.mapInArrow(_blocks(window), "anchor long, id long, start int, hashes binary"), "windows")
+    windows = source.join(shared, ["id", "key"]).select("id", "key", "text", "anchors")
+    windows = stored(windows.mapInArrow(_stretches(window), STRETCHES), "windows")
     holders = windows.groupBy("anchor").agg(F.min("id").alias("first"))
     reference = windows.join(holders, "anchor").where("id = first").groupBy("anchor", "first")
     reference = reference.agg(F.collect_set("hashes").alias("reference"))
-    parsed = windows.join(reference, "anchor").where("id > first").select("anchor", "id", "start", "hashes", "reference")
-    parsed = stored(parsed.mapInArrow(_parse, "anchor long, id long, start int, end int, rest array<long>"), "factors")
-    rest = parsed.where("rest IS NOT NULL").select("anchor", "id", "start", F.posexplode("rest").alias("offset", "hash"))
+    parsed = windows.join(reference, "anchor").where("id > first").select("anchor", "id", "key", "start", "hashes", "reference")
+    kinds = "anchor long, id long, key long, start int, end int, rest array<long>"
+    parsed = stored(parsed.mapInArrow(_parse, kinds), "factors")
+    rest = parsed.where("rest IS NOT NULL").select("anchor", "id", "key", "start", F.posexplode("rest").alias("offset", "hash"))
     earliest = rest.groupBy("anchor", "hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     more = rest.join(earliest.drop("last"), ["anchor", "hash"]).where("id > first")
-    more = more.select("id", (F.col("start") + F.col("offset")).alias("start")).withColumn("end", F.col("start") + 1)
-    spans = parsed.where("rest IS NULL").select("id", "start", "end").unionAll(more)
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    more = more.select("id", "key", (F.col("start") + F.col("offset")).alias("start")).withColumn("end", F.col("start") + 1)
+    spans = parsed.where("rest IS NULL").select("id", "key", "start", "end").unionAll(more)
+    spans = spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marks = spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     return (
-        source.join(marks, "id", "left")
+        source.join(marks, ["id", "key"], "left")
         .select("id", "text", "copy", "spans")
         .mapInArrow(_remove(window), "id long, n_words long, n_removed long, kept_text string")
         .withColumnRenamed("id", id_col)

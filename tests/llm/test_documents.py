@@ -18,7 +18,7 @@ from bazaar.llm.language import predict_language, train_language_model
 from bazaar.llm.mixing import fit_mixture, probabilities, rake, sample_mixture
 from bazaar.llm.near_duplicates import near_duplicates
 from bazaar.llm.private_data import assign_surrogates, draw_surrogate, find_entities, luhn_digit, replace_private_data
-from bazaar.llm.repeated_passages import remove_repeated_passages
+from bazaar.llm.repeated_passages import factorise, remove_repeated_passages
 from bazaar.llm.storage import stored
 from bazaar.llm.tokens import Codec, decode_tokens, default_tokenizer, encode_texts
 
@@ -246,3 +246,17 @@ def test_empty_tables_give_empty_results(spark):
         sample_mixture(docs, fit_mixture(docs)),
     ]
     assert [df.count() for df in found] == [0] * 6
+
+
+def test_passages_of_repeated_ids_are_judged_by_text(spark):
+    pick = random.Random(9)
+    passage, other, own = (" ".join(pick.choices("abcdefghij", k=n)) for n in (60, 70, 80))
+    rows = [(1, passage), (2, "short"), (2, f"x {passage}"), (3, f"{passage} y"), (3, own), (3, own), (4, other), (4, f"{other} {own}")]
+    found = sorted((r["doc_id"], r["kept_text"]) for r in remove_repeated_passages(_docs(spark, rows)).collect())
+    assert found == sorted([(1, passage), (2, "short"), (2, "x"), (3, "y"), (3, own), (3, own), (4, other), (4, other)])
+
+
+def test_factors_are_greedy_and_cover_what_the_block_has():
+    block = np.array([1, 2, 3, 4, 9, 2, 7])
+    assert factorise(np.array([2, 3, 4, 8, 8, 2, 7, 1]), block) == [(0, 3, 1), (3, 5, -1), (5, 6, 1), (6, 7, 6), (7, 8, 0)]
+    assert factorise(block, block) == [(0, 7, 0)] and factorise(np.array([5]), block) == [(0, 1, -1)]
