@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.llm.storage import use_small_batches
 from bazaar.llm.words import text_buffer
@@ -184,6 +185,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     use_small_batches(docs.sparkSession)
     columns = [c.alias(name) for name, c in (keep or {}).items()]
     chosen = docs.select(*columns, F.col(f"`{text_col}`").alias("text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields)
+    schema = T.StructType([*chosen.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     matrix = docs.sparkSession.sparkContext.broadcast(model)
-    return chosen.mapInArrow(_scorer(matrix), f"{schema}, lang_pred string, score double")
+    return chosen.mapInArrow(_scorer(matrix), schema)

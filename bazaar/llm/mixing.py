@@ -18,6 +18,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bazaar.llm.storage import stored, use_small_batches
 from bazaar.llm.words import mix, word_hashes
@@ -285,23 +286,25 @@ def sample_mixture(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", se
     docs = docs.drop(*new)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col("text")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     names = docs.columns
-    text = names.index("text")
     centres, languages, factors = mixture.centres, mixture.languages, mixture.factors
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, vectors = _features(batch.column(text))
+            row, text, langs, drawn, of_source = batch.columns
+            counts, vectors = _features(text)
             topics = _nearest(vectors, centres)
-            langs, drawn, of_source = batch.columns[-3:]
             wanted = np.ones(batch.num_rows)
             for i, (lang, factor) in enumerate(zip(langs.to_pylist(), of_source.to_pylist(), strict=True)):
                 if counts[i] and factor is not None and lang in languages:
                     wanted[i] = min(1.0, factor * factors[languages[lang] * TOPICS + topics[i]])
             made = [pa.array(topics, pa.int32()), pa.array(counts, pa.int64()), pa.array(wanted), pa.array(drawn.to_numpy() < wanted)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], *made], [*names, *new])
+            yield pa.RecordBatch.from_arrays([row, text, *made], ["row", "text", *new])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     source, lang = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("source", "lang"))
-    known = mixture.sources.select(F.col("source").alias("_source"), F.col("factor").alias("_factor"))
-    marked = docs.withColumns({"_lang": lang, "_draw": draw}).join(known, source == F.col("_source"), "left").drop("_source")
-    return marked.mapInArrow(choose, f"{schema}, topic int, n_words long, probability double, kept boolean")
+    # The other columns of the documents travel as one, so none of their names can clash.
+    row = F.struct(*[F.col(f"`{c}`") for c in names if c != "text"]).alias("row")
+    packed = docs.select(row, F.col("text"), source.alias("of"), lang.alias("lang"), draw.alias("draw"))
+    marked = packed.join(mixture.sources, F.col("of") == F.col("source"), "left").select("row", "text", "lang", "draw", "factor")
+    made = T.StructType.fromDDL("topic int, n_words long, probability double, kept boolean")
+    chosen = marked.mapInArrow(choose, T.StructType([marked.schema["row"], marked.schema["text"], *made]))
+    return chosen.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in names], *new)

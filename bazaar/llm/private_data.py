@@ -2,7 +2,8 @@
 
 Detected entities (addresses, numbers, secrets, names of persons) are collected over
 the whole corpus, so an entity gets the same surrogate wherever it appears, in
-whatever format it is written. Surrogates come from a keyed hash and keep type,
+whatever format it is written. A part of a name stands for the person last called so in
+full in the same text, and gets that part of the surrogate. Surrogates come from a keyed hash and keep type,
 format, script and gender. A surrogate that two entities would share, or that is a
 real entity of the corpus, is drawn again until all are distinct.
 """
@@ -43,6 +44,7 @@ _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-ЯЁ
 _GIVEN = "|".join(sorted({n for names in GIVEN_NAMES.values() for n in names}))
 _TITLED = "|".join(t for titles in TITLES.values() for t in titles)
 PERSON = re.compile(rf"(?=[A-ZА-Я])\b(?:(?P<title>{_TITLED})\b\.?[ ](?P<titled>{_NAME}(?:[ ]{_NAME})?)|(?P<named>(?:{_GIVEN})[ ]{_NAME}))")
+NAME = re.compile(rf"\b{_NAME}\b")
 NUMBER = re.compile(
     r"(?=[+(\d])(?<![\w.])(?:"
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
@@ -57,9 +59,41 @@ SECRET = re.compile(r"[=:]\s{0,3}[\"']?(?P<secret>[A-Za-z0-9_/+-]{16,})")
 SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\"']?\s{0,3}$")
 # Fewer digits after a plus sign are an amount, such as "+250 points".
 PHONE_DIGITS = 7
+# Country code that numbers of this length may start with or leave out.
+NATIONAL_DIGITS, OWN_CODE = 10, "1"
 BARE_SECRET = re.compile(r"AKIA[A-Z0-9]{16}\b")
 
 
+def _find_persons(text: str) -> list[tuple[int, int, str, str]]:
+    """Mentions of persons; ``value`` is the fullest name that the text has given by then."""
+    named = {}
+    for m in PERSON.finditer(text):
+        group = "titled" if m["titled"] else "named"
+        gender = GENDERS.get(m["title"] or "") or GENDERS.get(m[group].split(" ")[0], "")
+        named[m.start(group)] = (m.end(group), m[group], gender)
+    if not named:
+        return []
+    found, known, end = [], {}, 0
+    for m in NAME.finditer(text):
+        if m.start() < end:
+            continue
+        if m.start() in named:
+            end, name, gender = named[m.start()]
+            kind = f"person/{'cyrillic' if name[0] >= 'А' else 'latin'}/{gender}"
+            earlier = known.get(name.split(" ")[-1])
+            same = earlier and (name == earlier[1] or " " not in name)
+            if same and (not gender or earlier[0].endswith(("/", kind[-1]))):
+                kind, name = earlier
+            for word in name.split(" "):
+                known[word] = (kind, name)
+        elif m[0] in known:
+            end, (kind, name) = m.end(), known[m[0]]
+        else:
+            continue
+        found.append((m.start(), end, kind, name))
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Entities of a text from left to right, none overlapping: (start, end, kind, value).
 
@@ -80,14 +114,11 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     for m in NUMBER.finditer(text):
         kind = m.lastgroup
         value = m[0] if kind == "ip" else re.sub(r"\D", "", m[0])
-        if kind != "phone" or len(value) >= PHONE_DIGITS:
+        if kind == "phone" and len(value) == NATIONAL_DIGITS + 1:
+            value = value.removeprefix(OWN_CODE)
+        if (kind != "phone" or len(value) >= PHONE_DIGITS) and (kind != "card" or luhn_digit(value[:-1]) == value[-1]):
             found.append((*m.span(), kind, value))
-    for m in PERSON.finditer(text):
-        group = "titled" if m["titled"] else "named"
-        name = m[group]
-        script = "cyrillic" if name[0] >= "А" else "latin"
-        gender = GENDERS.get(m["title"] or "") or GENDERS.get(name.split(" ")[0], "")
-        found.append((*m.span(group), f"person/{script}/{gender}", name))
+    found += _find_persons(text)
     chosen, end = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:
@@ -152,10 +183,14 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     return _alike(value + "0" * extra, stream, 6 if re.fullmatch(r"[0-9a-fA-F]+", value) else 26)
 
 
-def write_like(mention: str, kind: str, surrogate: str) -> str:
+def write_like(mention: str, kind: str, surrogate: str, value: str) -> str:
     """A surrogate in the format of the mention that it replaces."""
+    if kind.startswith("person/") and mention != value:
+        return surrogate.split(" ")[0 if value.startswith(f"{mention} ") else -1]
     if kind in ("card", "phone", "national"):
-        digits = iter(surrogate)
+        # A country code that the value leaves out stays as written.
+        written = [c for c in mention if c.isdigit()]
+        digits = iter("".join(written[: len(written) - len(value)]) + surrogate)
         return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     if kind == "email" and mention.isupper():
         return surrogate.upper()
@@ -181,7 +216,7 @@ def _replace(texts: pa.Array, entities: pa.Array) -> pa.Array:
     for text, found in zip(texts, entities, strict=True):
         text, parts, at = text.as_py(), [], 0
         for e in sorted(found.as_py() or (), key=lambda e: e["start"]):
-            parts += [text[at : e["start"]], write_like(text[e["start"] : e["end"]], e["kind"], e["surrogate"])]
+            parts += [text[at : e["start"]], write_like(text[e["start"] : e["end"]], e["kind"], e["surrogate"], e["value"])]
             at = e["end"]
         out.append("".join([*parts, text[at:]]) if parts else text)
     return pa.array(out, pa.string())
@@ -230,11 +265,12 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
     mentions = source.mapInArrow(_detect, "id long, digest long, start int, end int, kind string, value string")
     mentions = stored(mentions.distinct(), "mentions")
     surrogates = assign_surrogates(mentions.select("kind", "value"), key)
-    entity = F.struct("start", "end", "kind", "surrogate")
-    found = mentions.join(surrogates, ["kind", "value"]).groupBy("id", "digest").agg(F.collect_list(entity).alias("_entities"))
-    found = found.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "_entities")
-    same = docs[id_col].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_digest"])
-    joined = docs.join(found, same, "left")
-    return joined.withColumns(
-        {text_col: _replace(text, F.col("_entities")), "n_replaced": F.coalesce(F.size("_entities"), F.lit(0))}
-    ).drop("_id", "_digest", "_entities")
+    entity = F.struct("start", "end", "kind", "surrogate", "value")
+    found = mentions.join(surrogates, ["kind", "value"]).groupBy("id", "digest").agg(F.collect_list(entity).alias("entities"))
+    # The columns of the documents travel as one, so none of their names can clash.
+    rows = docs.drop("n_replaced")
+    packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
+    same = packed["row"][id_col].cast("long").eqNullSafe(found["id"]) & (F.xxhash64(packed["row"][text_col]) == found["digest"])
+    replaced = _replace(F.col("row")[text_col], F.col("entities")).alias(text_col)
+    columns = [replaced if c == text_col else F.col("row")[c].alias(c) for c in rows.columns]
+    return packed.join(found, same, "left").select(*columns, F.coalesce(F.size("entities"), F.lit(0)).alias("n_replaced"))
