@@ -8,6 +8,7 @@ the last one returns their tokens.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,41 +20,52 @@ from bazaar.llm.private_data import replace_private_data
 from bazaar.llm.storage import stored
 from bazaar.llm.tokens import encode_texts
 
-# The secret that surrogates are drawn with; set one to keep them from being guessed.
+# The secret that surrogates are drawn with. Set one to get the same surrogates in every run;
+# without it each run draws its own and forgets it.
 KEY_VARIABLE = "CORPUS_SURROGATE_KEY"
+# A prediction replaces the label of a text of this many characters if it is this sure.
+SURE, LEAST_CHARS = 0.9999, 200
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without a letter; name the language of those that lack a label.
+    """Drop texts without a letter; name the language of the others.
 
-    If no document has a label, there is nothing to learn from: languages stay
+    A label stays unless the text is long enough to tell and the model is sure of another
+    language. If no document has a label, there is nothing to learn from: languages stay
     unnamed and only texts without letters go.
     """
     model = train_language_model(docs)
-    keep = {name: F.col(f"`{name}`") for name in docs.columns if name != "text"}
-    found = predict_language(docs, model, keep=keep)
+    rest = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    found = predict_language(docs, model, keep={"row": rest})
     lettered = F.col("text").rlike(r"\p{L}") if not model.languages else F.col("lang_pred") != UNDETERMINED
-    named = F.coalesce("lang", F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred")))
-    return found.where(lettered).withColumn("lang", named).select(docs.columns)
+    sure = (F.col("score") >= SURE) & (F.length("text") >= LEAST_CHARS)
+    lang = F.when(sure | F.col("row.lang").isNull(), F.nullif("lang_pred", F.lit(UNDETERMINED))).otherwise(F.col("row.lang"))
+    named = {"text": F.col("text"), "lang": lang}
+    columns = [named.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    return found.where(lettered).select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the row with the smallest id of each group of texts that share 80% of their five-word shingles.
 
-    Texts are told apart by their hash, since an id may repeat with another text.
+    Equal texts are one text, of which the first row is looked at. Texts get numbers of
+    their own, since an id may repeat with another text.
     """
-    row = F.struct("doc_id", *[F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")], "text")
-    texts = docs.groupBy(F.xxhash64("text").alias("_text")).agg(F.min(row).alias("row")).select("_text", "row.*")
-    texts = stored(texts, "distinct-texts")
-    groups = near_duplicates(texts, id_col="_text").select("_text", "component_id")
-    first = F.min(F.struct("doc_id", "_text")).alias("first")
-    kept = texts.select("doc_id", "_text").join(groups, "_text").groupBy("component_id").agg(first).select("first._text")
-    return texts.join(kept, "_text", "left_semi").select(docs.columns)
+    row = F.struct("doc_id", *[F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")])
+    # Grouped by two hashes of 64 bits: a text stands for another only if both agree.
+    key = [F.xxhash64("text").alias("first_hash"), F.xxhash64(F.lit(1), F.reverse("text")).alias("second_hash")]
+    texts = docs.groupBy(*key).agg(F.min(F.struct(row.alias("row"), "text")).alias("found"))
+    texts = stored(texts.select(F.monotonically_increasing_id().alias("number"), "found.*"), "distinct-texts")
+    groups = near_duplicates(texts, id_col="number").select("number", "component_id")
+    first = F.min(F.struct("doc_id", "number")).alias("first")
+    kept = texts.select("row.doc_id", "number").join(groups, "number").groupBy("component_id").agg(first).select("first.number")
+    columns = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
+    return texts.join(kept, "number", "left_semi").select(*columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    replaced = replace_private_data(docs, key=os.environ.get(KEY_VARIABLE, "corpus"))
+    replaced = replace_private_data(docs, key=os.environ.get(KEY_VARIABLE) or secrets.token_hex(32))
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
