@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions import cents_to_units as cents_to_units_expr
-from bazaar.operators import audits, customers, delivery_times, geography, late_risk, orders, products, quality, retention, reviews, sales
+from bazaar.operators import audits, customers, delivery_times, demand, geography, late_risk, orders, products, quality, retention, reviews, sales
 from bazaar.operators.baskets import products_bought_together as bought_together
 from bazaar.operators.staging import Staging
 from bazaar.plans import quarantine, refresh, validation
@@ -424,6 +424,12 @@ def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
     return late_risk.late_delivery_risk(facts)
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected units per category in each of the latest eight weeks, from the weeks before them."""
+    s = _staging(spark, root)
+    return demand.demand_forecast(demand.weekly_units(s.orders, s.order_items, s.products), s.orders)
+
+
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per month of first purchase, how many persons buy again in each later month."""
     s = _staging(spark, root)

@@ -184,6 +184,7 @@ COLUMNS = {
     "delivery_time_quantiles": (
         "customer_state string, order_month string, deliveries bigint, median_days int, p90_days int, p95_days int"
     ),
+    "demand_forecast": "order_week date, category_portuguese string, expected_units double",
     "late_delivery_risk": "order_id string, late_probability double",
     "refresh_with_quarantine": "table_name string, reason string, row_key string, rows bigint",
 }
