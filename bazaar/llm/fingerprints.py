@@ -17,7 +17,8 @@ from pyspark.sql.types import DoubleType, StringType
 from bazaar.llm.words import sliding_min
 
 GRAM = 16
-WINDOW = 85
+# Small enough that a text of a few words has several chosen grams, and stays alike when a part is edited.
+WINDOW = 20
 GUARANTEE = GRAM + WINDOW - 1
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
-from bazaar.llm.fingerprints import GUARANTEE, fingerprint, likeness, winnow
+from bazaar.llm import adjacent
+from bazaar.llm.adjacent import with_next_text
+from bazaar.llm.fingerprints import GRAM, GUARANTEE, WINDOW, fingerprint, likeness, winnow
 from bazaar.llm.language import predict_language, train_language_model
 from bazaar.llm.mixing import fit_mixture, probabilities, rake, sample_mixture
 from bazaar.llm.near_duplicates import near_duplicates
@@ -260,3 +262,32 @@ def test_factors_are_greedy_and_cover_what_the_block_has():
     block = np.array([1, 2, 3, 4, 9, 2, 7])
     assert factorise(np.array([2, 3, 4, 8, 8, 2, 7, 1]), block) == [(0, 3, 1), (3, 5, -1), (5, 6, 1), (6, 7, 6), (7, 8, 0)]
     assert factorise(block, block) == [(0, 7, 0)] and factorise(np.array([5]), block) == [(0, 1, -1)]
+
+
+def test_short_texts_stay_alike_when_a_quarter_is_edited(spark):
+    pick = random.Random(12)
+    made = ["".join(pick.choices("abcdefgh ", k=size)) for size in (60, 100, 200) for _ in range(60)]
+    pairs = spark.createDataFrame([(t, t[: -len(t) // 4] + "z" * (len(t) // 4)) for t in made], "a string, b string")
+    found = pairs.select(likeness(fingerprint("a"), fingerprint("b")).alias("near")).toPandas()["near"]
+    assert (found > 0).mean() >= 0.98 and found.mean() > 0.4
+
+
+def test_chosen_grams_are_the_rightmost_smallest_of_each_window():
+    text = "".join(random.Random(13).choices("ab", k=300))
+    # The hash of every gram, by fingerprinting it alone.
+    ranks = [int(winnow(text[i : i + GRAM])[0] >> np.uint64(32)) for i in range(len(text) - GRAM + 1)]
+    windows = [range(i, i + WINDOW) for i in range(len(ranks) - WINDOW + 1)]
+    chosen = {min(window, key=lambda i: (ranks[i], -i)) for window in windows}
+    assert [int(c & np.uint64(0xFFFFFFFF)) for c in winnow(text)] == sorted(chosen)
+
+
+def test_next_texts_follow_ids_with_gaps(spark, monkeypatch):
+    monkeypatch.setattr(adjacent, "DOCUMENTS_PER_STRETCH", 5)
+    ids = [*range(0, 60, 3), 10**12, 10**12 + 1, -7]
+    docs = spark.createDataFrame([(i, f"t{i}" if i else None) for i in ids], "doc_id long, text string")
+    order = sorted(ids)
+    text = {i: f"t{i}" if i else "" for i in ids}
+    expected = {(i, text[i], text[order[(n + 1) % len(order)]]) for n, i in enumerate(order)}
+    assert {tuple(r) for r in with_next_text(docs).collect()} == expected
+    assert [tuple(r) for r in with_next_text(docs.where("doc_id = 3")).collect()] == [(3, "t3", "t3")]
+    assert with_next_text(docs.where("false")).count() == 0
