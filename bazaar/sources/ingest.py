@@ -205,7 +205,9 @@ def row_counts(spark: SparkSession, store: str, tables: Iterable[str] = RAW_TABL
         try:
             df = spark.read.parquet(raw_path(store, table))
             parts.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
             parts.append(spark.createDataFrame([(table, 0)], LOAD_REPORT_SCHEMA))
     return union_all(parts)
 
