@@ -69,26 +69,30 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "payload_digest",
         (F.col("status") == 200).alias("full"),
     ).where("revisit OR (full AND url_key IS NOT NULL AND captured_at IS NOT NULL)")
-    rows = rows.withColumn("span", F.floor(F.unix_timestamp("captured_at") / SPAN_SECONDS)).drop("full")
+    # A revisit without URL or time is a page of its own: it finds nothing, and no task gets all of them.
+    known = F.col("url_key").isNotNull() & F.col("captured_at").isNotNull()
+    page = F.when(known, F.col("url_key")).otherwise(F.concat(F.lit("\0"), F.coalesce("record_id", F.lit(""))))
+    span = F.when(known, F.floor(F.unix_timestamp("captured_at") / SPAN_SECONDS)).otherwise(0)
+    rows = rows.withColumns({"page": page, "span": span}).drop("full")
     response = F.struct("captured_at", "record_id", "headers", "payload_digest")
     rows = rows.withColumn("response", F.when(~F.col("revisit"), response))
 
     # A busy page is split by day: each day starts with the last response of the days before.
-    days = rows.where("url_key IS NOT NULL").groupBy("url_key", "span").agg(
+    days = rows.groupBy("page", "span").agg(
         F.max_by("response", F.when(~F.col("revisit"), F.struct("captured_at", "record_id"))).alias("closing")
     )
-    before = Window.partitionBy("url_key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("url_key", "span", F.last("closing", ignorenulls=True).over(before).alias("opening"))
-    within = Window.partitionBy("url_key", "span").orderBy("captured_at", "revisit", "record_id")
+    before = Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("page", "span", F.last("closing", ignorenulls=True).over(before).alias("opening"))
+    within = Window.partitionBy("page", "span").orderBy("captured_at", "revisit", "record_id")
     latest = F.last("response", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    joined = rows.withColumn("latest", latest).where("revisit").join(days, ["url_key", "span"], "left")
+    joined = rows.withColumn("latest", latest).where("revisit").join(days, ["page", "span"], "left")
     joined = joined.withColumn("found", F.coalesce("latest", "opening"))
 
     own, old = F.col("headers"), F.col("found.headers")
     same_tag = _tag(own) == _tag(old)
     same_date = own["last-modified"] == old["last-modified"]
     outcome = (
-        F.when(F.col("found").isNull() | F.col("url_key").isNull() | F.col("captured_at").isNull(), "missing")
+        F.when(F.col("found").isNull(), "missing")
         .when(F.coalesce(same_tag, same_date).isNull(), "unchecked")
         .when(F.coalesce(same_tag, same_date), "resolved")
         .otherwise("changed")

@@ -105,3 +105,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
         "v0": "missing", "v1": "resolved", "v2": "changed", "v3": "unchecked", "v4": "missing"}
     assert (found["v1"]["refers_to"], found["v1"]["payload_digest"]) == ("r1", "d1")
     assert found["v1"]["headers"] == {"etag": 'W/"1"', "content-length": "9", "expires": "x"}
+
+
+def test_revisits_equal_a_plain_search(spark):
+    random = np.random.default_rng(7)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        url = None if i % 50 == 0 else f"http://{'busy' if random.random() < 0.4 else random.integers(30)}.example/"
+        time = None if i % 70 == 0 else start + dt.timedelta(hours=int(random.integers(200)))
+        kind = "revisit" if random.random() < 0.5 else "response"
+        rows.append((f"r{i:03}", url, time, kind, 304 if kind == "revisit" else int(random.choice([200, 200, 404])), {"ETag": f'"{random.integers(2)}"'}, f"d{i}"))
+    schema = "record_id string, url string, captured_at timestamp, kind string, status int, headers map<string,string>, payload_digest string"
+    found = {r["record_id"]: (r["outcome"], r["refers_to"]) for r in resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    expected = {}
+    for record, url, time, kind, _, headers, _ in rows:
+        if kind == "revisit":
+            full = [r for r in rows if r[3] == "response" and r[4] == 200 and url and time and r[1] == url and r[2] and r[2] <= time]
+            last = max(full, key=lambda r: (r[2], r[0]), default=None)
+            same = last and last[5] == headers
+            expected[record] = ("missing" if not last else "resolved" if same else "changed", last[0] if same else None)
+    assert found == expected
