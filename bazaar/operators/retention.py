@@ -23,10 +23,10 @@ def customer_retention(stg_orders: DataFrame, stg_customers: DataFrame) -> DataF
         .select("customer_unique_id", "month")
         .distinct()
     )
-    first = F.min("month").over(Window.partitionBy("customer_unique_id"))
+    first = F.first("month").over(Window.partitionBy("customer_unique_id").orderBy("month"))
     counts = active.withColumn("first", first).groupBy("first", "month").agg(F.count(F.lit(1)).alias("active_persons"))
     # In its first month the whole cohort is active.
-    cohort = F.max(F.when(F.col("month") == F.col("first"), F.col("active_persons"))).over(Window.partitionBy("first"))
+    cohort = F.first("active_persons").over(Window.partitionBy("first").orderBy("month"))
     return counts.withColumn("cohort_persons", cohort).select(
         month_label("first").alias("cohort_month"),
         F.months_between("month", "first").cast("int").alias("months_since_first"),
