@@ -2,8 +2,8 @@
 (one ``<table>.parquet`` dataset per raw table) and returns its result DataFrame.
 
 These are the entry points a scheduler or a notebook calls. Jobs that publish a
-mart write it under the session's shared checkpoint folder and return the
-stored table read back.
+mart replace it in the warehouse under the session's shared checkpoint folder and
+return the stored table read back.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from bazaar.operators.baskets import products_bought_together as bought_together
 from bazaar.operators.staging import Staging
 from bazaar.plans import quarantine, refresh, validation
 from bazaar.plans.models import Warehouse
-from bazaar.session import configure, work_dir
+from bazaar.session import configure, warehouse_dir, work_dir
 from bazaar.sources import ingest
 from bazaar.sources.seeds import accepted_statuses
-from bazaar.sources.sinks import read_table, write_month_folders, write_table
+from bazaar.sources.sinks import read_table, write_month_folders
 from bazaar.tables import RawTables
 
 
@@ -35,8 +35,7 @@ def _staging(spark: SparkSession, root: str) -> Staging:
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = write_table(df, f"{work_dir(spark, 'marts')}/{name}")
-    return read_table(spark, path)
+    return refresh.replace_mart(df, warehouse_dir(spark), name)
 
 
 # Staging ----------------------------------------------------------------------
@@ -365,7 +364,7 @@ def transform_warehouse(spark: SparkSession, root: str) -> DataFrame:
     The raw tables are read from ``root``; marts go to a new warehouse folder
     under the shared checkpoint folder. Returns the rule report.
     """
-    return refresh.transform(spark, root, work_dir(spark, "warehouse")).report
+    return refresh.transform(spark, root, warehouse_dir(spark)).report
 
 
 def raw_cast_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -452,5 +451,5 @@ def delivery_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def refresh_with_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Publish the marts from the rows that keep the rules; returns what was set aside and why."""
     configure(spark)
-    run = quarantine.refresh_with_quarantine(spark, RawTables.lazy_folder(spark, root), work_dir(spark, "quarantine"))
+    run = quarantine.refresh_with_quarantine(spark, RawTables.lazy_folder(spark, root), warehouse_dir(spark))
     return run.summary()

@@ -25,11 +25,12 @@ from bazaar.frames import union_all
 from bazaar.operators import quality
 from bazaar.operators.orders import DELIVERED
 from bazaar.plans.models import Warehouse
-from bazaar.plans.refresh import MART_NAMES, current_run, log, new_run_id, publish_run, run_folder, write_marts
+from bazaar.plans.refresh import MART_NAMES, log, run_folder, write_marts
 from bazaar.session import configure
 from bazaar.sources.seeds import accepted_statuses
 from bazaar.sources.sinks import read_table, write_table
 from bazaar.tables import RawTables
+from bazaar.versions import current_versions, new_version, publish
 
 # The column that names a row in reports, and whether it must be unique.
 ROW_KEYS: dict[str, tuple[str, bool]] = {
@@ -126,7 +127,7 @@ def refresh_with_quarantine(spark: SparkSession, raw: RawTables, root: str) -> Q
     rule still fails, nothing is published and the report says which.
     """
     configure(spark)
-    run_id = new_run_id()
+    run_id = new_version()
     kept, aside = split_rows(spark, raw, root, run_id)
     warehouse = Warehouse(spark, kept, materialize=True)
     tables = list(dict.fromkeys(rule.table for rule in quality.STAGING_RULES))
@@ -139,14 +140,14 @@ def refresh_with_quarantine(spark: SparkSession, raw: RawTables, root: str) -> Q
         write_marts(spark, warehouse, run_folder(root, run_id))
     finally:
         warehouse.release()
-    publish_run(spark, root, run_id)
+    publish(spark, root, run_id, [*MART_NAMES, "set_aside"])
     log.info("published %s from the kept rows of run %s", ", ".join(MART_NAMES), run_id)
     return QuarantineRun(run_id, True, report, aside)
 
 
 def published_set_aside(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The rows that the published run set aside, by table (empty before the first run)."""
-    run_id = current_run(spark, root)
+    """The rows that the latest published run of this kind set aside, by table (empty before the first)."""
+    run_id = current_versions(spark, root).get("set_aside")
     if run_id is None:
         return {}
     stored = {table: read_table(spark, f"{_set_aside_folder(root, run_id)}/{table}") for table in ROW_KEYS}

@@ -3,29 +3,25 @@
 
 Layout under a warehouse folder::
 
-    raw/<table>.parquet          raw tables, replaced by each ingest
+    raw/                         raw tables, replaced by each ingest
     runs/<run_id>/<mart>         the four marts written by one run
     _published/                  append-only log of published run ids
 
 Marts are never overwritten in place. A run writes all four marts into its own
-folder and publishes them by appending one row to the publication log; readers
-take the latest published run. Publication is therefore all four marts or none,
+folder and publishes them in the log of the warehouse; readers take the latest
+published run. Publication is therefore all four marts or none,
 a failed gate leaves the previously published marts in use, and a run that stops
 half-way leaves only an unpublished folder behind.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
-import uuid
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.operators import products, quality, sales
 from bazaar.plans.models import Warehouse
@@ -39,8 +35,9 @@ from bazaar.sources.ingest import (
     open_export,
     write_raw_tables,
 )
-from bazaar.sources.sinks import is_missing_path, publish_view, read_table, write_table
+from bazaar.sources.sinks import publish_view, read_table, write_table
 from bazaar.tables import RAW_TABLES, RawTables
+from bazaar.versions import current_versions, new_version, publish
 
 log = logging.getLogger("bazaar.refresh")
 
@@ -57,11 +54,6 @@ class RunResult:
     quarantine: DataFrame | None = None
 
 
-def new_run_id() -> str:
-    """Sortable, unique run id: UTC time to the microsecond plus a random suffix."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-
-
 def raw_store(root: str) -> str:
     return f"{root.rstrip('/')}/raw"
 
@@ -70,35 +62,23 @@ def run_folder(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/runs/{run_id}"
 
 
-def _publication_log(root: str) -> str:
-    return f"{root.rstrip('/')}/_published"
-
-
-def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Make ``run_id``'s marts the current ones by appending it to the publication log."""
-    entry = spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                  "run_id string, published_at timestamp_ntz")
-    entry.coalesce(1).write.mode("append").parquet(_publication_log(root))
-
-
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The latest published run id, or None before the first publication."""
-    try:
-        row = spark.read.parquet(_publication_log(root)).agg(F.max("run_id").alias("run_id")).first()
-    except AnalysisException as error:
-        if is_missing_path(error):
-            return None
-        raise
-    return row["run_id"] if row else None
+    return max(current_versions(spark, root).values(), default=None)
 
 
 def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four marts of the latest published run (empty dict before the first)."""
-    run_id = current_run(spark, root)
-    if run_id is None:
-        return {}
-    folder = run_folder(root, run_id)
-    return {name: read_table(spark, f"{folder}/{name}") for name in MART_NAMES}
+    """The marts as published last, by name (empty before the first publication)."""
+    runs = current_versions(spark, root)
+    return {name: read_table(spark, f"{run_folder(root, runs[name])}/{name}") for name in MART_NAMES if name in runs}
+
+
+def replace_mart(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Rebuild one table of the warehouse in full, publish it and return it read back."""
+    spark, run_id = df.sparkSession, new_version()
+    path = write_table(df, f"{run_folder(root, run_id)}/{name}")
+    publish(spark, root, run_id, [name])
+    return read_table(spark, path)
 
 
 def write_marts(spark: SparkSession, wh: Warehouse, folder: str) -> dict[str, DataFrame]:
@@ -146,7 +126,7 @@ def transform(spark: SparkSession, store: str, root: str, validate: bool = False
     the run folder first and staging reads the rows that parse.
     """
     configure(spark)
-    run_id = new_run_id()
+    run_id = new_version()
     raw = RawTables.lazy_folder(spark, store)
     quarantine = None
     if validate:
@@ -162,7 +142,7 @@ def transform(spark: SparkSession, store: str, root: str, validate: bool = False
         return RunResult(run_id, _report(spark, rows), published=False, passed=False, quarantine=quarantine)
     try:
         marts = write_marts(spark, wh, run_folder(root, run_id))
-        publish_run(spark, root, run_id)
+        publish(spark, root, run_id, MART_NAMES)
         mart_rows = _evaluate(wh, quality.MART_RULES, marts)
     finally:
         wh.release()
@@ -210,7 +190,7 @@ def refresh(
         raise EmptyTablesError(empty)
     store = raw_store(root)
     write_raw_tables(exports, store)
-    run_id = new_run_id()
+    run_id = new_version()
     raw = RawTables.lazy_folder(spark, store)
     quarantine = None
     model_raw = raw
@@ -227,7 +207,7 @@ def refresh(
     gate_failures = quality.failed_rules([r for r in rows if r["layer"] in GATING_LAYERS])
     published = not gate_failures
     if published:
-        publish_run(spark, root, run_id)
+        publish(spark, root, run_id, MART_NAMES)
     else:
         log.error("source or staging rules failed, marts not published: %s", gate_failures)
     return RunResult(

@@ -73,6 +73,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The warehouse of jobs that are given none: each run replaces what the one before published."""
+    return f"{checkpoint_root(spark)}/bazaar/warehouse"
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job run."""
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"

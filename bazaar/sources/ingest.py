@@ -1,10 +1,11 @@
 """Loading CSV exports into the raw store.
 
-The raw store is a folder with one Parquet dataset per table
-(``<store>/<table>.parquet``), every column text. Loading a table replaces its
-rows *and* columns, so a reload from an export that gained a column carries the
-new column and keeps no old rows. Row counts are taken with ``observe`` while the
-table is written, so a load reads its export once.
+The raw store holds one Parquet dataset per table, every column text. Loading a table
+replaces its rows *and* columns, so a reload from an export that gained a column carries
+the new column and keeps no old rows. Each load writes a folder of its own once, and its
+tables become the current ones together when all are complete: a load that stops half-way
+changes nothing. Row counts are taken with ``observe`` while a table is written, so a load
+reads its export once.
 
 Three ways to load the nine exports of a landing folder (``<landing>/<table>.csv``):
 
@@ -29,10 +30,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.frames import union_all
-from bazaar.session import work_dir
 from bazaar.sources.csv import read_export_csv
 from bazaar.sources.sinks import is_missing_path
-from bazaar.tables import RAW_TABLES, raw_path
+from bazaar.tables import RAW_TABLES, load_folder, raw_path, read_raw
+from bazaar.versions import current_versions, new_version, publish
 
 log = logging.getLogger("bazaar.ingest")
 
@@ -91,9 +92,9 @@ def empty_exports(exports: dict[str, DataFrame]) -> list[str]:
 def write_raw_tables(exports: dict[str, DataFrame], store: str, parallel: int = 4) -> list[LoadResult]:
     """Replace several raw tables, submitting up to ``parallel`` Spark jobs at a time.
 
-    All exports are parsed into a folder of their own first. Only when every one
-    has succeeded are the tables replaced from there, so a malformed row in one
-    export leaves all tables as they were.
+    All exports are parsed into the folder of this load. Only when every one has
+    succeeded do they become the current tables, so a malformed row in one export
+    leaves all tables as they were.
 
     Spark schedules jobs from different driver threads side by side, so small
     tables do not leave most of the cluster idle while one file is written.
@@ -101,23 +102,19 @@ def write_raw_tables(exports: dict[str, DataFrame], store: str, parallel: int =
     if not exports:
         return []
     spark = next(iter(exports.values())).sparkSession
-    parsed = work_dir(spark, "incoming")
+    version = new_version()
+    folder = load_folder(store, version)
 
-    def parse(table: str) -> int:
+    def write(table: str) -> LoadResult:
         observation = Observation(f"load_{table}")
         counted = exports[table].observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.parquet(raw_path(parsed, table))
-        return int(observation.get["rows"])
-
-    def replace(table: str) -> str:
-        path = raw_path(store, table)
-        spark.read.schema(exports[table].schema).parquet(raw_path(parsed, table)).write.mode("overwrite").parquet(path)
-        return path
+        counted.write.parquet(raw_path(folder, table))
+        return LoadResult(table, int(observation.get["rows"]), raw_path(folder, table))
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(exports)))) as pool:
-        rows = dict(zip(exports, pool.map(parse, exports), strict=True))
-        paths = dict(zip(exports, pool.map(replace, exports), strict=True))
-    return [LoadResult(t, rows[t], paths[t]) for t in exports]
+        results = list(pool.map(write, exports))
+    publish(spark, store, version, exports)
+    return results
 
 
 def write_raw(df: DataFrame, store: str, table: str) -> LoadResult:
@@ -201,9 +198,10 @@ def row_counts(spark: SparkSession, store: str, tables: Iterable[str] = RAW_TABL
     file footers.
     """
     parts = []
+    versions = current_versions(spark, store)
     for table in tables:
         try:
-            df = spark.read.parquet(raw_path(store, table))
+            df = read_raw(spark, store, table, versions)
             parts.append(df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
         except AnalysisException as error:
             if not is_missing_path(error):

@@ -2,7 +2,8 @@
 
 The nine raw tables hold marketplace exports exactly as received: every column is
 nullable text, and the jobs do all typing. A raw "store" is any folder holding one
-Parquet dataset per table, named after the table.
+Parquet dataset per table, named after the table. Tables that the ingest jobs loaded
+into a store lie in the folder of their load, and the latest published load counts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bazaar.versions import current_versions
+
 # The nine raw tables and the columns each export carries, in export order.
 RAW_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_headers": (
@@ -96,9 +99,15 @@ def raw_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one raw table from a store folder (``<root>/<table>.parquet``)."""
-    return spark.read.parquet(raw_path(root, table))
+def load_folder(root: str, version: str | None) -> str:
+    """Where a load keeps its tables; tables that no load replaced lie in the store itself."""
+    return f"{root.rstrip('/')}/loads/{version}" if version else root
+
+
+def read_raw(spark: SparkSession, root: str, table: str, versions: Mapping[str, str] | None = None) -> DataFrame:
+    """Read one raw table of a store folder, as of ``versions`` or of its latest load."""
+    versions = current_versions(spark, root) if versions is None else versions
+    return spark.read.parquet(raw_path(load_folder(root, versions.get(table)), table))
 
 
 class RawTables(Mapping):
@@ -113,7 +122,8 @@ class RawTables(Mapping):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, tables: tuple[str, ...] = RAW_TABLES) -> RawTables:
-        return cls({t: read_raw(spark, root, t) for t in tables})
+        versions = current_versions(spark, root)
+        return cls({t: read_raw(spark, root, t, versions) for t in tables})
 
     @classmethod
     def lazy_folder(cls, spark: SparkSession, root: str) -> RawTables:
@@ -135,18 +145,19 @@ class RawTables(Mapping):
 
 
 class _LazyRawTables(RawTables):
-    """Opens each table only when a job first asks for it."""
+    """Opens each table only when a job first asks for it, all as of the same moment."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__({})
         self._spark = spark
         self._root = root
+        self._versions = current_versions(spark, root)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             if table not in RAW_COLUMNS:
                 raise KeyError(table)
-            self._frames[table] = read_raw(self._spark, self._root, table)
+            self._frames[table] = read_raw(self._spark, self._root, table, self._versions)
         return self._frames[table]
 
     def __iter__(self):

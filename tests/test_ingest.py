@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from bazaar.sources import ingest
 from bazaar.sources.csv import NA_TOKENS, read_export_csv
-from bazaar.tables import RAW_TABLES
+from bazaar.tables import RAW_TABLES, RawTables, read_raw
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -71,7 +71,7 @@ def test_missing_file_fails_and_leaves_table(spark, folder):
     ingest.replace_load(spark, good, store, "sellers")
     with pytest.raises(ingest.MissingExportError):
         ingest.replace_load(spark, os.path.join(folder, "nope.csv"), store, "sellers")
-    assert spark.read.parquet(os.path.join(store, "sellers.parquet")).count() == 1
+    assert read_raw(spark, store, "sellers").count() == 1
 
 
 def test_reload_replaces_rows_and_columns(spark, folder):
@@ -146,7 +146,46 @@ def test_malformed_row_leaves_every_raw_table_as_it_was(spark, folder):
     with pytest.raises(Exception):
         ingest.ingest_exports(spark, folder, store, tables=("sellers", "products"))
     for name in ("sellers", "products"):
-        assert [tuple(r) for r in spark.read.parquet(f"{store}/{name}.parquet").collect()] == [("1", "2")]
+        assert [tuple(r) for r in read_raw(spark, store, name).collect()] == [("1", "2")]
+
+
+def test_a_load_that_stops_before_its_log_entry_changes_nothing(spark, folder, monkeypatch):
+    store = os.path.join(folder, "store")
+    tables = ("sellers", "products")
+    for name in tables:
+        _write(folder, f"{name}.csv", "a,b\n1,2\n")
+    ingest.ingest_exports(spark, folder, store, tables=tables)
+    reader = read_raw(spark, store, "sellers")
+    for name in tables:
+        _write(folder, f"{name}.csv", "a,b,c\n3,4,5\n")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.ingest_exports(spark, folder, store, tables=tables)
+    raw = RawTables.from_folder(spark, store, tables)
+    assert [tuple(raw[name].first()) for name in tables] == [("1", "2")] * 2
+    ingest.ingest_exports(spark, folder, store, tables=tables)
+    assert [tuple(r) for r in reader.collect()] == [("1", "2")]
+    # One opened before the second load still sees the first, as a whole.
+    assert [tuple(raw[name].first()) for name in tables] == [("1", "2")] * 2
+    assert [tuple(read_raw(spark, store, name).first()) for name in tables] == [("3", "4", "5")] * 2
+
+
+def test_a_load_replaces_only_its_own_tables(spark, folder):
+    store = os.path.join(folder, "store")
+    for name in ("sellers", "products"):
+        spark.createDataFrame([("old",)], "a string").write.parquet(f"{store}/{name}.parquet")
+    _write(folder, "sellers.csv", "a\nnew\n")
+    ingest.ingest_exports(spark, folder, store, tables=("sellers", "geolocation"))
+    raw = RawTables.lazy_folder(spark, store)
+    assert (raw["sellers"].first()["a"], raw["products"].first()["a"]) == ("new", "old")
+    assert {r[0]: r[1] for r in ingest.row_counts(spark, store, ("sellers", "products", "buyers")).collect()} == {
+        "sellers": 1, "products": 1, "buyers": 0
+    }
 
 
 def test_single_line_exports_are_split_and_refuse_line_breaks(spark, folder):

@@ -6,7 +6,9 @@ import os
 import tempfile
 from collections import Counter
 
+from bazaar import jobs
 from bazaar.plans import refresh
+from bazaar.session import warehouse_dir
 from bazaar.sources.csv import write_export_csv
 from bazaar.sources.ingest import write_raw
 from tests.golden import golden_frames
@@ -91,6 +93,16 @@ def test_transform_publishes_when_staging_passes(spark):
     assert set(refresh.published_marts(spark, root)) == set(refresh.MART_NAMES)
 
 
+def test_a_mart_job_replaces_its_mart(spark, sf_tiny, odd_dir):
+    first = jobs.mart_products(spark, sf_tiny)
+    rows = first.count()
+    second = jobs.mart_products(spark, odd_dir)
+    published = refresh.published_marts(spark, warehouse_dir(spark))["mart_products"]
+    assert published.inputFiles() == second.inputFiles()
+    assert Counter(map(tuple, published.collect())) == Counter(map(tuple, second.collect()))
+    assert first.count() == rows
+
+
 def test_validated_refresh_quarantines_bad_values(spark):
     from pyspark.sql import functions as F
 
