@@ -36,6 +36,14 @@ TITLES = {
     "m": "Mr Herr Monsieur Señor Sr Господин".split(),
     "": "Dr Prof".split(),
 }
+# Words that come right before a full name.
+INTRODUCTIONS = {
+    "en": ["Dear", "Hello", "Regards", "Sincerely", "named", "called", "name is"],
+    "de": "Lieber Liebe Hallo Grüße namens heiße heißt".split(),
+    "fr": "Cher Chère Bonjour Cordialement nommé nommée appelle".split(),
+    "es": "Estimado Estimada Hola Atentamente llamado llamada llamo llama".split(),
+    "ru": "Уважаемый Уважаемая Здравствуйте зовут".split(),
+}
 SYLLABLES = {"latin": "bar del fin gor hal ken lor mar nev ros tam vel".split(), "cyrillic": "бар вел гор дан кол лем мар нов рос там".split()}
 GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 GENDERS |= {title: gender for gender, titles in TITLES.items() for title in titles}
@@ -45,6 +53,11 @@ _GIVEN = "|".join(sorted({n for names in GIVEN_NAMES.values() for n in names}))
 _TITLED = "|".join(t for titles in TITLES.values() for t in titles)
 PERSON = re.compile(rf"(?=[A-ZА-Я])\b(?:(?P<title>{_TITLED})\b\.?[ ](?P<titled>{_NAME}(?:[ ]{_NAME})?)|(?P<named>(?:{_GIVEN})[ ]{_NAME}))")
 NAME = re.compile(rf"\b{_NAME}\b")
+_OPENING = "|".join(w for words in INTRODUCTIONS.values() for w in words if w[0].isupper())
+FULL_NAME = re.compile(rf"(?=[A-ZÀ-ÖØ-ÞА-ЯЁ])\b(?:(?P<opening>{_OPENING})\b,?\s{{1,2}})?(?P<name>{_NAME}[ ](?P<family>{_NAME}))\b")
+INTRODUCED = re.compile(rf"\b(?:{'|'.join(w for words in INTRODUCTIONS.values() for w in words)}),?\s{{1,2}}$")
+NAME_FIELD = re.compile(r"(?i)\bname[\"']?\s?[:=]\s?[\"']?$")
+ADDRESS_NEXT = re.compile(r"[\"']?,?\s{0,2}[<(\[]?(?P<local>[\w.%+-]{1,64})@")
 NUMBER = re.compile(
     r"(?=[+(\d])(?<![\w.])(?:"
     r"(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))"
@@ -64,9 +77,20 @@ NATIONAL_DIGITS, OWN_CODE = 10, "1"
 BARE_SECRET = re.compile(r"AKIA[A-Z0-9]{16}\b")
 
 
+def _introduced(text: str) -> Iterator[tuple[int, int, str]]:
+    """Full names that the words around them show to be names: an introduction before, or their own address after."""
+    for m in FULL_NAME.finditer(text):
+        before = text[max(0, m.start("name") - 16) : m.start("name")]
+        address = ADDRESS_NEXT.match(text, m.end())
+        if m["opening"] or INTRODUCED.search(before) or NAME_FIELD.search(before):
+            yield *m.span("name"), m["name"]
+        elif address and m["family"].lower() in address["local"].lower():
+            yield *m.span("name"), m["name"]
+
+
 def _find_persons(text: str) -> list[tuple[int, int, str, str]]:
     """Mentions of persons; ``value`` is the fullest name that the text has given by then."""
-    named = {}
+    named = {start: (end, name, GENDERS.get(name.split(" ")[0], "")) for start, end, name in _introduced(text)}
     for m in PERSON.finditer(text):
         group = "titled" if m["titled"] else "named"
         gender = GENDERS.get(m["title"] or "") or GENDERS.get(m[group].split(" ")[0], "")

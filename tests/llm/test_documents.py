@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import drop_near_duplicates
 from bazaar.llm import adjacent
 from bazaar.llm.adjacent import with_next_text
+from bazaar.llm.components import connected_components
 from bazaar.llm.fingerprints import GRAM, GUARANTEE, WINDOW, fingerprint, likeness, winnow
 from bazaar.llm.language import predict_language, train_language_model
 from bazaar.llm.mixing import fit_mixture, probabilities, rake, sample_mixture
@@ -63,6 +64,27 @@ def _components(texts, size, percent):
     return {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
 
 
+def test_components_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    links = [(0, i) for i in range(1, 400)] + [(900, i) for i in range(500, 800)]  # two busy nodes
+    links += [(pick.randrange(1000, 1300), pick.randrange(1000, 1300)) for _ in range(150)] + [(7, 7), (3, 0)]
+    label = {i: i for pair in links for i in pair if pair[0] != pair[1]}
+    for _ in label:
+        before = dict(label)
+        for a, b in links:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            break
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        table = spark.createDataFrame([*links, (None, 5000), (5001, None)], "a long, b long")
+        found = connected_components(table).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len(found) == len(label) and {r["node"]: r["component"] for r in found} == label
+
+
 def test_near_duplicates_equal_all_pairs(spark, texts):
     found = near_duplicates(_docs(spark, texts), shingle_words=3, similarity_pct=85).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == _components(texts, 3, 85)
@@ -187,6 +209,29 @@ def test_amounts_are_no_phone_numbers():
     assert [e[2:] for e in find_entities("+49 30 1234567")] == [("phone", "49301234567")]  # made up
 
 
+# Made-up persons, none of whose names is in a list of the library.
+STRANGERS = ["Robert Brown", "Ingrid Holmqvist", "Tomás Quiroga", "Priya Natarajan", "Геннадий Лосев", "Jean-Luc Perrot", "Aoife Byrne"]
+
+
+@pytest.mark.parametrize("name", STRANGERS)
+@pytest.mark.parametrize("text", [
+    "Dear {}, thank you.", "My name is {} and I live here.", "ich heiße {}.", "Je m'appelle {}", "Me llamo {}.", "Меня зовут {}.",
+    "Kind Regards,\n{}", 'name: "{}", age: 4', "Write to {} <x.{family}@mail.example>", "a man called {} left",
+])
+def test_unknown_names_are_found_by_the_words_around(name, text):
+    text = text.format(name, family=name.split()[1].lower())
+    assert name in [value for _, _, kind, value in find_entities(text) if kind.startswith("person/")]
+
+
+@pytest.mark.parametrize("text", [
+    "The United States and New York signed.", "Die Große Koalition in Baden Baden", "under the Apache License or the General Public",
+    "Visit New York (info@mail.example)", "The file name is long. The End.", "He said Hello. World News followed.",
+])
+def test_other_capitalised_words_stay(text):
+    assert find_entities(text.replace("info@mail.example", "")) == []
+    assert not [e for e in find_entities(text) if e[2].startswith("person/")]
+
+
 def test_surrogates_never_run_out(spark):
     taken = [("phone", f"{i:02}") for i in range(60)]  # made up; leaves 40 free values of two digits
     found = assign_surrogates(spark.createDataFrame(taken, "kind string, value string"), "k").collect()
