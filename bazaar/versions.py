@@ -13,12 +13,9 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.sources.sinks import is_missing_path
-
 LOG_SCHEMA = "table_name string, version string"
 
 
@@ -31,6 +28,12 @@ def _log(root: str) -> str:
     return f"{root.rstrip('/')}/_published"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Asks the file system: a failed read would be reported to every listener of the session."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def publish(spark: SparkSession, root: str, version: str, tables: Iterable[str]) -> None:
     """Make ``version`` the current one of all ``tables`` at once."""
     entry = spark.createDataFrame([(table, version) for table in tables], LOG_SCHEMA)
@@ -39,10 +42,7 @@ def publish(spark: SparkSession, root: str, version: str, tables: Iterable[str])
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
     """The current version of each table published under ``root`` (empty before the first)."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(_log(root))
-    except AnalysisException as error:
-        if is_missing_path(error):
-            return {}
-        raise
+    if not _exists(spark, _log(root)):
+        return {}
+    log = spark.read.schema(LOG_SCHEMA).parquet(_log(root))
     return dict(log.groupBy("table_name").agg(F.max("version")).collect())
