@@ -16,45 +16,32 @@ from bazaar.frames import union_all
 from bazaar.functions import TIMESTAMP_TEXT, trim_spaces
 
 
-# Tasks that share the order lines of one product or seller.
-KEY_SHARES = 32
+def _unknown_ids(lines: DataFrame, key: str, known: DataFrame, flag: str) -> DataFrame:
+    """The distinct ids in ``lines`` that ``known`` lacks, each with ``flag`` true.
 
-
-def _key_flags(keys: DataFrame, key: str, flag: str) -> DataFrame:
-    return keys.select(F.col(key).alias(f"_{flag}_key")).where(F.col(f"_{flag}_key").isNotNull()).distinct()
-
-
-def _salted(rows: DataFrame, key: str, keys: DataFrame, found: str) -> DataFrame:
-    """Left join of ``rows`` to distinct ``keys`` that spreads each key over ``KEY_SHARES`` tasks."""
-    share = F.pmod(F.xxhash64("order_id", "order_item_id"), F.lit(KEY_SHARES))
-    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(KEY_SHARES - 1).cast("long"))).alias("_key_share")
-    spread = keys.select(found, shares)
-    same = (F.col(key) == F.col(found)) & (F.col("_share") == F.col("_key_share"))
-    return rows.withColumn("_share", share).join(spread, same, "left").drop("_share", "_key_share")
+    Both sides meet in one grouping instead of a join: an id of many lines is combined
+    before the shuffle, and the known ids are never gathered in one place.
+    """
+    ids = lines.select(key, F.lit(False).alias("_known")).unionByName(known.select(key, F.lit(True).alias("_known")))
+    found = ids.where(F.col(key).isNotNull()).groupBy(key).agg(F.bool_or("_known").alias("_known"))
+    return found.where(~F.col("_known")).select(key, F.lit(True).alias(flag))
 
 
 def orphan_order_lines(stg_items: DataFrame, stg_orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Staged lines whose order, product or seller is missing (NULL ids count as missing).
 
-    Each looked-up table is reduced to its distinct keys before the left join,
-    so repeated keys never multiply lines. One product or seller may hold a large
-    share of all lines, so their lines are dealt over several tasks each.
+    Lines are joined to the unknown ids only. These are few unless the tables hardly match,
+    so Spark broadcasts them by measured size, and a product or seller with a large share
+    of all lines needs no task of its own.
     """
-    orders = _key_flags(stg_orders, "order_id", "order")
-    lines = stg_items.select("order_id", "order_item_id", "product_id", "seller_id")
-    joined = lines.join(orders, F.col("order_id") == F.col("_order_key"), "left")
-    joined = _salted(joined, "product_id", _key_flags(products, "product_id", "product"), "_product_key")
-    joined = _salted(joined, "seller_id", _key_flags(sellers, "seller_id", "seller"), "_seller_key")
-    flagged = joined.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        F.col("_order_key").isNull().alias("missing_order"),
-        F.col("_product_key").isNull().alias("missing_product"),
-        F.col("_seller_key").isNull().alias("missing_seller"),
+    flagged = stg_items.select("order_id", "order_item_id", "product_id", "seller_id")
+    lookups = {"order": stg_orders, "product": products, "seller": sellers}
+    for name, known in lookups.items():
+        flagged = flagged.join(_unknown_ids(stg_items, f"{name}_id", known, f"missing_{name}"), f"{name}_id", "left")
+    missing = {f"missing_{name}": F.col(f"{name}_id").isNull() | F.col(f"missing_{name}").isNotNull() for name in lookups}
+    return flagged.withColumns(missing).where(" OR ".join(missing)).select(
+        "order_id", "order_item_id", "product_id", "seller_id", *missing
     )
-    return flagged.where(F.col("missing_order") | F.col("missing_product") | F.col("missing_seller"))
 
 
 def orphan_payments(stg_payments: DataFrame, stg_orders: DataFrame) -> DataFrame:

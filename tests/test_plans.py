@@ -97,3 +97,7 @@ def test_rule_suite_reads_order_headers_at_most_four_times(spark, sf_tiny, monke
     # explain() names the folder of a scan in its own line, once per scan.
     scans = [line for plan in plans for line in plan.splitlines() if "Location:" in line and "order_headers" in line]
     assert 1 <= len(scans) <= 4
+
+
+def test_known_ids_are_not_multiplied_for_the_orphan_audit(spark, sf_tiny):
+    assert "Generate" not in _plan(jobs.orphan_order_lines(spark, sf_tiny))
