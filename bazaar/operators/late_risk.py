@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +60,15 @@ def purchase_facts(stg_orders: DataFrame, stg_items: DataFrame, stg_customers: D
     )
 
 
-def _with_features(facts: DataFrame, routes: DataFrame, usual: float) -> DataFrame:
+def _with_hinges(facts: DataFrame, routes: DataFrame, usual: float) -> tuple[DataFrame, list[str]]:
+    """``facts`` with the columns that the model weighs, and their names."""
     hinges = {f"promised_{d}": F.greatest(d - F.col("promised"), F.lit(0.0)) for d in PROMISED_DAYS}
     hinges |= {f"slack_{d}": F.greatest(d - F.col("slack"), F.lit(0.0)) for d in SLACK_DAYS}
     # States are few, so the routes between them are as well.
     known = facts.join(routes, ["buyer", "seller"], "left").withColumns(
         {**hinges, "route": F.coalesce("route", F.lit(usual))}
     )
-    return VectorAssembler(inputCols=["promised", "slack", "lines", "freight", "route", *hinges], outputCol="features").transform(known)
+    return known, ["promised", "slack", "lines", "freight", "route", *hinges]
 
 
 def late_delivery_risk(facts: DataFrame, days: int = SCORED_DAYS) -> DataFrame:
@@ -90,8 +90,14 @@ def late_delivery_risk(facts: DataFrame, days: int = SCORED_DAYS) -> DataFrame:
         return scored.select("order_id", F.lit(usual).alias("late_probability"))
     route = (F.count_if("was_late") + ROUTE_PRIOR * usual) / (F.count(F.lit(1)) + ROUTE_PRIOR)
     routes = past.groupBy("buyer", "seller").agg(route.alias("route"))
+    known, weighed = _with_hinges(past, routes, usual)
+    labelled = VectorAssembler(inputCols=weighed, outputCol="features").transform(known)
     model = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=50).fit(
-        _with_features(past, routes, usual).withColumn("label", F.col("was_late").cast("double")).select("label", "features")
+        labelled.withColumn("label", F.col("was_late").cast("double")).select("label", "features")
     )
-    found = model.transform(_with_features(scored, routes, usual))
-    return found.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+    # A fitted model holds its session, which tasks cannot take along once the session has
+    # observed a write. So only the weights go into the scoring.
+    evidence = F.lit(model.intercept)
+    for name, weight in zip(weighed, model.coefficients.toArray().tolist()):
+        evidence = evidence + F.col(name) * weight
+    return _with_hinges(scored, routes, usual)[0].select("order_id", (1 / (1 + F.exp(-evidence))).alias("late_probability"))

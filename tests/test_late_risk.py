@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from bazaar.operators.late_risk import late_delivery_risk, purchase_facts
@@ -44,3 +45,24 @@ def test_without_past_deliveries_all_chances_are_alike(spark, sf_tiny):
     staging = Staging(RawTables.lazy_folder(spark, sf_tiny))
     assert set(_chances(staging, staging.orders.where("order_status = 'created'")).values()) == {0.5}
     assert _chances(staging, staging.orders.where("false")) == {}
+
+
+def test_orders_are_scored_after_the_session_observed_a_count(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    late = F.col("id") % 5 == 0
+    facts = spark.range(400).select(
+        F.col("id").cast("string").alias("order_id"),
+        (F.lit("2020-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.col("id").cast("int"))).alias("purchased_at"),
+        late.alias("was_late"),
+        F.lit("SP").alias("buyer"),
+        F.lit("RJ").alias("seller"),
+        F.when(late, 5.0).otherwise(25.0).alias("promised"),
+        F.lit(3.0).alias("slack"),
+        F.lit(0.7).alias("lines"),
+        F.lit(2.0).alias("freight"),
+    )
+    chances = {int(r["order_id"]): r["late_probability"] for r in late_delivery_risk(facts).collect()}
+    assert sorted(chances) == list(range(309, 400))
+    assert all((chance > 0.9) == (order % 5 == 0) and (chance < 0.1) == (order % 5 != 0) for order, chance in chances.items())
