@@ -53,6 +53,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A quoted line break may stand anywhere, so one task reads each file. Exports are cut into
+# files of so many rows, some 50 MB of usual text, for several tasks to share a table.
+ROWS_PER_FILE = 250_000
+
 # File streams forget files, and skip unseen ones, past an age of a week unless told otherwise.
 # Exports may be late by any time, so no file is ever too old.
 STREAM_OPTIONS = {"maxFileAge": "36500d"}
@@ -86,10 +90,10 @@ def read_export_csv(
     return null_tokens_to_null(reader.csv(path))
 
 
-def write_export_csv(df: DataFrame, path: str) -> str:
+def write_export_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
     """Write ``df`` as CSV exports readable by :func:`read_export_csv` (a folder of part files).
 
-    NULL is written as an empty field and an empty string as ``""``; spaces are
+    No file holds more than ``rows_per_file`` rows, and each has the header. NULL is written as an empty field and an empty string as ``""``; spaces are
     kept and rows end with LF.
     """
     (
@@ -98,6 +102,7 @@ def write_export_csv(df: DataFrame, path: str) -> str:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("lineSep", "\n")
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
     return path

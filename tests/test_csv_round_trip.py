@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 from collections import Counter
@@ -34,3 +35,10 @@ def test_exports_round_trip(spark, rows):
     assert back.columns == ["a", "b", "c"]
     expected = Counter(tuple(_expected(v) for v in r) for r in rows)
     assert Counter(map(tuple, back.collect())) == expected
+
+
+def test_large_exports_are_cut_into_files_for_several_tasks(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="bazaar-csv-"), "export.csv")
+    write_export_csv(spark.range(10).selectExpr("concat(id, '\n') AS a").coalesce(1), folder, rows_per_file=3)
+    assert len(glob.glob(f"{folder}/part-*")) == 4
+    assert sorted(r["a"] for r in read_export_csv(spark, folder).collect()) == [f"{i}\n" for i in range(10)]
