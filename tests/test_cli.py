@@ -7,6 +7,7 @@ import tempfile
 
 from bazaar.__main__ import main
 from bazaar.sources.csv import write_export_csv
+from bazaar.tables import read_raw
 from tests.golden import golden_frames
 
 
@@ -31,6 +32,6 @@ def test_ingest_then_transform(spark):
         write_export_csv(df, os.path.join(landing, f"{table}.csv"))
     raw = os.path.join(tempfile.mkdtemp(prefix="bazaar-cli-raw-"), "raw")
     assert main(["ingest", "--landing", landing, "--raw", raw, "--all-or-nothing"]) == 0
-    assert spark.read.parquet(os.path.join(raw, "order_headers.parquet")).count() == 5
+    assert read_raw(spark, raw, "order_headers").count() == 5
     warehouse = tempfile.mkdtemp(prefix="bazaar-cli-wh-")
     assert main(["transform", "--raw", raw, "--warehouse", warehouse]) == 0
