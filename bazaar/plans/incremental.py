@@ -78,6 +78,7 @@ class _BatchStore:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
         self.raw_buckets = raw_buckets
+        self._held: list[DataFrame] = []
         self.keep("buckets/raw", str(raw_buckets))
 
     def _recall(self, name: str) -> str | None:
@@ -159,15 +160,25 @@ class _BatchStore:
     def everything(self, table: str) -> DataFrame:
         return self.raw(table).drop(KEY_BUCKET_COLUMN, BATCH_COLUMN)
 
+    def _hold(self, df: DataFrame) -> DataFrame:
+        """Keep ``df`` with the executors until :meth:`_let_go`, so that its many readers compute it once."""
+        self._held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def _let_go(self) -> None:
+        while self._held:
+            self._held.pop().unpersist()
+
     def rows_for(self, table: str, keys: DataFrame) -> DataFrame:
         """Every stored row of ``table`` whose lookup key is in ``keys``.
 
         Only the key buckets holding those keys are read: the bucket numbers
         (at most ``raw_buckets`` of them) are listed first and become a
-        partition filter on the scan.
+        partition filter on the scan. The keys are held, since lookups follow
+        one another and each would repeat all those before it.
         """
         key = self.lookup_keys[table]
-        wanted = keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
+        wanted = self._hold(keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct())
         buckets = [r[0] for r in wanted.select(key_bucket(key, self.raw_buckets)).distinct().collect()]
         stored = self.raw(table).where(F.col(KEY_BUCKET_COLUMN).isin(buckets))
         return stored.drop(KEY_BUCKET_COLUMN, BATCH_COLUMN).join(wanted, key, "left_semi")
@@ -253,26 +264,41 @@ class IncrementalOrdersMart(_BatchStore):
         touched = ids[0].unionByName(ids[1]).unionByName(ids[2])
         return touched.where(F.col("order_id").isNotNull()).distinct()
 
+    def _rows_of_orders(self, touched: DataFrame) -> dict[str, DataFrame]:
+        """All stored rows of the ``touched`` orders; every table is bucketed by the order id."""
+        buckets = [r[0] for r in touched.select(key_bucket("order_id", self.raw_buckets)).distinct().collect()]
+        return {
+            t: self.raw(t)
+            .where(F.col(KEY_BUCKET_COLUMN).isin(buckets))
+            .drop(KEY_BUCKET_COLUMN, BATCH_COLUMN)
+            .join(touched, "order_id", "left_semi")
+            for t in self.tables
+        }
+
     def merge(self, batch_id: str) -> list[str]:
         """Recompute the orders touched by batch ``batch_id`` and rewrite their folders.
 
         Returns the months that changed. Only the (month, order bucket) folders
         holding touched orders are read and replaced: the months and buckets
         involved (bounded by the calendar and the bucket count) are listed first
-        and become partition filters, and a semi join keeps the exact pairs.
+        and become partition filters, and a semi join keeps the exact pairs. The
+        first merge builds the mart from all rows, with nothing to look up.
         """
-        touched = self.touched_orders(batch_id)
-        raw = {t: self.rows_for(t, touched) for t in self.tables}
-        fresh = self._bucketed(self._build(raw)).persist(StorageLevel.MEMORY_AND_DISK)
         partitions = self.partitions
         try:
+            old = self.read_folders(self.mart_path, self._schema())
+            if old is None:
+                raw = {t: self.everything(t) for t in self.tables}
+            else:
+                touched = self._hold(self.touched_orders(batch_id))
+                raw = self._rows_of_orders(touched)
+            fresh = self._hold(self._bucketed(self._build(raw)))
             pairs = fresh.select(*partitions).distinct()
             listed = pairs.collect()
             months = sorted({r[0] for r in listed})
             if not months:
                 return months
             buckets = sorted({r[1] for r in listed})
-            old = self.read_folders(self.mart_path, self._schema())
             if old is None:
                 content = fresh
             else:
@@ -285,7 +311,7 @@ class IncrementalOrdersMart(_BatchStore):
             columns = [*MART_ORDERS_COLUMNS, ORDER_BUCKET_COLUMN]
             self.replace_folders(content.select(*columns), self.mart_path, self.partitions)
         finally:
-            fresh.unpersist()
+            self._let_go()
         return months
 
     def load(self, batch_id: str, frames: dict[str, DataFrame]) -> list[str]:
@@ -363,17 +389,26 @@ class IncrementalCustomersMart(_BatchStore):
         return direct.unionByName(via_orders).where(F.col("customer_unique_id").isNotNull()).distinct()
 
     def merge(self, batch_id: str) -> None:
-        persons = self.touched_persons(batch_id)
-        customers = stg_customers(self.rows_for("buyers", persons))
-        headers = self.rows_for("order_headers", customers.select("customer_id"))
-        payments = self.rows_for("order_payments", headers.select("order_id"))
-        fresh = self._build(customers, headers, payments, self.spark).withColumn(
-            "_bucket", person_bucket(buckets=self.buckets)
-        )
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        """Recompute the persons touched by batch ``batch_id`` and rewrite their folders.
+
+        The first merge builds the mart from all rows, with nothing to look up.
+        """
         try:
-            buckets = [r[0] for r in fresh.select("_bucket").distinct().collect()]
             old = self.read_folders(self.mart_path, self._schema())
+            if old is None:
+                customers = stg_customers(self.everything("buyers")).where(F.col("customer_unique_id").isNotNull())
+                headers, payments = self.everything("order_headers"), self.everything("order_payments")
+            else:
+                persons = self._hold(self.touched_persons(batch_id))
+                customers = stg_customers(self.rows_for("buyers", persons))
+                headers = self.rows_for("order_headers", customers.select("customer_id"))
+                payments = self.rows_for("order_payments", headers.select("order_id"))
+            fresh = self._hold(
+                self._build(customers, headers, payments, self.spark).withColumn(
+                    "_bucket", person_bucket(buckets=self.buckets)
+                )
+            )
+            buckets = [r[0] for r in fresh.select("_bucket").distinct().collect()]
             if old is None:
                 content = fresh
             else:
@@ -381,7 +416,7 @@ class IncrementalCustomersMart(_BatchStore):
                 content = kept.unionByName(fresh)
             self.replace_folders(content, self.mart_path, "_bucket")
         finally:
-            fresh.unpersist()
+            self._let_go()
 
     def load(self, batch_id: str, frames: dict[str, DataFrame]) -> None:
         self.append_batch(batch_id, frames)

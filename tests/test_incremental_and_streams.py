@@ -17,7 +17,7 @@ from bazaar.plans.models import Warehouse
 from bazaar.streaming.export_ingest import start_export_ingest
 from bazaar.streaming.order_marts import STREAM_TABLES, OrderMartsStream
 from bazaar.sources.csv import write_export_csv
-from bazaar.tables import RawTables
+from bazaar.tables import RawTables, raw_schema
 from tests.golden import golden_frames
 
 # Rows (made up) that arrive in the second batch.
@@ -185,3 +185,12 @@ def test_streams_take_old_files_and_new_checkpoints_keep_earlier_orders(spark):
             os.utime(os.path.join(folder, file), (past, past))
         start_export_ingest(spark, os.path.join(landing, "*"), table, checkpoint).awaitTermination()
     assert spark.read.parquet(table).count() == 2 * lines.count()
+
+
+def test_a_lookup_holds_its_keys_for_the_lookups_that_follow(spark):
+    store = IncrementalCustomersMart(spark, tempfile.mkdtemp(prefix="bazaar-lookups-"), buckets=2, raw_buckets=2)
+    row = ("c1", "p1", "01000", "town", "SP")
+    store.append_batch("first", {"buyers": spark.createDataFrame([row, ("c2", "p2", *row[2:])], raw_schema("buyers"))})
+    found = store.rows_for("buyers", spark.createDataFrame([("p1",), ("p1",), (None,)], "customer_unique_id string"))
+    assert [r["customer_id"] for r in found.collect()] == ["c1"]
+    assert "InMemoryRelation" in found._jdf.queryExecution().optimizedPlan().toString()
