@@ -29,6 +29,10 @@ from the folders each merge rewrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +69,12 @@ def key_bucket(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def side_by_side(*steps: Callable[[], object]) -> list:
+    """Results of steps that do not need each other, whose Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        return [running.result() for running in [pool.submit(step) for step in steps]]
+
+
 class _BatchStore:
     tables: tuple[str, ...] = ()
     # Per stored table, the column its rows are looked up by.
@@ -88,7 +98,7 @@ class _BatchStore:
         return row["value"] if row else None
 
     def _remember(self, name: str, value: str) -> None:
-        kept = self.spark.createDataFrame([(value,)], "value string").coalesce(1)
+        kept = self.spark.range(0, 1, 1, 1).select(F.lit(value).alias("value"))
         kept.write.mode("overwrite").parquet(f"{self.root}/_kept/{name}")
 
     def keep(self, name: str, value: str) -> None:
@@ -121,22 +131,17 @@ class _BatchStore:
 
         The same batch may be stored again; other rows under its id are an error.
         """
-        prints = []
-        for table in self.tables:
-            if table in frames:
-                hashed = F.xxhash64(*self._columns(table)).cast("decimal(38,0)")
-                prints.append(str(tuple(frames[table].agg(F.count("*"), F.sum(hashed)).first())))
-            else:
-                prints.append("none")
-        self.keep(f"batches/{batch_id}", " ".join(prints))
-        sources = {t: t for t in self.tables} | {name: spec[0] for name, spec in self.indexes.items()}
-        for table, source in sources.items():
-            df = frames.get(source)
-            if df is None:
-                continue
+
+        def fingerprint(table: str) -> str:
+            if table not in frames:
+                return "none"
+            hashed = F.xxhash64(*self._columns(table)).cast("decimal(38,0)")
+            return str(tuple(frames[table].agg(F.count("*"), F.sum(hashed)).first()))
+
+        def store(table: str, source: str) -> None:
             bucket = key_bucket(self.lookup_keys[table], self.raw_buckets)
             (
-                df.select(*self._columns(table))
+                frames[source].select(*self._columns(table))
                 .withColumn(KEY_BUCKET_COLUMN, bucket)
                 .withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
                 .hint("rebalance", KEY_BUCKET_COLUMN)
@@ -146,6 +151,11 @@ class _BatchStore:
                 .parquet(self.raw_path(table))
             )
 
+        prints = side_by_side(*[partial(fingerprint, t) for t in self.tables])
+        self.keep(f"batches/{batch_id}", " ".join(prints))
+        sources = {t: t for t in self.tables} | {name: spec[0] for name, spec in self.indexes.items()}
+        side_by_side(*[partial(store, t, source) for t, source in sources.items() if frames.get(source) is not None])
+
     def raw(self, table: str) -> DataFrame:
         """All stored raw rows of ``table`` (empty before the first batch)."""
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in self._columns(table)])
@@ -198,12 +208,38 @@ class _BatchStore:
 
     def replace_folders(self, content: DataFrame, path: str, partition: str | list[str]) -> None:
         """Replace the folders of ``path`` that ``content`` covers, staging it under the store."""
-        staged = self.staged_path(path)
-        content.write.mode("overwrite").parquet(staged)
-        columns = [partition] if isinstance(partition, str) else partition
-        self._remember(self._marker(path), ",".join(columns))
+        content.write.mode("overwrite").parquet(self.staged_path(path))
+        self._put_in_place(path, [partition] if isinstance(partition, str) else partition)
+
+    def _put_in_place(self, path: str, partitions: list[str]) -> None:
+        self._remember(self._marker(path), ",".join(partitions))
         self._finish(path)
 
+    def replace_rows(self, fresh: DataFrame, path: str, partitions: list[str], replaced: DataFrame | None = None) -> list:
+        """Put ``fresh`` in place of the stored rows that match ``replaced`` in all its columns.
+
+        Without ``replaced`` these are the rows equal to fresh ones. Fresh rows are computed
+        once, straight into the staging folder. Only the folders found there are read and
+        written again: their numbers are listed and become partition filters, and a semi
+        join keeps the exact combinations. Returns these folders.
+        """
+        old = self.read_folders(path, fresh.schema)
+        staged = self.staged_path(path)
+        fresh.write.mode("overwrite").parquet(staged)
+        new = self.spark.read.schema(fresh.schema).parquet(staged)
+        folders = new.select(*partitions).distinct()
+        listed = folders.collect()
+        if not listed:
+            return listed
+        if old is not None:
+            for k, column in enumerate(partitions):
+                old = old.where(F.col(column).isin(list({r[k] for r in listed})))
+            gone = new if replaced is None else replaced
+            kept = old.join(folders, partitions, "left_semi").join(gone, gone.columns, "left_anti")
+            kept.select(*fresh.columns).write.mode("append").parquet(staged)
+        self._put_in_place(path, partitions)
+        return listed
+
     def _marker(self, path: str) -> str:
         return "unfinished/" + path.rstrip("/").rsplit("/", 1)[-1]
 
@@ -279,40 +315,21 @@ class IncrementalOrdersMart(_BatchStore):
         """Recompute the orders touched by batch ``batch_id`` and rewrite their folders.
 
         Returns the months that changed. Only the (month, order bucket) folders
-        holding touched orders are read and replaced: the months and buckets
-        involved (bounded by the calendar and the bucket count) are listed first
-        and become partition filters, and a semi join keeps the exact pairs. The
-        first merge builds the mart from all rows, with nothing to look up.
+        holding touched orders are read and replaced. The first merge builds the
+        mart from all rows, with nothing to look up.
         """
-        partitions = self.partitions
         try:
-            old = self.read_folders(self.mart_path, self._schema())
-            if old is None:
+            touched = None
+            if self.read_folders(self.mart_path, self._schema()) is None:
                 raw = {t: self.everything(t) for t in self.tables}
             else:
                 touched = self._hold(self.touched_orders(batch_id))
                 raw = self._rows_of_orders(touched)
-            fresh = self._hold(self._bucketed(self._build(raw)))
-            pairs = fresh.select(*partitions).distinct()
-            listed = pairs.collect()
-            months = sorted({r[0] for r in listed})
-            if not months:
-                return months
-            buckets = sorted({r[1] for r in listed})
-            if old is None:
-                content = fresh
-            else:
-                kept = (
-                    old.where(F.col("order_month").isin(months) & F.col(ORDER_BUCKET_COLUMN).isin(buckets))
-                    .join(pairs, partitions, "left_semi")
-                    .join(touched, "order_id", "left_anti")
-                )
-                content = kept.unionByName(fresh)
-            columns = [*MART_ORDERS_COLUMNS, ORDER_BUCKET_COLUMN]
-            self.replace_folders(content.select(*columns), self.mart_path, self.partitions)
+            fresh = self._bucketed(self._build(raw)).select(*MART_ORDERS_COLUMNS, ORDER_BUCKET_COLUMN)
+            folders = self.replace_rows(fresh, self.mart_path, self.partitions, touched)
         finally:
             self._let_go()
-        return months
+        return sorted({r[0] for r in folders})
 
     def load(self, batch_id: str, frames: dict[str, DataFrame]) -> list[str]:
         """Store a batch and merge it; returns the rewritten months."""

@@ -194,3 +194,16 @@ def test_a_lookup_holds_its_keys_for_the_lookups_that_follow(spark):
     found = store.rows_for("buyers", spark.createDataFrame([("p1",), ("p1",), (None,)], "customer_unique_id string"))
     assert [r["customer_id"] for r in found.collect()] == ["c1"]
     assert "InMemoryRelation" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_replaced_rows_leave_other_folders_alone(spark):
+    store = IncrementalOrdersMart(spark, tempfile.mkdtemp(prefix="bazaar-rows-"), raw_buckets=2, mart_buckets=2)
+    path, schema = f"{store.root}/counts", "id int, n int, month string"
+    store.replace_rows(spark.createDataFrame([(1, 10, "a"), (2, 20, "a"), (3, 30, "b")], schema), path, ["month"])
+    before = {r[0] for r in spark.read.parquet(f"{path}/month=b").select("_metadata.file_path").collect()}
+    gone = spark.createDataFrame([(1,)], "id int")
+    folders = store.replace_rows(spark.createDataFrame([(1, 11, "a"), (1, 12, "a")], schema), path, ["month"], gone)
+    assert [tuple(r) for r in folders] == [("a",)]
+    rows = store.read_folders(path, schema).select("id", "n", "month").collect()
+    assert sorted(map(tuple, rows)) == [(1, 11, "a"), (1, 12, "a"), (2, 20, "a"), (3, 30, "b")]
+    assert {r[0] for r in spark.read.parquet(f"{path}/month=b").select("_metadata.file_path").collect()} == before
