@@ -499,8 +499,6 @@ class IncrementalMonthlySales:
             F.sum("delivery_days").alias("days_sum"),
             F.count("delivery_days").alias("days_count"),
         )
-        self._merge_small(parts, self.parts_path, ["order_month", ORDER_BUCKET_COLUMN], months)
-
         pairs = (
             rewritten.where(F.col("customer_id").isNotNull())
             .select("order_month", "customer_id")
@@ -508,20 +506,21 @@ class IncrementalMonthlySales:
             .withColumn(CUSTOMER_BUCKET_COLUMN, key_bucket("customer_id", self.customer_buckets))
         )
         folders = ["order_month", CUSTOMER_BUCKET_COLUMN]
-        touched = pairs.select(*folders).distinct()
-        listed = touched.collect()
-        buckets = sorted({r[1] for r in listed})
-        old = self.orders.read_folders(self.customers_path, pairs.schema)
-        if old is not None:
-            old = old.where(F.col("order_month").isin(months) & F.col(CUSTOMER_BUCKET_COLUMN).isin(buckets))
-            pairs = old.join(touched, folders, "left_semi").unionByName(pairs).distinct()
-        self.orders.replace_folders(pairs, self.customers_path, folders)
-        members = self.spark.read.schema(pairs.schema).parquet(self.orders.staged_path(self.customers_path))
-        counts = members.groupBy(*folders).agg(F.count(F.lit(1)).alias("customers"))
-        self._merge_small(counts, self.counts_path, folders, months)
+
+        def merge_customers() -> T.StructType:
+            self.orders.replace_rows(pairs, self.customers_path, folders)
+            members = self.spark.read.schema(pairs.schema).parquet(self.orders.staged_path(self.customers_path))
+            counts = members.groupBy(*folders).agg(F.count(F.lit(1)).alias("customers"))
+            self._merge_small(counts, self.counts_path, folders, months)
+            return counts.schema
+
+        _, counts_schema = side_by_side(
+            lambda: self._merge_small(parts, self.parts_path, ["order_month", ORDER_BUCKET_COLUMN], months),
+            merge_customers,
+        )
 
         stored_parts = self.orders.read_folders(self.parts_path, parts.schema)
-        stored_counts = self.orders.read_folders(self.counts_path, counts.schema)
+        stored_counts = self.orders.read_folders(self.counts_path, counts_schema)
         month_parts = stored_parts.where(F.col("order_month").isin(months)).groupBy("order_month").agg(
             F.sum("orders").alias("total_orders"),
             F.sum("revenue").alias("revenue"),
