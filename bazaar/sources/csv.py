@@ -90,11 +90,14 @@ def read_export_csv(
     return null_tokens_to_null(reader.csv(path))
 
 
-def write_export_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+def write_export_csv(
+    df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, partition_by: str | None = None
+) -> str:
     """Write ``df`` as CSV exports readable by :func:`read_export_csv` (a folder of part files).
 
-    No file holds more than ``rows_per_file`` rows, and each has the header. NULL is written as an empty field and an empty string as ``""``; spaces are
-    kept and rows end with LF.
+    No file holds more than ``rows_per_file`` rows, and each has the header. With ``partition_by``
+    each value of that column gets a folder of its own and is left out of the files. NULL is written
+    as an empty field and an empty string as ``""``; spaces are kept and rows end with LF.
     """
     (
         df.write.mode("overwrite")
@@ -103,6 +106,7 @@ def write_export_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FIL
         .option("emptyValue", '""')
         .option("lineSep", "\n")
         .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*([partition_by] if partition_by else []))
         .csv(path)
     )
     return path
